@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.plans import catalog, dashboard, movies
+from reelhouse.plans import catalog, credits, dashboard, details, enrich, listing, movies, reviews
 from reelhouse.sources.tables import Tables
 
 
@@ -97,3 +97,140 @@ def language_share_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def genre_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
     return dashboard.genre_cooccurrence(_t(spark, base_dir).landed_movies)
+
+
+# Listing responses -----------------------------------------------------------------------------
+
+def listing_page_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    return listing.listing_page_status(_t(spark, base_dir).listing_pages).drop("started_at")
+
+
+def crawl_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
+    return listing.crawl_completeness(_t(spark, base_dir).listing_pages)
+
+
+def page_movies_flatten(spark: SparkSession, base_dir: str) -> DataFrame:
+    return listing.page_movies(_t(spark, base_dir).listing_pages)
+
+
+def listing_page_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    return listing.listing_page_quarantine(_t(spark, base_dir).listing_pages)
+
+
+def late_arrivals_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    return listing.late_arrivals_daily(_t(spark, base_dir).listing_pages)
+
+
+def schema_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return listing.schema_drift_report(_t(spark, base_dir).listing_pages)
+
+
+def genre_listing_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return listing.genre_listing_ingest(t.listing_pages, t.genre_lists)
+
+
+def genre_files_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return listing.genre_files_latest(t.listing_pages, t.genre_lists)
+
+
+# Credits and people ----------------------------------------------------------------------------
+
+def cast_members(spark: SparkSession, base_dir: str) -> DataFrame:
+    return credits.cast_members(_t(spark, base_dir).movie_credits)
+
+
+def crew_members(spark: SparkSession, base_dir: str) -> DataFrame:
+    return credits.crew_members(_t(spark, base_dir).movie_credits)
+
+
+def person_filmography(spark: SparkSession, base_dir: str) -> DataFrame:
+    return credits.person_filmography(_t(spark, base_dir).movie_credits)
+
+
+def top_cast_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return credits.top_cast_by_genre(t.movie_credits, t.landed_movies)
+
+
+def director_avg_rating(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return credits.director_avg_rating(t.movie_credits, t.landed_movies)
+
+
+def co_star_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return credits.co_star_pairs(_t(spark, base_dir).movie_credits)
+
+
+def person_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    return credits.person_components(_t(spark, base_dir).movie_credits, spark)
+
+
+# Details ---------------------------------------------------------------------------------------
+
+def movie_details_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return details.movie_details_latest(t.landed_movies, t.movie_details)
+
+
+def details_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    return details.details_quarantine(_t(spark, base_dir).movie_details)
+
+
+def budget_revenue_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    return details.budget_revenue_by_year(_t(spark, base_dir).movie_details)
+
+
+def country_production_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return details.country_production_trend(_t(spark, base_dir).movie_details)
+
+
+# Reviews ---------------------------------------------------------------------------------------
+
+def reviews_current(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reviews.reviews_current(_t(spark, base_dir).movie_reviews)
+
+
+def review_edit_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reviews.review_edit_log(_t(spark, base_dir).movie_reviews)
+
+
+def review_stats_by_movie(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reviews.review_stats_by_movie(_t(spark, base_dir).movie_reviews)
+
+
+def review_language_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reviews.review_language_mix(_t(spark, base_dir).movie_reviews)
+
+
+def review_monthly_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reviews.review_monthly_volume(_t(spark, base_dir).movie_reviews)
+
+
+def review_author_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reviews.review_author_activity(_t(spark, base_dir).movie_reviews)
+
+
+def review_word_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reviews.review_word_frequency(_t(spark, base_dir).movie_reviews)
+
+
+def review_length_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reviews.review_length_quantiles(_t(spark, base_dir).movie_reviews)
+
+
+def review_heavy_hitters(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reviews.review_heavy_hitters(_t(spark, base_dir).movie_reviews)
+
+
+def movie_review_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return reviews.movie_review_texts(t.landed_movies, t.movie_reviews)
+
+
+# Enrichment ------------------------------------------------------------------------------------
+
+def movie_credits_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return enrich.movie_credits_latest(t.landed_movies, t.movie_credits)
