@@ -8,8 +8,11 @@ partitioned files, quarantine sets) write under the session's shared output fold
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelhouse.plans import catalog, credits, dashboard, details, enrich, listing, movies, reviews
+from reelhouse.plans import catalog, credits, dashboard, details, enrich, listing, load, movies, reviews
+from reelhouse.session import new_run_dir, shared_dir
+from reelhouse.sinks.files import merge_by_key, overwrite, write_partitions
 from reelhouse.sources.tables import Tables
 
 
@@ -19,8 +22,22 @@ def _t(spark: SparkSession, base_dir: str) -> Tables:
 
 # Catalog ---------------------------------------------------------------------------------------
 
+def _write_apart(df: DataFrame, name: str, bad: str) -> DataFrame:
+    """Write usable and quarantined rows to separate datasets; return the quarantined ones.
+
+    ``bad`` is a boolean SQL expression that marks quarantined rows.
+    """
+    root = f"{shared_dir(df.sparkSession)}/{name}"
+    checked = df.withColumn("_quarantined", F.expr(bad))
+    write_partitions(checked, root, ["_quarantined"])
+    return df.sparkSession.read.parquet(f"{root}/_quarantined=true")
+
+
 def genre_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
-    return catalog.genre_catalog(_t(spark, base_dir).genre_lists)
+    """Current genre catalog, written as the genre table (replacing the previous one)."""
+    path = f"{shared_dir(spark)}/genre_catalog"
+    overwrite(catalog.genre_catalog(_t(spark, base_dir).genre_lists), path)
+    return spark.read.parquet(path)
 
 
 def dataset_names(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -37,8 +54,10 @@ def catalog_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Landed movies ---------------------------------------------------------------------------------
 
-def movie_current(spark: SparkSession, base_dir: str) -> DataFrame:
-    return movies.movie_current(_t(spark, base_dir).landed_movies)
+def movie_current(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
+    """Current row per movie, merged by id into the movie table (a fresh one unless given)."""
+    path = table_path or new_run_dir(spark, "movie_current")
+    return merge_by_key(movies.movie_current(_t(spark, base_dir).landed_movies), path, ["id"])
 
 
 def movie_history(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -58,7 +77,10 @@ def landed_batch_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def landed_row_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    return movies.landed_row_quarantine(_t(spark, base_dir).landed_movies)
+    """Landed rows unfit for training, written apart from the good rows."""
+    checked = movies.landed_row_checks(_t(spark, base_dir).landed_movies)
+    bad = _write_apart(checked, "landed_rows_checked", "size(reasons) > 0")
+    return bad.select("source_file", "batch_id", "row_pos", "id", "reasons")
 
 
 # Dashboard -------------------------------------------------------------------------------------
@@ -110,11 +132,18 @@ def crawl_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def page_movies_flatten(spark: SparkSession, base_dir: str) -> DataFrame:
-    return listing.page_movies(_t(spark, base_dir).listing_pages)
+    """Movie rows of every parseable listing response; rejected bodies are counted in the log."""
+    pages = _t(spark, base_dir).listing_pages
+    rejected = listing.rejected_bodies(pages).count()
+    spark.sparkContext.setJobDescription(f"page_movies_flatten: {rejected} rejected bodies")
+    return listing.page_movies(pages)
 
 
 def listing_page_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    return listing.listing_page_quarantine(_t(spark, base_dir).listing_pages)
+    """Unusable listing responses with a reason, written apart from the usable ones."""
+    checked = listing.classify_fetches(_t(spark, base_dir).listing_pages)
+    bad = _write_apart(checked, "listing_pages_checked", "reason IS NOT NULL")
+    return bad.select("fetch_id", "crawl_id", "genre_id", "page", "reason")
 
 
 def late_arrivals_daily(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -125,14 +154,33 @@ def schema_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return listing.schema_drift_report(_t(spark, base_dir).listing_pages)
 
 
-def genre_listing_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+def genre_listing_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole ingest: kept-page movie rows of the selected genres, written per genre slug.
+
+    Only genres with rows are replaced, so a genre whose pages all failed keeps its older
+    files; rerunning rewrites the same partitions without duplicates. Returns the rows as
+    written, read back.
+    """
+    t = _t(spark, base_dir)
+    path = out_dir or f"{shared_dir(spark)}/genre_listing"
+    rows = listing.genre_listing_ingest(t.listing_pages, t.genre_lists)
+    write_partitions(rows, path, ["genre_slug"])
+    return spark.read.parquet(path).select(*listing.INGEST_COLUMNS)
+
+
+def genre_ingest_report(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
-    return listing.genre_listing_ingest(t.listing_pages, t.genre_lists)
+    return listing.genre_ingest_report(t.listing_pages, t.genre_lists)
 
 
-def genre_files_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+def genre_files_latest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Genre files after all crawls; only partitions of genres with rows are overwritten."""
     t = _t(spark, base_dir)
-    return listing.genre_files_latest(t.listing_pages, t.genre_lists)
+    path = out_dir or f"{shared_dir(spark)}/genre_files"
+    rows = listing.genre_files_latest(t.listing_pages, t.genre_lists)
+    write_partitions(rows, path, ["genre_slug"])
+    return spark.read.parquet(path).select("genre_id", "genre_slug", "crawl_id", "page", "pos", "id", "title",
+                                           "release_date", "popularity", "vote_count", "vote_average")
 
 
 # Credits and people ----------------------------------------------------------------------------
@@ -175,7 +223,11 @@ def movie_details_latest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def details_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    return details.details_quarantine(_t(spark, base_dir).movie_details)
+    """Unusable detail responses with a reason, written apart from the usable ones."""
+    checked = details.classify_details(_t(spark, base_dir).movie_details)
+    bad = _write_apart(checked, "movie_details_checked", "reason IS NOT NULL")
+    return bad.select("movie_id", F.col("fetched_at").cast("timestamp").alias("fetched_at"), "http_status",
+                      "reason")
 
 
 def budget_revenue_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -188,8 +240,10 @@ def country_production_trend(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Reviews ---------------------------------------------------------------------------------------
 
-def reviews_current(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reviews.reviews_current(_t(spark, base_dir).movie_reviews)
+def reviews_current(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
+    """Current version per review, merged by review_id into the review table."""
+    path = table_path or new_run_dir(spark, "reviews_current")
+    return merge_by_key(reviews.reviews_current(_t(spark, base_dir).movie_reviews), path, ["review_id"])
 
 
 def review_edit_log(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -234,3 +288,31 @@ def movie_review_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 def movie_credits_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
     return enrich.movie_credits_latest(t.landed_movies, t.movie_credits)
+
+
+def movie_enriched(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Wide row per current movie, written over the enriched movie table."""
+    t = _t(spark, base_dir)
+    path = f"{shared_dir(spark)}/movie_enriched"
+    overwrite(enrich.movie_enriched(t.landed_movies, t.movie_details, t.movie_credits, t.movie_reviews), path)
+    return spark.read.parquet(path)
+
+
+# Warehouse load --------------------------------------------------------------------------------
+
+def manifest_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load every manifest entry into its table; the full report (with errors) is written too."""
+    t = _t(spark, base_dir)
+    run = new_run_dir(spark, "manifest_load")
+    report = load.manifest_load(t.load_manifest, t.landed_movies, f"{run}/tables", f"{run}/staging")
+    overwrite(report, f"{run}/report")
+    return spark.read.parquet(f"{run}/report").select("entry_pos", "file_name", "table_name", "rows", "status")
+
+
+def loaded_genre_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return load.loaded_genre_tables(t.load_manifest, t.landed_movies)
+
+
+def verified_genre_write(spark: SparkSession, base_dir: str) -> DataFrame:
+    return load.verified_genre_write(_t(spark, base_dir).landed_movies, new_run_dir(spark, "genre_files"))
