@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.plans import catalog, credits, dashboard, details, enrich, listing, load, movies, reviews
+from reelhouse.plans import catalog, credits, dashboard, details, enrich, listing, load, movies, reviews, training
 from reelhouse.session import new_run_dir, shared_dir
 from reelhouse.sinks.files import merge_by_key, overwrite, write_partitions
 from reelhouse.sources.tables import Tables
@@ -316,3 +316,69 @@ def loaded_genre_tables(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def verified_genre_write(spark: SparkSession, base_dir: str) -> DataFrame:
     return load.verified_genre_write(_t(spark, base_dir).landed_movies, new_run_dir(spark, "genre_files"))
+
+
+# Rating classifiers ----------------------------------------------------------------------------
+
+_TUNED: dict[str, dict] = {}
+
+
+def tuned_models(spark: SparkSession, base_dir: str) -> dict:
+    """Per-genre tuning results (with fitted models) for the tables under ``base_dir``.
+
+    Tuning is the expensive step, so results are kept for the life of the Python process and
+    each genre's best model is saved under the shared output folder.
+    """
+    if base_dir not in _TUNED:
+        results = training.tune_all(_t(spark, base_dir).landed_movies)
+        models_dir = new_run_dir(spark, "rating_models")
+        for genre, r in results.items():
+            if r.model is not None:
+                r.model.write().overwrite().save(f"{models_dir}/{genre}")
+        _TUNED[base_dir] = results
+    return _TUNED[base_dir]
+
+
+def training_frame(spark: SparkSession, base_dir: str) -> DataFrame:
+    return training.training_frame(_t(spark, base_dir).landed_movies)
+
+
+def rating_feature_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    return training.rating_feature_stats(_t(spark, base_dir).landed_movies)
+
+
+def label_balance(spark: SparkSession, base_dir: str) -> DataFrame:
+    return training.label_balance(_t(spark, base_dir).landed_movies)
+
+
+def feature_auc_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:
+    return training.feature_auc_by_genre(_t(spark, base_dir).landed_movies)
+
+
+def rating_classifier_cv(spark: SparkSession, base_dir: str) -> DataFrame:
+    return training.results_report(spark, tuned_models(spark, base_dir))
+
+
+def rating_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Training rows scored by their genre's model; one prediction table written per genre."""
+    results = tuned_models(spark, base_dir)
+    preds = training.predictions(_t(spark, base_dir).landed_movies, results)
+    root = new_run_dir(spark, "predictions")
+    write_partitions(preds, f"{root}/all", ["genre"])
+    for genre in results:
+        if results[genre].model is not None:
+            table = spark.read.parquet(f"{root}/all").where(F.col("genre") == genre)
+            overwrite(table.select("id", "title", "vote_average", "p_high", "prediction"),
+                      f"{root}/{training.PREDICTION_PREFIX}{genre}")
+    return spark.read.parquet(f"{root}/all").select("genre", "row_pos", "id", "title", "vote_average", "p_high",
+                                                    "prediction")
+
+
+def rating_confusion(spark: SparkSession, base_dir: str) -> DataFrame:
+    results = tuned_models(spark, base_dir)
+    return training.confusion(training.predictions(_t(spark, base_dir).landed_movies, results))
+
+
+def rating_batch_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return training.batch_scoring(t.landed_movies, t.genre_lists, tuned_models(spark, base_dir))
