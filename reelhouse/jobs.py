@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.plans import catalog, credits, dashboard, details, enrich, listing, load, movies, reviews, training
+from reelhouse.plans import (catalog, credits, dashboard, details, enrich, landings, listing, load, movies, reviews,
+                             training)
 from reelhouse.session import new_run_dir, shared_dir
 from reelhouse.sinks.files import merge_by_key, overwrite, write_partitions
 from reelhouse.sources.tables import Tables
@@ -382,3 +383,25 @@ def rating_confusion(spark: SparkSession, base_dir: str) -> DataFrame:
 def rating_batch_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
     return training.batch_scoring(t.landed_movies, t.genre_lists, tuned_models(spark, base_dir))
+
+
+# Genre file landings ---------------------------------------------------------------------------
+
+def genre_daily_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return landings.genre_daily_popularity(_t(spark, base_dir).landed_movies)
+
+
+def popularity_rank_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return landings.popularity_rank_changes(_t(spark, base_dir).landed_movies)
+
+
+def rising_movies(spark: SparkSession, base_dir: str) -> DataFrame:
+    return landings.rising_movies(_t(spark, base_dir).landed_movies)
+
+
+def distinct_movies_per_file_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    return landings.distinct_movies_per_file_approx(_t(spark, base_dir).landed_movies)
+
+
+def popularity_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    return landings.popularity_quantiles_approx(_t(spark, base_dir).landed_movies)
