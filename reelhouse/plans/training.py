@@ -38,7 +38,10 @@ FEATURES = ["popularity", "vote_count", "release_year", "release_month"]
 REG_PARAMS = [0.01, 0.1, 1.0]
 ELASTIC_NET_PARAMS = [0.0, 0.5, 1.0]
 NUM_FOLDS = 3
-CV_PARALLELISM = 2
+CV_PARALLELISM = 4
+# Rows per partition of a genre's training slice: every optimizer iteration runs one task per
+# partition, so a small genre is fitted on few partitions and a large one spreads out.
+ROWS_PER_PARTITION = 500_000
 
 
 def with_features(rows: DataFrame) -> DataFrame:
@@ -178,7 +181,8 @@ def tune_genre(frame: DataFrame, genre: str, counts: dict[int, tuple[int, int]],
     reason = _skip_reason(counts)
     if reason:
         return GenreResult(genre, "skipped", reason, n, positives)
-    rows = frame.where(F.col("genre") == genre)
+    partitions = max(1, -(-n // ROWS_PER_PARTITION))
+    rows = frame.where(F.col("genre") == genre).repartition(partitions).persist()
     lr = LogisticRegression(featuresCol="features", labelCol="label", family="binomial")
     grid = (ParamGridBuilder().addGrid(lr.regParam, list(reg_params))
             .addGrid(lr.elasticNetParam, list(elastic_net_params)).build())
@@ -191,6 +195,7 @@ def tune_genre(frame: DataFrame, genre: str, counts: dict[int, tuple[int, int]],
     scored = score(model, rows)
     train_auc = exact_auc(scored.withColumn("_g", F.lit(genre)), ["_g"], "p_high", "label").first()["auc"]
     accuracy = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+    rows.unpersist()
     return GenreResult(genre, "ok", None, n, positives, float(grid[best][lr.regParam]),
                        float(grid[best][lr.elasticNetParam]), float(fitted.avgMetrics[best]),
                        float(train_auc), float(accuracy), model)
