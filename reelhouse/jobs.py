@@ -7,6 +7,8 @@ partitioned files, quarantine sets) write under the session's shared output fold
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ from reelhouse.sinks.files import merge_by_key, overwrite, write_partitions
 from reelhouse.sources.tables import Tables
 
 
+log = logging.getLogger(__name__)
+
+
 def _t(spark: SparkSession, base_dir: str) -> Tables:
     return Tables(spark, base_dir)
 
@@ -136,7 +141,7 @@ def page_movies_flatten(spark: SparkSession, base_dir: str) -> DataFrame:
     """Movie rows of every parseable listing response; rejected bodies are counted in the log."""
     pages = _t(spark, base_dir).listing_pages
     rejected = listing.rejected_bodies(pages).count()
-    spark.sparkContext.setJobDescription(f"page_movies_flatten: {rejected} rejected bodies")
+    log.info("page_movies_flatten: %d rejected bodies under %s", rejected, base_dir)
     return listing.page_movies(pages)
 
 
