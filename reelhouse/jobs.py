@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelhouse.plans import (catalog, credits, dashboard, details, enrich, landings, listing, load, movies, reviews,
                              training)
 from reelhouse.session import new_run_dir, shared_dir
-from reelhouse.sinks.files import merge_by_key, overwrite, write_partitions
+from reelhouse.sinks.files import merge_by_key, overwrite, read_back, write_partitions
 from reelhouse.sources.tables import Tables
 
 
@@ -36,7 +36,7 @@ def _write_apart(df: DataFrame, name: str, bad: str) -> DataFrame:
     root = f"{shared_dir(df.sparkSession)}/{name}"
     checked = df.withColumn("_quarantined", F.expr(bad))
     write_partitions(checked, root, ["_quarantined"])
-    return df.sparkSession.read.parquet(f"{root}/_quarantined=true")
+    return read_back(df.sparkSession, f"{root}/_quarantined=true", df)
 
 
 def genre_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -171,7 +171,7 @@ def genre_listing_ingest(spark: SparkSession, base_dir: str, out_dir: str | None
     path = out_dir or f"{shared_dir(spark)}/genre_listing"
     rows = listing.genre_listing_ingest(t.listing_pages, t.genre_lists)
     write_partitions(rows, path, ["genre_slug"])
-    return spark.read.parquet(path).select(*listing.INGEST_COLUMNS)
+    return read_back(spark, path, rows).select(*listing.INGEST_COLUMNS)
 
 
 def genre_ingest_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -185,7 +185,7 @@ def genre_files_latest(spark: SparkSession, base_dir: str, out_dir: str | None =
     path = out_dir or f"{shared_dir(spark)}/genre_files"
     rows = listing.genre_files_latest(t.listing_pages, t.genre_lists)
     write_partitions(rows, path, ["genre_slug"])
-    return spark.read.parquet(path).select("genre_id", "genre_slug", "crawl_id", "page", "pos", "id", "title",
+    return read_back(spark, path, rows).select("genre_id", "genre_slug", "crawl_id", "page", "pos", "id", "title",
                                            "release_date", "popularity", "vote_count", "vote_average")
 
 
@@ -371,13 +371,13 @@ def rating_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     preds = training.predictions(_t(spark, base_dir).landed_movies, results)
     root = new_run_dir(spark, "predictions")
     write_partitions(preds, f"{root}/all", ["genre"])
+    written = read_back(spark, f"{root}/all", preds)
     for genre in results:
         if results[genre].model is not None:
-            table = spark.read.parquet(f"{root}/all").where(F.col("genre") == genre)
+            table = written.where(F.col("genre") == genre)
             overwrite(table.select("id", "title", "vote_average", "p_high", "prediction"),
                       f"{root}/{training.PREDICTION_PREFIX}{genre}")
-    return spark.read.parquet(f"{root}/all").select("genre", "row_pos", "id", "title", "vote_average", "p_high",
-                                                    "prediction")
+    return written.select("genre", "row_pos", "id", "title", "vote_average", "p_high", "prediction")
 
 
 def rating_confusion(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -41,6 +41,17 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """Read what a write left at ``path``; an empty frame shaped like ``like`` when it wrote no rows.
+
+    A partitioned write of an empty frame creates no data files, so there is nothing to read.
+    """
+    df = read_if_exists(spark, path)
+    if df is None:
+        return spark.createDataFrame([], like.schema)
+    return df
+
+
 def merge_by_key(updates: DataFrame, path: str, keys: list[str]) -> DataFrame:
     """MERGE ``updates`` into the Parquet table at ``path``: matched keys replaced, new keys added.
 
