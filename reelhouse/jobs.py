@@ -2,7 +2,10 @@
 
 Every function takes ``(spark, base_dir)``. Jobs whose purpose includes writing (tables,
 partitioned files, quarantine sets) write under the session's shared output folder
-(``reelhouse.output.dir``, else the warehouse) and return what they wrote, read back.
+(``reelhouse.output.dir``, else the warehouse) and return what they wrote, read back. Jobs that
+replace only some partitions write to a fresh run folder unless given ``out_dir``, so results
+never mix with partitions left by runs over other inputs; pass the same ``out_dir`` on every
+run to keep one set of files up to date.
 """
 
 from __future__ import annotations
@@ -33,7 +36,7 @@ def _write_apart(df: DataFrame, name: str, bad: str) -> DataFrame:
 
     ``bad`` is a boolean SQL expression that marks quarantined rows.
     """
-    root = f"{shared_dir(df.sparkSession)}/{name}"
+    root = new_run_dir(df.sparkSession, name)
     checked = df.withColumn("_quarantined", F.expr(bad))
     write_partitions(checked, root, ["_quarantined"])
     return read_back(df.sparkSession, f"{root}/_quarantined=true", df)
@@ -168,7 +171,7 @@ def genre_listing_ingest(spark: SparkSession, base_dir: str, out_dir: str | None
     written, read back.
     """
     t = _t(spark, base_dir)
-    path = out_dir or f"{shared_dir(spark)}/genre_listing"
+    path = out_dir or new_run_dir(spark, "genre_listing")
     rows = listing.genre_listing_ingest(t.listing_pages, t.genre_lists)
     write_partitions(rows, path, ["genre_slug"])
     return read_back(spark, path, rows).select(*listing.INGEST_COLUMNS)
@@ -182,7 +185,7 @@ def genre_ingest_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def genre_files_latest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Genre files after all crawls; only partitions of genres with rows are overwritten."""
     t = _t(spark, base_dir)
-    path = out_dir or f"{shared_dir(spark)}/genre_files"
+    path = out_dir or new_run_dir(spark, "genre_files")
     rows = listing.genre_files_latest(t.listing_pages, t.genre_lists)
     write_partitions(rows, path, ["genre_slug"])
     return read_back(spark, path, rows).select("genre_id", "genre_slug", "crawl_id", "page", "pos", "id", "title",
