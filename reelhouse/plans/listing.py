@@ -41,6 +41,8 @@ def latest_pages(listing: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """
     w_req = Window.partitionBy(*_KEY).orderBy(F.col("page"), F.col("requested_at").desc(), F.col("fetch_id").desc())
     rows = listing.select("crawl_id", "genre_id", "page", "fetch_id", "requested_at", "http_status", "body")
+    # Earliest request of the (crawl, genre) over every request, re-requests included.
+    rows = rows.withColumn("first_requested_at", F.min("requested_at").over(Window.partitionBy(*_KEY)))
     # The newest request of each page comes first in its run of equal pages.
     first = rows.withColumn("_prev", F.lag("page").over(w_req)).where(
         F.col("_prev").isNull() | (F.col("_prev") != F.col("page"))).drop("_prev")
@@ -71,7 +73,7 @@ def listing_page_status(listing: DataFrame, max_pages: int = MAX_PAGES) -> DataF
                  F.max("pages_kept").alias("pages_kept"),
                  F.sum(F.when(F.col("kept"), F.size("results")).otherwise(0)).cast("long").alias("movies"),
                  F.max("stop_reason").alias("stop_reason"),
-                 F.min("requested_at").alias("started_at"))
+                 F.min("first_requested_at").alias("started_at"))
             .withColumn("status", F.when(F.col("pages_kept") > 0, "ok").otherwise("skipped")))
 
 

@@ -68,3 +68,11 @@ def test_quarantine_reasons(spark):
     assert got[(4, 1)] == "no_results"
     assert got[(6, 2)] == "malformed_json"
     assert (1, 1) not in got
+
+
+def test_crawl_start_counts_every_request(spark):
+    from reelhouse.plans.listing import crawl_completeness
+    got = crawl_completeness(build(spark)).collect()
+    # the earliest request of the crawl is genre 1 page 1 at T0 + 1 minute, whatever was re-requested
+    assert len(got) == 1 and got[0].started_at == T0 + dt.timedelta(minutes=1)
+    assert (got[0].genres, got[0].genres_full, got[0].genres_empty) == (7, 1, 2)
