@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.dates import release_parts, strict_date
 from reelhouse.functions.ratings import is_number
-from reelhouse.operators.latest import pick_one
+from reelhouse.operators.latest import micros, pick_one
+from reelhouse.operators.small import broadcast_if_small
 
 MOVIE_COLUMNS = ["title", "original_language", "release_date", "popularity", "vote_count",
                  "vote_average", "adult", "genre_ids"]
@@ -58,13 +59,14 @@ def distinct_copies(landed: DataFrame) -> DataFrame:
 def file_contents(landed: DataFrame) -> DataFrame:
     """Each file's content as it stands: rows of its newest landing batch, copies once.
 
-    The newest batch per file is found by a small aggregation and joined back, so the rows
-    themselves are shuffled once, by the copy key.
+    The newest batch per file is a small aggregation (one row per file), broadcast after a size
+    check into a semi-join, so a large file is never gathered into one task; the rows are
+    shuffled once, by the copy key, to collapse copies.
     """
     batches = (landed.select("source_file", "batch_id", "landed_at")
                .groupBy("source_file")
                .agg(F.max_by("batch_id", F.struct("landed_at", "batch_id")).alias("batch_id")))
-    return distinct_copies(landed.join(batches, ["source_file", "batch_id"], "left_semi"))
+    return distinct_copies(landed.join(broadcast_if_small(batches), ["source_file", "batch_id"], "left_semi"))
 
 
 def movie_genre_bridge(landed: DataFrame) -> DataFrame:
@@ -74,27 +76,55 @@ def movie_genre_bridge(landed: DataFrame) -> DataFrame:
             .select("id", "genre_id", F.col("first_seen").cast("timestamp").alias("first_seen")))
 
 
-def movie_history(landed: DataFrame) -> DataFrame:
+HISTORY_ORDER = ["crawled_at", "landed_at", "batch_id", "source_file", "row_pos"]
+
+
+def movie_history(landed: DataFrame, bucket_seconds: int = 86_400) -> DataFrame:
     """Versions of each movie's (title, vote_average), one row per change across landings.
 
-    Versions follow the order of one movie's observations, so the window sorts each movie's
-    landed rows; their number grows with the landings that listed the movie, not with the
-    size of the catalog.
+    A movie's observations are ordered by crawl time (then landing, batch, file, position). To
+    keep a much-listed movie from becoming one task, its observations are split into buckets of
+    crawl time (a day by default): changes are found inside each (id, bucket) window, and the
+    bucket boundaries are stitched with a small per-(id, bucket) summary (last value of the
+    previous bucket, version offset, first change of a later bucket) joined back to the rows.
     """
-    order = [F.col(c).asc() for c in ("crawled_at", "landed_at", "batch_id", "source_file", "row_pos")]
-    w = Window.partitionBy("id").orderBy(*order)
-    rows = landed.select("id", "title", "vote_average", "crawled_at", "landed_at", "batch_id",
-                         "source_file", "row_pos")
-    prev_title = F.lag("title").over(w)
-    prev_vote = F.lag("vote_average").over(w)
-    first = F.row_number().over(w) == 1
-    changed = first | ~F.col("title").eqNullSafe(prev_title) | ~F.col("vote_average").eqNullSafe(prev_vote)
-    starts = rows.withColumn("is_start", changed).where("is_start")
-    wv = Window.partitionBy("id").orderBy(*order)
-    versions = starts.select(
-        "id", F.row_number().over(wv).cast("int").alias("version"), "title", "vote_average",
-        F.col("crawled_at").alias("valid_from"),
-        F.lead("crawled_at").over(wv).alias("valid_to"))
+    rows = (landed.select("id", "title", "vote_average", *HISTORY_ORDER)
+            .withColumn("bucket", F.floor(micros(F.col("crawled_at")) / (bucket_seconds * 1_000_000))))
+    order = [F.col(c).asc() for c in HISTORY_ORDER]
+    w = Window.partitionBy("id", "bucket").orderBy(*order)
+    w_all = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    same = (F.col("title").eqNullSafe(F.lag("title").over(w))
+            & F.col("vote_average").eqNullSafe(F.lag("vote_average").over(w)))
+    marked = rows.select(
+        "*", F.row_number().over(w).alias("n"),
+        F.when(F.row_number().over(w) > 1, ~same).otherwise(F.lit(False)).alias("inner_start"),
+        F.last("title").over(w_all).alias("last_title"), F.last("vote_average").over(w_all).alias("last_vote"))
+    # One row per (id, bucket): its first values, last values and the changes inside it.
+    buckets = marked.groupBy("id", "bucket").agg(
+        F.min_by(F.struct("title", "vote_average", "crawled_at"), "n").alias("first"),
+        F.max_by(F.struct(F.col("last_title").alias("title"), F.col("last_vote").alias("vote_average")), "n")
+        .alias("last"),
+        F.count(F.when(F.col("inner_start"), 1)).alias("inner_starts"),
+        F.min(F.when(F.col("inner_start"), F.col("crawled_at"))).alias("first_inner_start"))
+    wb = Window.partitionBy("id").orderBy("bucket")
+    prev_last = F.lag("last").over(wb)
+    first_is_start = (prev_last.isNull()
+                      | ~(F.col("first.title").eqNullSafe(prev_last["title"])
+                          & F.col("first.vote_average").eqNullSafe(prev_last["vote_average"])))
+    buckets = buckets.withColumn("first_is_start", first_is_start)
+    starts_here = F.col("inner_starts") + F.col("first_is_start").cast("long")
+    first_start_at = F.when(F.col("first_is_start"), F.col("first.crawled_at")).otherwise(F.col("first_inner_start"))
+    summary = buckets.select(
+        "id", "bucket", "first_is_start",
+        F.coalesce(F.sum(starts_here).over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("offset"),
+        F.min(first_start_at).over(wb.rowsBetween(1, Window.unboundedFollowing)).alias("next_bucket_start"))
+    starts = (marked.join(summary, ["id", "bucket"])
+              .where(F.col("inner_start") | ((F.col("n") == 1) & F.col("first_is_start"))))
+    ws = Window.partitionBy("id", "bucket").orderBy(*order)
+    valid_to = F.coalesce(F.lead("crawled_at").over(ws), F.col("next_bucket_start"))
+    versions = starts.select("id", (F.col("offset") + F.row_number().over(ws)).cast("int").alias("version"),
+                             "title", "vote_average", F.col("crawled_at").alias("valid_from"),
+                             valid_to.alias("valid_to"))
     return versions.select("id", "version", "title", "vote_average",
                            F.col("valid_from").cast("timestamp").alias("valid_from"),
                            F.col("valid_to").cast("timestamp").alias("valid_to"),

@@ -50,3 +50,13 @@ def test_top_k_puts_nan_and_null_last(spark):
     df = spark.createDataFrame([(1, float("nan")), (2, None), (3, 1.0), (4, 5.0), (5, 5.0)], "id long, p double")
     ranked = top_k(df.withColumn("g", F.lit(0)), ["g"], [desc_nulls_nan_last("p"), F.col("id").asc()], 4)
     assert [r.id for r in ranked.orderBy("rank").collect()] == [4, 5, 3, 1]
+
+
+def test_movie_history_does_not_depend_on_bucket_size(spark, odd):
+    from reelhouse.plans.movies import movie_history
+    from reelhouse.sources.tables import read_table
+    from tests.conftest import rows_of
+    landed = read_table(spark, odd, "landed_movies")
+    one_bucket = rows_of(movie_history(landed, bucket_seconds=10 ** 9).collect())
+    for seconds in (1, 3600):
+        assert rows_of(movie_history(landed, bucket_seconds=seconds).collect()) == one_bucket
