@@ -72,3 +72,28 @@ def test_latest_good_credits_win(spark):
     table = credits_table(spark, {1: [7, 8]}, extra=[newer_error, newer_truncated])
     rows = credits.cast_members(table).orderBy("position").collect()
     assert [(r.position, r.person_id, r.cast_order) for r in rows] == [(0, 7, 0), (1, 8, 1)]
+
+
+def test_components_at_scale_match_union_find(spark, sf001):
+    """People and movies come from the reference SQL of the cast and crew lists, run in DuckDB."""
+    import duckdb
+
+    from reelhouse.plans.sql import reference_sql
+    from reelhouse.sources.tables import table_path
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW movie_credits AS SELECT * FROM read_parquet('{table_path(sf001, 'movie_credits')}')")
+    cast = con.execute(f"SELECT movie_id, person_id FROM ({reference_sql('cast_members')}) "
+                       "WHERE person_id IS NOT NULL").fetchall()
+    crew = con.execute(f"SELECT movie_id, person_id FROM ({reference_sql('crew_members')}) "
+                       "WHERE person_id IS NOT NULL").fetchall()
+    casts, crews = {}, {}
+    for movie, person in cast:
+        casts.setdefault(movie, []).append(person)
+    for movie, person in crew:
+        crews.setdefault(movie, []).append(person)
+    for movie in crews:
+        casts.setdefault(movie, [])
+    from reelhouse.sources.tables import read_table
+    got = {r.person_id: (r.component_id, r.size) for r in
+           credits.person_components(read_table(spark, sf001, "movie_credits"), spark).collect()}
+    assert got == union_find_components(casts, crews)
