@@ -228,20 +228,36 @@ def results_report(spark, results: dict[str, GenreResult]) -> DataFrame:
                                        "train_auc double, train_accuracy double")
 
 
+def coefficients(spark, results: dict[str, GenreResult]) -> DataFrame:
+    """One row per tuned genre: its model's intercept and the weight of each standardized feature."""
+    rows = [(g, float(r.model.intercept), *[float(x) for x in r.model.coefficients.toArray()])
+            for g, r in results.items() if r.model is not None]
+    schema = "genre string, intercept double, " + ", ".join(f"w_{f} double" for f in FEATURES)
+    return spark.createDataFrame(rows, schema)
+
+
+def score_all(rows: DataFrame, coefs: DataFrame) -> DataFrame:
+    """Adds p_high and prediction to rows of every genre in one pass.
+
+    The fitted models are logistic, so the probability of label 1 is the sigmoid of the
+    intercept plus the weighted standardized features; the per-genre weights are a tiny table
+    joined by broadcast (after a size check), which keeps scoring in built-in expressions.
+    """
+    margin = F.col("intercept")
+    for f in FEATURES:
+        margin = margin + F.col(f"w_{f}") * F.col(f"z_{f}")
+    scored = rows.join(broadcast_if_small(coefs), "genre").withColumn("p_high", 1.0 / (1.0 + F.exp(-margin)))
+    return (scored.withColumn("prediction", F.when(F.col("p_high") > 0.5, 1.0).otherwise(0.0))
+            .drop("intercept", *[f"w_{f}" for f in FEATURES]))
+
+
 def predictions(landed: DataFrame, results: dict[str, GenreResult]) -> DataFrame:
     """Every training row of each tuned genre scored by its genre's model."""
-    frame = model_frame(landed, [g for g, r in results.items() if r.model is not None])
-    parts = [score(r.model, frame.where(F.col("genre") == g)) for g, r in results.items() if r.model is not None]
-    out = None
-    for p in parts:
-        p = p.select("genre", "row_pos", "id", "title", "vote_average", F.col("label").cast("int").alias("label"),
-                     "p_high", "prediction")
-        out = p if out is None else out.unionByName(p)
-    if out is None:
-        spark = landed.sparkSession
-        return spark.createDataFrame([], "genre string, row_pos int, id bigint, title string, vote_average double, "
-                                         "label int, p_high double, prediction double")
-    return out
+    tuned = [g for g, r in results.items() if r.model is not None]
+    rows = training_frame(landed, tuned)
+    scored = score_all(rows, coefficients(landed.sparkSession, results))
+    return scored.select("genre", "row_pos", "id", "title", "vote_average", F.col("label").cast("int").alias("label"),
+                         "p_high", "prediction")
 
 
 def confusion(preds: DataFrame) -> DataFrame:
@@ -262,11 +278,4 @@ def batch_scoring(landed: DataFrame, genre_lists: DataFrame, results: dict[str,
     members = (cur.select("*", F.explode(F.array_distinct("genre_ids")).alias("genre_id"))
                .join(broadcast_if_small(cat), "genre_id"))
     rows = standardize(complete(with_features(members)), stats)
-    rows = VectorAssembler(inputCols=[f"z_{f}" for f in FEATURES], outputCol="features").transform(rows)
-    out = None
-    for g in tuned:
-        part = score(results[g].model, rows.where(F.col("genre") == g)).select("genre", "id", "p_high", "prediction")
-        out = part if out is None else out.unionByName(part)
-    if out is None:
-        return landed.sparkSession.createDataFrame([], "genre string, id bigint, p_high double, prediction double")
-    return out
+    return score_all(rows, coefficients(landed.sparkSession, results)).select("genre", "id", "p_high", "prediction")

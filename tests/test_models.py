@@ -55,3 +55,13 @@ def test_batch_scoring_uses_training_statistics(spark, tuned, sf001):
     both = scored.join(preds, ["genre", "id"])
     assert both.count() > 0
     assert both.where(F.col("p_high").isNull()).count() == 0
+
+
+def test_column_scoring_matches_model_transform(spark, tuned):
+    landed, results = tuned
+    genres = [g for g, r in results.items() if r.model is not None]
+    mine = {(r.genre, r.row_pos): r.p_high for r in training.predictions(landed, results).collect()}
+    for g in genres:
+        frame = training.model_frame(landed, [g])
+        for r in training.score(results[g].model, frame).select("genre", "row_pos", "p_high").collect():
+            assert abs(mine[(r.genre, r.row_pos)] - r.p_high) < 1e-12
