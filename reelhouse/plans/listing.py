@@ -33,7 +33,7 @@ def page_state(listing: DataFrame) -> tuple[Column, Column, Column]:
 
 
 def latest_pages(listing: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
-    """One row per (crawl, genre, page) with the kept-prefix verdict of its (crawl, genre).
+    """One row per (crawl, genre, page) with the kept-prefix outcome of its (crawl, genre).
 
     Columns: crawl_id, genre_id, page, fetch_id, requested_at, http_status, body, the parsed
     body ``v`` and its ``results``, good, kept, pages_kept (k) and stop_reason of the
