@@ -5,18 +5,21 @@ order and paging stops at the first failed or empty page. A page is *good* when
 returned 200 and the body is a JSON object with a non-empty ``results`` array; the pages kept
 for a (crawl, genre) are the longest run 1..k of good pages, with k at most ``max_pages``.
 
-All per-(crawl, genre) logic runs over one window partitioned by (crawl_id, genre_id). A key
-holds only the handful of requests of one genre in one crawl, so partitions stay small however
-large the log grows, and the later aggregations reuse that partitioning without a new shuffle.
+No step gathers a (crawl, genre) into one task. The newest request of each page is chosen by
+an aggregation that combines repeated log lines and re-requests on the map side; the kept
+prefix then follows from fixed-size aggregates per (crawl, genre) (pages 1..j are all good
+exactly when j of the good pages lie in 1..j), and that one-row-per-key summary is joined back
+to the pages by broadcast after a size check.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions import json as J
 from reelhouse.functions.json import MOVIE_FIELDS, MOVIE_REPORT_FIELDS
+from reelhouse.operators.latest import pick_one
 from reelhouse.operators.small import broadcast_if_small
 from reelhouse.plans.catalog import MAX_PAGES, selected_genres
 
@@ -32,49 +35,59 @@ def page_state(listing: DataFrame) -> tuple[Column, Column, Column]:
     return v, results, good
 
 
+def newest_pages(listing: DataFrame) -> DataFrame:
+    """One row per (crawl, genre, page): its newest request (ties: larger fetch_id), body parsed once."""
+    rows = listing.select("crawl_id", "genre_id", "page", "fetch_id", "requested_at", "http_status", "body")
+    pages = pick_one(rows, ["crawl_id", "genre_id", "page"], [("requested_at", "desc"), ("fetch_id", "desc")])
+    v, results, good = page_state(pages)
+    return (pages.withColumn("v", v).withColumn("results", results).withColumn("good", good)
+            .withColumn("valid", v.isNotNull()))
+
+
+def page_summary(listing: DataFrame, pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
+    """Per (crawl, genre): pages requested, pages kept (k), movies on kept pages, stop reason, start.
+
+    ``good_j`` counts good pages among 1..j and ``movies_j`` their results; k is the largest j
+    with ``good_j == j``. ``next_j`` is why page j is not good, read at j = k + 1.
+    """
+    js = range(1, max_pages + 1)
+    in_prefix = {j: F.col("good") & (F.col("page") >= 1) & (F.col("page") <= j) for j in js}
+    failed = F.col("http_status").isNull() | (F.col("http_status") != 200) | ~F.col("valid")
+    reason = F.when(failed, F.lit("error")).otherwise(F.lit("empty"))
+    aggs = [F.count(F.lit(1)).cast("int").alias("pages_requested")]
+    for j in js:
+        aggs += [F.count(F.when(in_prefix[j], 1)).alias(f"good_{j}"),
+                 F.sum(F.when(in_prefix[j], F.size("results")).otherwise(0)).alias(f"movies_{j}"),
+                 F.max(F.when(F.col("page") == j, reason)).alias(f"next_{j}")]
+    per_key = pages.groupBy(*_KEY).agg(*aggs)
+    k = F.greatest(F.lit(0), *[F.when(F.col(f"good_{j}") == j, F.lit(j)).otherwise(F.lit(0)) for j in js])
+    per_key = per_key.withColumn("pages_kept", k.cast("int"))
+    movies = F.element_at(F.array(F.lit(0).cast("long"), *[F.col(f"movies_{j}").cast("long") for j in js]),
+                          F.col("pages_kept") + 1)
+    after = F.element_at(F.array(*[F.col(f"next_{j}") for j in js], F.lit(None).cast("string")),
+                         F.col("pages_kept") + 1)
+    stop = (F.when(F.col("pages_kept") >= max_pages, F.lit("max_pages"))
+            .otherwise(F.coalesce(after, F.lit("missing"))))
+    started = listing.groupBy(*_KEY).agg(F.min("requested_at").alias("started_at"))
+    return (per_key.select(*_KEY, "pages_requested", "pages_kept", movies.alias("movies"), stop.alias("stop_reason"))
+            .join(started, _KEY))
+
+
 def latest_pages(listing: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """One row per (crawl, genre, page) with the kept-prefix outcome of its (crawl, genre).
 
     Columns: crawl_id, genre_id, page, fetch_id, requested_at, http_status, body, the parsed
-    body ``v`` and its ``results``, good, kept, pages_kept (k) and stop_reason of the
-    (crawl, genre). Bodies are parsed once, after the shuffle.
+    body ``v`` and its ``results``, good, valid, kept, pages_kept (k) and stop_reason.
     """
-    w_req = Window.partitionBy(*_KEY).orderBy(F.col("page"), F.col("requested_at").desc(), F.col("fetch_id").desc())
-    rows = listing.select("crawl_id", "genre_id", "page", "fetch_id", "requested_at", "http_status", "body")
-    # Earliest request of the (crawl, genre) over every request, re-requests included.
-    rows = rows.withColumn("first_requested_at", F.min("requested_at").over(Window.partitionBy(*_KEY)))
-    # The newest request of each page comes first in its run of equal pages.
-    first = rows.withColumn("_prev", F.lag("page").over(w_req)).where(
-        F.col("_prev").isNull() | (F.col("_prev") != F.col("page"))).drop("_prev")
-    v, results, good = page_state(first)
-    pages = (first.withColumn("v", v).withColumn("results", results).withColumn("good", good)
-             .withColumn("valid", v.isNotNull()))
-    w_page = Window.partitionBy(*_KEY).orderBy("page")
-    w_run = w_page.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    w_all = Window.partitionBy(*_KEY)
-    bad_so_far = F.sum(F.when(F.col("good"), 0).otherwise(1)).over(w_run)
-    kept = ((F.col("page") == F.row_number().over(w_page)) & (bad_so_far == 0)
-            & (F.col("page") <= max_pages))
-    pages = pages.withColumn("kept", kept)
-    k = F.coalesce(F.max(F.when(F.col("kept"), F.col("page"))).over(w_all), F.lit(0))
-    pages = pages.withColumn("pages_kept", k.cast("int"))
-    next_reason = F.when((F.col("http_status") != 200) | F.col("http_status").isNull() | ~F.col("valid"),
-                         F.lit("error")).otherwise(F.lit("empty"))
-    after = F.max(F.when(F.col("page") == F.col("pages_kept") + 1, next_reason)).over(w_all)
-    stop = (F.when(F.col("pages_kept") >= max_pages, F.lit("max_pages"))
-            .otherwise(F.coalesce(after, F.lit("missing"))))
-    return pages.withColumn("stop_reason", stop)
+    pages = newest_pages(listing)
+    summary = page_summary(listing, pages, max_pages).select(*_KEY, "pages_kept", "stop_reason")
+    joined = pages.join(broadcast_if_small(summary), _KEY)
+    return joined.withColumn("kept", (F.col("page") >= 1) & (F.col("page") <= F.col("pages_kept")))
 
 
 def listing_page_status(listing: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
-    pages = latest_pages(listing, max_pages)
-    return (pages.groupBy(*_KEY)
-            .agg(F.count(F.lit(1)).cast("int").alias("pages_requested"),
-                 F.max("pages_kept").alias("pages_kept"),
-                 F.sum(F.when(F.col("kept"), F.size("results")).otherwise(0)).cast("long").alias("movies"),
-                 F.max("stop_reason").alias("stop_reason"),
-                 F.min("first_requested_at").alias("started_at"))
-            .withColumn("status", F.when(F.col("pages_kept") > 0, "ok").otherwise("skipped")))
+    summary = page_summary(listing, newest_pages(listing), max_pages)
+    return summary.withColumn("status", F.when(F.col("pages_kept") > 0, "ok").otherwise("skipped"))
 
 
 def crawl_completeness(listing: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
