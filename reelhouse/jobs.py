@@ -50,14 +50,17 @@ def genre_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dataset_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per current catalog genre: its slug, listing file name, table name and prediction table name."""
     return catalog.dataset_names(_t(spark, base_dir).genre_lists)
 
 
 def genre_request_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listing requests of one crawl: pages 1 to 6, sorted by popularity, of each of the first ten genres."""
     return catalog.genre_request_plan(_t(spark, base_dir).genre_lists)
 
 
 def catalog_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Genres added, removed, renamed or moved between successive good en-US catalog responses."""
     return catalog.catalog_changes(_t(spark, base_dir).genre_lists)
 
 
@@ -70,18 +73,22 @@ def movie_current(spark: SparkSession, base_dir: str, table_path: str | None = N
 
 
 def movie_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Versions of each movie's title and rating across landings, with validity intervals."""
     return movies.movie_history(_t(spark, base_dir).landed_movies)
 
 
 def movie_genre_bridge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct (movie, genre) links seen in any landing, with the first crawl that carried each."""
     return movies.movie_genre_bridge(_t(spark, base_dir).landed_movies)
 
 
 def release_date_parse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every distinct raw release date with its strict parse (date, year, month) and row count."""
     return movies.release_date_parse(_t(spark, base_dir).landed_movies)
 
 
 def landed_batch_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows, distinct positions, copies and distinct movies of every landed file per batch."""
     return movies.landed_batch_counts(_t(spark, base_dir).landed_movies)
 
 
@@ -95,48 +102,58 @@ def landed_row_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 # Dashboard -------------------------------------------------------------------------------------
 
 def avg_rating_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dashboard: per catalog genre, current movies, rated movies and their unweighted average rating."""
     t = _t(spark, base_dir)
     return dashboard.avg_rating_by_genre(t.landed_movies, t.genre_lists)
 
 
 def genre_top_movies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 120 most popular current movies of each of the first ten catalog genres, ranked."""
     t = _t(spark, base_dir)
     return dashboard.genre_top_movies(t.landed_movies, t.genre_lists)
 
 
 def genre_top120_avg_rating(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per selected genre: how many of its 120 most popular current movies there are, and their average rating."""
     t = _t(spark, base_dir)
     return dashboard.genre_top120_avg_rating(t.landed_movies, t.genre_lists)
 
 
 def top_movies_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dashboard: the ten most popular current movies of each release year."""
     return dashboard.top_movies_by_year(_t(spark, base_dir).landed_movies)
 
 
 def production_trend_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dashboard: distinct current movies released per year (strictly parsed dates only)."""
     return dashboard.production_trend_year(_t(spark, base_dir).landed_movies)
 
 
 def production_trend_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dashboard: distinct current movies released per calendar month."""
     return dashboard.production_trend_month(_t(spark, base_dir).landed_movies)
 
 
 def language_share_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per catalog genre and original language: current movies and their share of the genre."""
     t = _t(spark, base_dir)
     return dashboard.language_share_by_genre(t.landed_movies, t.genre_lists)
 
 
 def genre_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of genres listed on the same current movie: count and Jaccard similarity."""
     return dashboard.genre_cooccurrence(_t(spark, base_dir).landed_movies)
 
 
 # Listing responses -----------------------------------------------------------------------------
 
 def listing_page_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per crawl and genre: pages requested and kept, movies on kept pages, why paging stopped."""
     return listing.listing_page_status(_t(spark, base_dir).listing_pages).drop("started_at")
 
 
 def crawl_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per crawl: when it started and how many genres were fetched fully, partly or not at all."""
     return listing.crawl_completeness(_t(spark, base_dir).listing_pages)
 
 
@@ -156,10 +173,12 @@ def listing_page_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def late_arrivals_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per request day: distinct requests, those logged over an hour late, and the largest delay."""
     return listing.late_arrivals_daily(_t(spark, base_dir).listing_pages)
 
 
 def schema_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts of JSON value kinds per listed-movie field, to pin or revise the read schema."""
     return listing.schema_drift_report(_t(spark, base_dir).listing_pages)
 
 
@@ -178,6 +197,7 @@ def genre_listing_ingest(spark: SparkSession, base_dir: str, out_dir: str | None
 
 
 def genre_ingest_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per selected genre: movie rows its kept listing pages gave over all crawls, ok or skipped."""
     t = _t(spark, base_dir)
     return listing.genre_ingest_report(t.listing_pages, t.genre_lists)
 
@@ -195,38 +215,46 @@ def genre_files_latest(spark: SparkSession, base_dir: str, out_dir: str | None =
 # Credits and people ----------------------------------------------------------------------------
 
 def cast_members(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per cast entry of each movie's latest good credits."""
     return credits.cast_members(_t(spark, base_dir).movie_credits)
 
 
 def crew_members(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per crew entry of each movie's latest good credits."""
     return credits.crew_members(_t(spark, base_dir).movie_credits)
 
 
 def person_filmography(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per person: movies acted in and crewed, and a stable display name."""
     return credits.person_filmography(_t(spark, base_dir).movie_credits)
 
 
 def top_cast_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per genre: the ten people in the casts of the most current movies of that genre."""
     t = _t(spark, base_dir)
     return credits.top_cast_by_genre(t.movie_credits, t.landed_movies)
 
 
 def director_avg_rating(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per director: movies directed, how many are rated, and their average current rating."""
     t = _t(spark, base_dir)
     return credits.director_avg_rating(t.movie_credits, t.landed_movies)
 
 
 def co_star_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of actors who share the casts of at least two movies."""
     return credits.co_star_pairs(_t(spark, base_dir).movie_credits)
 
 
 def person_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Collaboration clusters: each person's component (smallest member id) and its size."""
     return credits.person_components(_t(spark, base_dir).movie_credits, spark)
 
 
 # Details ---------------------------------------------------------------------------------------
 
 def movie_details_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every landed movie with the flattened fields of its latest good detail response."""
     t = _t(spark, base_dir)
     return details.movie_details_latest(t.landed_movies, t.movie_details)
 
@@ -240,10 +268,12 @@ def details_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def budget_revenue_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per release year: movies with known budget and revenue, their totals and ratio."""
     return details.budget_revenue_by_year(_t(spark, base_dir).movie_details)
 
 
 def country_production_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Movies per production country and release year, from latest good details."""
     return details.country_production_trend(_t(spark, base_dir).movie_details)
 
 
@@ -256,38 +286,47 @@ def reviews_current(spark: SparkSession, base_dir: str, table_path: str | None =
 
 
 def review_edit_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reviews edited after their first fetch, with whether the rating or the text changed."""
     return reviews.review_edit_log(_t(spark, base_dir).movie_reviews)
 
 
 def review_stats_by_movie(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per movie: current review versions, rated ones, average reviewer rating, first and last review."""
     return reviews.review_stats_by_movie(_t(spark, base_dir).movie_reviews)
 
 
 def review_language_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current review versions per language tag as fetched, with shares."""
     return reviews.review_language_mix(_t(spark, base_dir).movie_reviews)
 
 
 def review_monthly_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reviews written per month and language, with distinct movies reviewed."""
     return reviews.review_monthly_volume(_t(spark, base_dir).movie_reviews)
 
 
 def review_author_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per author: reviews, distinct movies and average rating."""
     return reviews.review_author_activity(_t(spark, base_dir).movie_reviews)
 
 
 def review_word_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The hundred most frequent words of current en-US reviews, with document counts."""
     return reviews.review_word_frequency(_t(spark, base_dir).movie_reviews)
 
 
 def review_length_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile review length per language."""
     return reviews.review_length_quantiles(_t(spark, base_dir).movie_reviews)
 
 
 def review_heavy_hitters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty movies with the most current reviews (counted exactly)."""
     return reviews.review_heavy_hitters(_t(spark, base_dir).movie_reviews)
 
 
 def movie_review_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every landed movie with the texts of its first fifty en-US first-page reviews."""
     t = _t(spark, base_dir)
     return reviews.movie_review_texts(t.landed_movies, t.movie_reviews)
 
@@ -295,6 +334,7 @@ def movie_review_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 # Enrichment ------------------------------------------------------------------------------------
 
 def movie_credits_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every landed movie with cast and crew sizes, lead actor and directors from its latest good credits."""
     t = _t(spark, base_dir)
     return enrich.movie_credits_latest(t.landed_movies, t.movie_credits)
 
@@ -319,11 +359,13 @@ def manifest_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def loaded_genre_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Content of every table after the manifest load, stated from the manifest and the files."""
     t = _t(spark, base_dir)
     return load.loaded_genre_tables(t.load_manifest, t.landed_movies)
 
 
 def verified_genre_write(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write every genre file's current content per genre slug, verify by read-back, report per genre."""
     return load.verified_genre_write(_t(spark, base_dir).landed_movies, new_run_dir(spark, "genre_files"))
 
 
@@ -349,22 +391,27 @@ def tuned_models(spark: SparkSession, base_dir: str) -> dict:
 
 
 def training_frame(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per training genre: prepared rows with labels and standardized features."""
     return training.training_frame(_t(spark, base_dir).landed_movies)
 
 
 def rating_feature_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per training genre and feature: rows, mean and sample standard deviation used to standardize."""
     return training.rating_feature_stats(_t(spark, base_dir).landed_movies)
 
 
 def label_balance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per training genre: rows before and after preparation and the label split."""
     return training.label_balance(_t(spark, base_dir).landed_movies)
 
 
 def feature_auc_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per training genre: exact AUC of each raw feature as a score for the rating label."""
     return training.feature_auc_by_genre(_t(spark, base_dir).landed_movies)
 
 
 def rating_classifier_cv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tune and fit each training genre's classifier by cross-validation; report its scores."""
     return training.results_report(spark, tuned_models(spark, base_dir))
 
 
@@ -384,11 +431,13 @@ def rating_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rating_confusion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per genre: the confusion matrix of its classifier on its training rows."""
     results = tuned_models(spark, base_dir)
     return training.confusion(training.predictions(_t(spark, base_dir).landed_movies, results))
 
 
 def rating_batch_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score every current movie of each training genre with that genre's classifier."""
     t = _t(spark, base_dir)
     return training.batch_scoring(t.landed_movies, t.genre_lists, tuned_models(spark, base_dir))
 
@@ -396,20 +445,25 @@ def rating_batch_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
 # Genre file landings ---------------------------------------------------------------------------
 
 def genre_daily_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per genre file and crawl day: rows, distinct movies, mean and maximum popularity."""
     return landings.genre_daily_popularity(_t(spark, base_dir).landed_movies)
 
 
 def popularity_rank_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each movie's rank in a genre file landing against the file's previous landing."""
     return landings.popularity_rank_changes(_t(spark, base_dir).landed_movies)
 
 
 def rising_movies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per landing of a genre file: the ten movies whose popularity rose most since the previous landing."""
     return landings.rising_movies(_t(spark, base_dir).landed_movies)
 
 
 def distinct_movies_per_file_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per genre file: exact rows and an approximate count of distinct movies."""
     return landings.distinct_movies_per_file_approx(_t(spark, base_dir).landed_movies)
 
 
 def popularity_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per genre file: approximate median, 90th and 99th percentile popularity."""
     return landings.popularity_quantiles_approx(_t(spark, base_dir).landed_movies)
