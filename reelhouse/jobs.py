@@ -15,6 +15,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.functions.names import PREDICTION_PREFIX
 from reelhouse.plans import (catalog, credits, dashboard, details, enrich, landings, listing, load, movies, reviews,
                              training)
 from reelhouse.session import new_run_dir, shared_dir
@@ -426,7 +427,7 @@ def rating_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
         if results[genre].model is not None:
             table = written.where(F.col("genre") == genre)
             overwrite(table.select("id", "title", "vote_average", "p_high", "prediction"),
-                      f"{root}/{training.PREDICTION_PREFIX}{genre}")
+                      f"{root}/{PREDICTION_PREFIX}{genre}")
     return written.select("genre", "row_pos", "id", "title", "vote_average", "p_high", "prediction")
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.dates import strict_date
-from reelhouse.functions.names import FILE_PREFIX, FILE_SUFFIX, PREDICTION_PREFIX
+from reelhouse.functions.names import FILE_PREFIX, FILE_SUFFIX
 from reelhouse.functions.ratings import is_number, rating_label
 from reelhouse.operators.auc import exact_auc
 from reelhouse.operators.small import broadcast_if_small
