@@ -124,9 +124,12 @@ def person_components(credits: DataFrame, spark: SparkSession | None = None,
     """Connected components of people linked through shared movies (cast or crew).
 
     Min-label propagation on the person-movie graph: each movie takes the smallest label of its
-    people, then each person the smallest label of its movies, until no label changes. Each
-    round is two aggregations with map-side combining; lineage is cut with ``checkpoint()`` in
-    the cluster's shared checkpoint folder every few rounds.
+    people, then each person the smallest label of its movies. Each round also jumps labels
+    (a person takes the label of its label, which lies in the same component), so long chains
+    shrink geometrically instead of one hop per round. Rounds repeat until no label changes.
+    Every step is an aggregation with map-side combining or an equi-join (AQE splits skewed
+    join partitions of prolific people); lineage is cut with ``checkpoint()`` in the cluster's
+    shared checkpoint folder every few rounds.
     """
     spark = spark or credits.sparkSession
     checkpoint_dir(spark)
@@ -137,9 +140,12 @@ def person_components(credits: DataFrame, spark: SparkSession | None = None,
     while True:
         rounds += 1
         movie_label = edges.join(labels, "person_id").groupBy("movie_id").agg(F.min("label").alias("m"))
-        proposed = (edges.join(movie_label, "movie_id").groupBy("person_id").agg(F.min("m").alias("new")))
-        updated = (labels.join(proposed, "person_id", "left")
-                   .select("person_id", "label", F.least("label", F.coalesce("new", "label")).alias("new")))
+        proposed = edges.join(movie_label, "movie_id").groupBy("person_id").agg(F.min("m").alias("p"))
+        stepped = (labels.join(proposed, "person_id", "left")
+                   .select("person_id", "label", F.least("label", F.coalesce("p", "label")).alias("step")))
+        hop = stepped.select(F.col("person_id").alias("step"), F.col("step").alias("hop"))
+        updated = (stepped.join(hop, "step", "left")
+                   .select("person_id", "label", F.least("step", F.coalesce("hop", "step")).alias("new")))
         updated = updated.checkpoint() if rounds % checkpoint_every == 0 else updated.cache()
         changed = updated.where(F.col("new") < F.col("label")).limit(1).count()
         if cached is not None:

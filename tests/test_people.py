@@ -97,3 +97,13 @@ def test_components_at_scale_match_union_find(spark, sf001):
     got = {r.person_id: (r.component_id, r.size) for r in
            credits.person_components(read_table(spark, sf001, "movie_credits"), spark).collect()}
     assert got == union_find_components(casts, crews)
+
+
+def test_components_of_a_long_chain(spark):
+    # movie m links person m and person m + 1: one path of 300 people, numbered out of order
+    order = list(range(300))
+    random.Random(2).shuffle(order)
+    casts = {m: [order[m] + 1, order[m + 1] + 1] for m in range(299)}
+    got = {r.person_id: (r.component_id, r.size) for r in
+           credits.person_components(credits_table(spark, casts), spark).collect()}
+    assert set(got.values()) == {(1, 300)} and len(got) == 300
