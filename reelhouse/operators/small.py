@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +12,13 @@ DEFAULT_MAX_BROADCAST_ROWS = 100_000
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
 
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap when the frame is large;
-    beyond the bound the join falls back to a shuffle join that Spark (and AQE) plans itself.
+    The frame is persisted before the check, so the rows the check computes (often a small
+    aggregate over a large input) are reused by the join instead of being computed again. The
+    check counts at most ``max_rows + 1`` rows; beyond the bound the frame is released and the
+    join stays a shuffle join that Spark and AQE plan themselves.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    df.unpersist()
+    return df

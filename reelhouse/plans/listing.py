@@ -5,11 +5,12 @@ order and paging stops at the first failed or empty page. A page is *good* when
 returned 200 and the body is a JSON object with a non-empty ``results`` array; the pages kept
 for a (crawl, genre) are the longest run 1..k of good pages, with k at most ``max_pages``.
 
-No step gathers a (crawl, genre) into one task. The newest request of each page is chosen by
-an aggregation that combines repeated log lines and re-requests on the map side; the kept
-prefix then follows from fixed-size aggregates per (crawl, genre) (pages 1..j are all good
-exactly when j of the good pages lie in 1..j), and that one-row-per-key summary is joined back
-to the pages by broadcast after a size check.
+No step gathers a (crawl, genre) into one task. Bodies are parsed where they are read, and the
+newest request of each page is chosen over small flag rows by an aggregation that combines
+repeated log lines and re-requests on the map side. The kept prefix follows from fixed-size
+aggregates per (crawl, genre) (pages 1..j are all good exactly when j of the good pages lie in
+1..j); that one-row-per-key summary is broadcast after a size check, so only requests of kept
+pages are shuffled with their bodies.
 """
 
 from __future__ import annotations
@@ -35,21 +36,29 @@ def page_state(listing: DataFrame) -> tuple[Column, Column, Column]:
     return v, results, good
 
 
-def newest_pages(listing: DataFrame) -> DataFrame:
-    """One row per (crawl, genre, page): its newest request (ties: larger fetch_id), body parsed once."""
-    rows = listing.select("crawl_id", "genre_id", "page", "fetch_id", "requested_at", "http_status", "body")
-    pages = pick_one(rows, ["crawl_id", "genre_id", "page"], [("requested_at", "desc"), ("fetch_id", "desc")])
-    v, results, good = page_state(pages)
-    return (pages.withColumn("v", v).withColumn("results", results).withColumn("good", good)
-            .withColumn("valid", v.isNotNull()))
+NEWEST_REQUEST = [("requested_at", "desc"), ("fetch_id", "desc")]
+
+
+def newest_page_flags(listing: DataFrame) -> DataFrame:
+    """Per (crawl, genre, page): status, validity, goodness and result count of its newest request.
+
+    Bodies are parsed where they are read; only these few small values are shuffled.
+    """
+    v, results, good = page_state(listing)
+    flags = listing.select("crawl_id", "genre_id", "page", "fetch_id", "requested_at", "http_status",
+                           v.isNotNull().alias("valid"), good.alias("good"),
+                           F.coalesce(F.size(results), F.lit(0)).alias("n_results"))
+    return pick_one(flags, ["crawl_id", "genre_id", "page"], NEWEST_REQUEST,
+                    ["http_status", "valid", "good", "n_results"])
 
 
-def page_summary(listing: DataFrame, pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
+def page_summary(listing: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """Per (crawl, genre): pages requested, pages kept (k), movies on kept pages, stop reason, start.
 
     ``good_j`` counts good pages among 1..j and ``movies_j`` their results; k is the largest j
     with ``good_j == j``. ``next_j`` is why page j is not good, read at j = k + 1.
     """
+    pages = newest_page_flags(listing)
     js = range(1, max_pages + 1)
     in_prefix = {j: F.col("good") & (F.col("page") >= 1) & (F.col("page") <= j) for j in js}
     failed = F.col("http_status").isNull() | (F.col("http_status") != 200) | ~F.col("valid")
@@ -57,7 +66,7 @@ def page_summary(listing: DataFrame, pages: DataFrame, max_pages: int = MAX_PAGE
     aggs = [F.count(F.lit(1)).cast("int").alias("pages_requested")]
     for j in js:
         aggs += [F.count(F.when(in_prefix[j], 1)).alias(f"good_{j}"),
-                 F.sum(F.when(in_prefix[j], F.size("results")).otherwise(0)).alias(f"movies_{j}"),
+                 F.sum(F.when(in_prefix[j], F.col("n_results")).otherwise(0)).alias(f"movies_{j}"),
                  F.max(F.when(F.col("page") == j, reason)).alias(f"next_{j}")]
     per_key = pages.groupBy(*_KEY).agg(*aggs)
     k = F.greatest(F.lit(0), *[F.when(F.col(f"good_{j}") == j, F.lit(j)).otherwise(F.lit(0)) for j in js])
@@ -74,19 +83,23 @@ def page_summary(listing: DataFrame, pages: DataFrame, max_pages: int = MAX_PAGE
 
 
 def latest_pages(listing: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
-    """One row per (crawl, genre, page) with the kept-prefix outcome of its (crawl, genre).
+    """The kept pages: newest request of each page 1..k of every (crawl, genre), body parsed.
 
-    Columns: crawl_id, genre_id, page, fetch_id, requested_at, http_status, body, the parsed
-    body ``v`` and its ``results``, good, valid, kept, pages_kept (k) and stop_reason.
+    Only requests of kept pages are shuffled with their bodies: the one-row-per-key summary is
+    broadcast (after a size check) to drop the other requests where they are read.
     """
-    pages = newest_pages(listing)
-    summary = page_summary(listing, pages, max_pages).select(*_KEY, "pages_kept", "stop_reason")
-    joined = pages.join(broadcast_if_small(summary), _KEY)
-    return joined.withColumn("kept", (F.col("page") >= 1) & (F.col("page") <= F.col("pages_kept")))
+    summary = page_summary(listing, max_pages).select(*_KEY, "pages_kept", "stop_reason")
+    rows = listing.select("crawl_id", "genre_id", "page", "fetch_id", "requested_at", "http_status", "body")
+    kept = rows.join(broadcast_if_small(summary), _KEY).where(
+        (F.col("page") >= 1) & (F.col("page") <= F.col("pages_kept")))
+    pages = pick_one(kept, ["crawl_id", "genre_id", "page"], NEWEST_REQUEST,
+                     ["fetch_id", "requested_at", "http_status", "body", "pages_kept", "stop_reason"])
+    v, results, good = page_state(pages)
+    return pages.withColumn("v", v).withColumn("results", results).withColumn("kept", F.lit(True))
 
 
 def listing_page_status(listing: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
-    summary = page_summary(listing, newest_pages(listing), max_pages)
+    summary = page_summary(listing, max_pages)
     return summary.withColumn("status", F.when(F.col("pages_kept") > 0, "ok").otherwise("skipped"))
 
 

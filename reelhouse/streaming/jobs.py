@@ -115,14 +115,15 @@ def start_listing_ingest(spark: SparkSession, source_dir: str, schema: StructTyp
         # The raw log is partitioned by crawl, so the join with the touched keys prunes the
         # scan to the crawls this batch touched.
         upsert_log.write_epoch(batch, raw_root, epoch, ["crawl_id"])
-        touched = batch.select(*_KEY).distinct()
+        touched = broadcast_if_small(batch.select(*_KEY).distinct())
         logged = spark.read.parquet(raw_root).drop(upsert_log.EPOCH)
-        pages = logged.join(broadcast_if_small(touched), _KEY, "left_semi")
+        pages = logged.join(touched, _KEY, "left_semi")
         rows = listing.genre_listing_ingest(pages, catalog_rows)
         markers = touched.select(*_KEY, F.lit(True).alias("_marker"))
         out = (rows.withColumn("_marker", F.lit(False))
                .unionByName(markers, allowMissingColumns=True))
         upsert_log.write_epoch(out, rows_root, epoch)
+        touched.unpersist()
 
     return _start(_reader(spark, source_dir, schema, max_files), checkpoint, "append", sink, available_now)
 
