@@ -52,3 +52,10 @@ def test_json_validity_and_field_casts(spark):
     assert got[0].r[0].vote_count == 12 and got[0].obj
     assert got[4].obj is False or got[4].obj is None
     assert not math.isnan(got[0].r[0].id)
+
+
+def test_command_line_lists_every_table_job():
+    from reelhouse.__main__ import job_names
+    names = job_names()
+    assert "genre_top120_avg_rating" in names and "tuned_models" not in names
+    assert len(names) >= 60
