@@ -35,6 +35,7 @@ def test_genre_slug_and_file_slug(spark):
 
 
 def test_json_kinds(spark):
+    # a made-up response body with one field of each JSON kind
     body = '{"a":12.0,"b":12,"c":null,"d":"s","e":[1],"f":{"x":1},"g":true,"h":1e5}'
     df = spark.createDataFrame([(body,)], "body string").select(J.parse("body").alias("v"))
     kinds = df.select(*[F.coalesce(J.value_kind(F.variant_get("v", f"$.{k}", "variant")), F.lit("missing")).alias(k)

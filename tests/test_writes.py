@@ -47,6 +47,7 @@ def test_merge_by_key_replaces_matched_and_adds_new(spark):
 
 
 def landed(spark, rows):
+    """Landed movie rows made up for the tests: (file, batch, row_pos, id) plus fixed values."""
     t = dt.datetime(2024, 1, 1)
     full = [(f, b, t, t + dt.timedelta(days=b), pos, i, f"m{i}", "en", None, "2020-01-01", 1.0, 10, 7.0, False, [1])
             for f, b, pos, i in rows]
