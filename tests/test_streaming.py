@@ -43,3 +43,30 @@ def test_review_upsert_matches_batch(spark, odd):
     got = stream_jobs.review_table(spark, f"{root}/table")
     want = reviews.reviews_current(table)
     assert rows_of(got.collect()) == rows_of(want.select(*got.columns).collect())
+
+
+def test_failure_monitor_drops_rows_logged_too_late(spark):
+    """Requests made up for the test: hour 10:00 closes at 13:00 (its end plus two hours)."""
+    root = tempfile.mkdtemp(prefix="rh-monitor-")
+    h = dt.datetime(2024, 5, 1, 10, 0)
+    schema = ("fetch_id long, crawl_id long, genre_id long, page int, requested_at timestamp_ntz, "
+              "received_at timestamp_ntz, http_status int, body string, error string")
+    arrivals = [
+        [(1, 1, 7, 1, h + dt.timedelta(minutes=5), h + dt.timedelta(minutes=6), 200, "{}", None),
+         (2, 1, 7, 2, h + dt.timedelta(minutes=9), h + dt.timedelta(minutes=10), 500, None, "HTTP 500")],
+        [(2, 1, 7, 2, h + dt.timedelta(minutes=9), h + dt.timedelta(minutes=10), 500, None, "HTTP 500"),  # repeated
+         (3, 1, 7, 3, h + dt.timedelta(minutes=20), h + dt.timedelta(hours=2, minutes=59), None, None, "timeout")],
+        [(4, 1, 7, 4, h + dt.timedelta(minutes=30), h + dt.timedelta(hours=3, minutes=1), 200, "{}", None),  # late
+         (5, 2, 7, 1, h + dt.timedelta(hours=5), h + dt.timedelta(hours=5, minutes=1), 200, "{}", None)],
+    ]
+    for rows in arrivals:
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{root}/landing")
+        q = stream_jobs.start_failure_monitor(spark, f"{root}/landing", spark.read.parquet(f"{root}/landing").schema,
+                                              f"{root}/out", f"{root}/ckpt")
+        q.awaitTermination()
+    emitted = {(r.window_start, r.genre_id): (r.requests, r.failures) for r in
+               stream_jobs.monitor_output(spark, f"{root}/out").collect()}
+    assert emitted == {(h, 7): (3, 2)}  # the 10:00 hour closed once 15:00 arrived; 15:00 is still open
+    final = {(r.window_start, r.genre_id): (r.requests, r.failures) for r in
+             stream_jobs.monitor_final(spark, f"{root}/out", spark.read.parquet(f"{root}/landing")).collect()}
+    assert final == {(h, 7): (3, 2), (h + dt.timedelta(hours=5), 7): (1, 0)}
