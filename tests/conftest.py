@@ -13,7 +13,6 @@ def spark():
     session = build_session("local[4]", app_name="reelhouse-tests", shuffle_partitions=4, extra={
         "reelhouse.output.dir": f"{out}/files",
         "spark.sql.warehouse.dir": f"{out}/warehouse",
-        "spark.checkpoint.dir": f"{out}/checkpoints",
         "spark.sql.shuffle.partitions": "4",
     })
     session.sparkContext.setLogLevel("ERROR")
