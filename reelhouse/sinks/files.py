@@ -70,6 +70,15 @@ def merge_by_key(updates: DataFrame, path: str, keys: list[str]) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def overwrite_table(df: DataFrame, name: str, fmt: str | None = None, options: dict | None = None) -> None:
+    """Replace a warehouse table by name: the session catalog, or any writer format with options."""
+    writer = df.write.mode("overwrite")
+    if fmt is None:
+        writer.saveAsTable(name)
+    else:
+        writer.format(fmt).options(**(options or {})).option("table", name).save()
+
+
 def default_writer(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     write_partitions(df, path, partition_cols)
 

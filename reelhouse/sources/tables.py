@@ -51,3 +51,11 @@ class Tables:
 
     def read(self, name: str, *columns: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name, list(columns) or None)
+
+
+def read_named_table(spark: SparkSession, name: str, fmt: str | None = None,
+                     options: dict | None = None) -> DataFrame:
+    """A warehouse table by qualified name: the session catalog, or any reader format with options."""
+    if fmt is None:
+        return spark.table(name)
+    return spark.read.format(fmt).options(**(options or {})).option("table", name).load()
