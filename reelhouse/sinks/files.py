@@ -52,22 +52,36 @@ def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     return df
 
 
-def merge_by_key(updates: DataFrame, path: str, keys: list[str]) -> DataFrame:
+KEY_BUCKET = "key_bucket"
+
+
+def key_bucket(keys: list[str], buckets: int):
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def merge_by_key(updates: DataFrame, path: str, keys: list[str], buckets: int = 64) -> DataFrame:
     """MERGE ``updates`` into the Parquet table at ``path``: matched keys replaced, new keys added.
 
-    The merged result is checkpointed (in the cluster's shared checkpoint folder) before the
-    table is rewritten, because Spark cannot overwrite files that the same plan still reads.
+    The table is partitioned by a hash bucket of the key. A merge reads and rewrites only the
+    buckets its updates touch (the touched bucket numbers, at most ``buckets`` of them, select
+    partitions to read), so a small update does not rewrite the whole table. The merged buckets
+    are checkpointed (in the cluster's shared checkpoint folder) before they replace their
+    partitions, because Spark cannot overwrite files the same plan still reads. Returns the
+    table without the bucket column.
     """
     spark = updates.sparkSession
+    staged = updates.withColumn(KEY_BUCKET, key_bucket(keys, buckets))
     current = read_if_exists(spark, path)
     if current is None:
-        merged = updates
+        merged = staged
     else:
         checkpoint_dir(spark)
-        kept = current.join(updates.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(updates.select(*current.columns)).checkpoint()
-    overwrite(merged, path)
-    return spark.read.parquet(path)
+        touched = [r[0] for r in staged.select(KEY_BUCKET).distinct().collect()]
+        existing = current.where(F.col(KEY_BUCKET).isin(touched))
+        kept = existing.join(staged.select(*keys), keys, "left_anti")
+        merged = kept.unionByName(staged.select(*existing.columns)).checkpoint()
+    write_partitions(merged, path, [KEY_BUCKET])
+    return spark.read.parquet(path).drop(KEY_BUCKET)
 
 
 def overwrite_table(df: DataFrame, name: str, fmt: str | None = None, options: dict | None = None) -> None:

@@ -71,3 +71,19 @@ def test_manifest_load_reports_failures_and_keeps_going(spark):
     loaded = load.loaded_genre_tables(manifest, files)
     assert sorted((r.table_name, r.id) for r in loaded.collect()) == [("t_a", 20), ("t_b", 20)]
     assert loaded.where(F.col("table_name") == "t_m").count() == 0
+
+
+def test_merge_rewrites_only_touched_buckets(spark):
+    import os
+
+    from reelhouse.session import local_path
+    path = tempfile.mkdtemp(prefix="rh-merge-buckets-") + "/t"
+    merge_by_key(spark.createDataFrame([(i, "a") for i in range(200)], "id long, v string"), path, ["id"], buckets=16)
+    root = local_path(path)
+    before = {d: sorted(os.listdir(os.path.join(root, d))) for d in os.listdir(root) if d.startswith("key_bucket=")}
+    got = merge_by_key(spark.createDataFrame([(5, "b"), (500, "c")], "id long, v string"), path, ["id"], buckets=16)
+    rows = {r.id: r.v for r in got.collect()}
+    assert len(rows) == 201 and rows[5] == "b" and rows[500] == "c" and rows[6] == "a"
+    after = {d: sorted(os.listdir(os.path.join(root, d))) for d in os.listdir(root) if d.startswith("key_bucket=")}
+    changed = [d for d in before if before[d] != after.get(d)]
+    assert 1 <= len(changed) <= 2  # only the buckets of ids 5 and 500 were rewritten
