@@ -7,7 +7,7 @@ double counting rows:
 * ``start_movie_upsert`` and ``start_review_upsert`` keep one current row per key with a
   streaming aggregation (``min_by``/``max_by`` in the state store), so an older observation that
   lands late never replaces a newer one; each micro-batch's changed keys are merged into an
-  epoch-keyed upsert table.
+  epoch-keyed upsert table that is folded into a snapshot every ``compact_every`` epochs.
 * ``start_listing_ingest`` lands raw listing responses and, per micro-batch, re-derives the kept
   movie rows of every (crawl, genre) the batch touched, so a page arriving after later pages of
   its crawl still counts.
@@ -35,6 +35,18 @@ def _reader(spark: SparkSession, source_dir: str, schema: StructType, max_files:
     return r.parquet(source_dir)
 
 
+COMPACT_EVERY = 10
+
+
+def _upsert_sink(spark: SparkSession, root: str, keys: list[str], compact_every: int):
+    """foreachBatch writer: the batch's changed keys to the log, a snapshot every few epochs."""
+    def sink(batch: DataFrame, epoch: int) -> None:
+        upsert_log.write_epoch(batch, root, epoch)
+        if compact_every and epoch > 0 and epoch % compact_every == 0:
+            upsert_log.compact(spark, root, keys, epoch)
+    return sink
+
+
 def _start(df: DataFrame, checkpoint: str, mode: str, sink, available_now: bool) -> StreamingQuery:
     w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     w = w.foreachBatch(sink) if callable(sink) else w.format("parquet").option("path", sink)
@@ -54,11 +66,11 @@ def movie_current_updates(stream: DataFrame) -> DataFrame:
 
 
 def start_movie_upsert(spark: SparkSession, source_dir: str, schema: StructType, table_root: str,
-                       checkpoint: str, available_now: bool = True,
-                       max_files: int | None = None) -> StreamingQuery:
+                       checkpoint: str, available_now: bool = True, max_files: int | None = None,
+                       compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     updates = movie_current_updates(_reader(spark, source_dir, schema, max_files))
-    return _start(updates, checkpoint, "update",
-                  lambda batch, epoch: upsert_log.write_epoch(batch, table_root, epoch), available_now)
+    return _start(updates, checkpoint, "update", _upsert_sink(spark, table_root, ["id"], compact_every),
+                  available_now)
 
 
 def movie_table(spark: SparkSession, table_root: str) -> DataFrame:
@@ -80,11 +92,11 @@ def review_current_updates(stream: DataFrame) -> DataFrame:
 
 
 def start_review_upsert(spark: SparkSession, source_dir: str, schema: StructType, table_root: str,
-                        checkpoint: str, available_now: bool = True,
-                        max_files: int | None = None) -> StreamingQuery:
+                        checkpoint: str, available_now: bool = True, max_files: int | None = None,
+                        compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     updates = review_current_updates(_reader(spark, source_dir, schema, max_files))
-    return _start(updates, checkpoint, "update",
-                  lambda batch, epoch: upsert_log.write_epoch(batch, table_root, epoch), available_now)
+    return _start(updates, checkpoint, "update", _upsert_sink(spark, table_root, ["review_id"], compact_every),
+                  available_now)
 
 
 def review_table(spark: SparkSession, table_root: str) -> DataFrame:
@@ -101,7 +113,7 @@ _KEY = ["crawl_id", "genre_id"]
 
 def start_listing_ingest(spark: SparkSession, source_dir: str, schema: StructType, genre_lists: DataFrame,
                          raw_root: str, rows_root: str, checkpoint: str, available_now: bool = True,
-                         max_files: int | None = None) -> StreamingQuery:
+                         max_files: int | None = None, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Land listing responses and keep the ingested movie rows of each (crawl, genre) current.
 
     Per micro-batch: the batch's responses are written to the raw log (epoch folder), then every
@@ -116,13 +128,15 @@ def start_listing_ingest(spark: SparkSession, source_dir: str, schema: StructTyp
         # scan to the crawls this batch touched.
         upsert_log.write_epoch(batch, raw_root, epoch, ["crawl_id"])
         touched = broadcast_if_small(batch.select(*_KEY).distinct())
-        logged = spark.read.parquet(raw_root).drop(upsert_log.EPOCH)
+        logged = spark.read.parquet(f"{raw_root}/log").drop(upsert_log.EPOCH)
         pages = logged.join(touched, _KEY, "left_semi")
         rows = listing.genre_listing_ingest(pages, catalog_rows)
         markers = touched.select(*_KEY, F.lit(True).alias("_marker"))
         out = (rows.withColumn("_marker", F.lit(False))
                .unionByName(markers, allowMissingColumns=True))
         upsert_log.write_epoch(out, rows_root, epoch)
+        if compact_every and epoch > 0 and epoch % compact_every == 0:
+            upsert_log.compact(spark, rows_root, _KEY, epoch)
         touched.unpersist()
 
     return _start(_reader(spark, source_dir, schema, max_files), checkpoint, "append", sink, available_now)

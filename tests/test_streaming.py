@@ -70,3 +70,21 @@ def test_failure_monitor_drops_rows_logged_too_late(spark):
     final = {(r.window_start, r.genre_id): (r.requests, r.failures) for r in
              stream_jobs.monitor_final(spark, f"{root}/out", spark.read.parquet(f"{root}/landing")).collect()}
     assert final == {(h, 7): (3, 2), (h + dt.timedelta(hours=5), 7): (1, 0)}
+
+
+def test_upsert_snapshots_do_not_change_the_table(spark, odd):
+    from reelhouse.sources.tables import read_table
+    table = read_table(spark, odd, "landed_movies")
+    parts = table.randomSplit([0.25, 0.25, 0.25, 0.25], seed=5)
+    results = []
+    for every in (1, 0):
+        root = tempfile.mkdtemp(prefix="rh-snap-")
+        for part in parts:
+            part.write.mode("append").parquet(f"{root}/landing")
+            q = stream_jobs.start_movie_upsert(spark, f"{root}/landing", table.schema, f"{root}/table",
+                                               f"{root}/ckpt", compact_every=every)
+            q.awaitTermination()
+        results.append(rows_of(stream_jobs.movie_table(spark, f"{root}/table").collect()))
+    assert results[0] == results[1]
+    assert results[0] == rows_of(movies.movie_current(table).select(
+        "id", *movies.MOVIE_COLUMNS, "last_seen", "n_observations").collect())
