@@ -58,7 +58,8 @@ def landed(spark, rows):
 
 
 def test_manifest_load_reports_failures_and_keeps_going(spark):
-    files = landed(spark, [("movies_a.parquet", 1, 0, 10), ("movies_a.parquet", 2, 0, 11), ("movies_a.parquet", 2, 1, 12),
+    files = landed(spark, [("movies_a.parquet", 1, 0, 10),
+                           ("movies_a.parquet", 2, 0, 11), ("movies_a.parquet", 2, 1, 12),
                            ("movies_a.parquet", 2, 1, 12), ("movies_b.parquet", 1, 0, 20)])
     manifest = spark.createDataFrame([(1, "movies_a.parquet", "t_a"), (2, "movies_missing.parquet", "t_m"),
                                       (3, "movies_b.parquet", "t_b"), (4, "movies_b.parquet", "t_a")],
