@@ -8,7 +8,6 @@ import uuid
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "reelhouse.output.dir"
-DATABASE = "reelhouse"
 
 
 def build_session(master: str | None = None, app_name: str = "reelhouse",
@@ -65,11 +64,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return configured
 
 
-def ensure_database(spark: SparkSession, name: str = DATABASE) -> str:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}")
-    return name
-
-
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python file APIs can inspect local output in tests."""
     if path.startswith("file:"):
