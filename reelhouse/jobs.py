@@ -434,7 +434,8 @@ def rating_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
 def rating_confusion(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per genre: the confusion matrix of its classifier on its training rows."""
     results = tuned_models(spark, base_dir)
-    return training.confusion(training.predictions(_t(spark, base_dir).landed_movies, results))
+    cells = training.confusion(training.predictions(_t(spark, base_dir).landed_movies, results))
+    return cells.orderBy("genre", "label", "prediction")
 
 
 def rating_batch_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
