@@ -31,7 +31,7 @@ def _blocks(docs: DataFrame) -> DataFrame:
         for batch in batches:
             texts = utf8(batch["text"])
             for a, b in pieces(texts, BLOCK_BYTES):
-                hashes, counts = words_of(texts[a:b], WHITE_SPACE)
+                hashes, counts = map(np.concatenate, zip(*(words_of(texts[a + c : a + d], WHITE_SPACE) for c, d in pieces(texts[a:b])), strict=True))
                 words, sequence = np.unique(hashes, return_inverse=True)
                 yield pd.DataFrame({"block": [uuid.uuid4().hex], "ids": [batch["id"].iloc[a:b].tolist()], "counts": [pack(counts, 4)],
                                     "words": [pack(words, 8)], "sequence": [pack(sequence, 4)]})

@@ -13,8 +13,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from reelhouse.llm.batches import WHITE_SPACE, joined, mix64, pack, pieces, span_hashes, utf8, words_of
 from reelhouse.session import checkpoint_dir, new_run_dir
@@ -43,15 +45,16 @@ def set_id(features: np.ndarray) -> np.uint64:
 
 def _sets(docs: DataFrame, words: int) -> DataFrame:
     """Size and name of each document's set; an empty set has no name."""
-    @F.pandas_udf("size long, set_id long")
-    def measure(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            texts = utf8(texts)
-            rows = [(len(x), set_id(x).astype(np.int64) if len(x) else None)
-                    for a, b in pieces(texts) for x in shingle_sets(texts[a:b], words)]
-            yield pd.DataFrame(rows, columns=["size", "set_id"]).astype({"set_id": "Int64"})
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = utf8(batch["text"].to_pylist())
+            found = [x for a, b in pieces(texts) for x in shingle_sets(texts[a:b], words)]
+            names = [int(set_id(x).astype(np.int64)) if len(x) else None for x in found]
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"], pa.array([len(x) for x in found], pa.int64()), pa.array(names, pa.int64())], ["id", "size", "set_id"])
 
-    return docs.select("id", measure("text").alias("found")).select("id", "found.*")
+    schema = StructType([docs.schema["id"], StructField("size", LongType()), StructField("set_id", LongType())])
+    return docs.select("id", "text").mapInArrow(measure, schema)
 
 
 def _features(docs: DataFrame, words: int, shards: int) -> DataFrame:
@@ -132,6 +135,14 @@ def signatures(features: np.ndarray, rarity: np.ndarray, size: int, differences:
     return np.concatenate(found)
 
 
+def bit_map(features: np.ndarray) -> np.ndarray:
+    """Four words with a bit set for each feature's hash; maps differ in no more bits than the sets in features."""
+    h = mix64(features)
+    out = np.zeros(4, np.uint64)
+    np.bitwise_or.at(out, (h >> np.uint64(62)).astype(np.int64), np.uint64(1) << (h & np.uint64(63)))
+    return out
+
+
 def _candidates(shared: DataFrame, percent: int) -> DataFrame:
     """Sets that can have a similar one, with their shared features and signatures."""
     def gather(bucket: pd.DataFrame) -> pd.DataFrame:
@@ -156,19 +167,21 @@ def _candidates(shared: DataFrame, percent: int) -> DataFrame:
             # A partner has at most 100/percent times the size, and then holds the whole set.
             differences = size * (100 - percent) // percent - alone
             if differences >= 0:
-                rows.append((names[owner[a]].astype(np.int64), size, alone, keys[a:b].tobytes(),
+                rows.append((names[owner[a]].astype(np.int64), size, alone, bit_map(keys[a:b]).astype(np.int64), keys[a:b].tobytes(),
                              signatures(keys[a:b], rarity[a:b], size, differences).astype(np.int64)))
-        return pd.DataFrame(rows, columns=["set_id", "size", "alone", "features", "signatures"])
+        return pd.DataFrame(rows, columns=["set_id", "size", "alone", "map", "features", "signatures"])
 
     return shared.groupBy("bucket").applyInPandas(
-        gather, "set_id long, size long, alone long, features binary, signatures array<long>")
+        gather, "set_id long, size long, alone long, map array<long>, features binary, signatures array<long>")
 
 
 def _possible(a: str, b: str, percent: int) -> Column:
-    """Whether the features that two sets share with any set are enough for the similarity."""
+    """Whether two sets can be similar, by their sizes, their own features and their bit maps."""
     size, other = F.col(f"{a}.size"), F.col(f"{b}.size")
-    most = F.least(size - F.col(f"{a}.alone"), other - F.col(f"{b}.alone"))
-    return (100 + percent) * most >= percent * (size + other)
+    alone, other_alone = F.col(f"{a}.alone"), F.col(f"{b}.alone")
+    bits = sum((F.bit_count(F.col(f"{a}.map")[i].bitwiseXOR(F.col(f"{b}.map")[i])) for i in range(4)), alone + other_alone)
+    return (((100 + percent) * F.least(size - alone, other - other_alone) >= percent * (size + other))
+            & ((100 + percent) * bits <= (100 - percent) * (size + other)))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -206,6 +219,39 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _linked(sets: DataFrame, percent: int, path: str) -> DataFrame:
+    """Group the candidate sets: (set_id, component) for every set with a link.
+
+    First each set is held against the most typical set that it shares a signature with, then against the
+    typical sets of signatures that still span several groups, and at last against every set of
+    another group under such a signature. Most of a large group of near copies is joined
+    by then, so it isn't paired in full.
+    """
+    spark = sets.sparkSession
+    listed = sets.select("set_id", "size", "alone", "map", F.explode("signatures").alias("signature"))
+    best = F.min(F.struct("alone", "set_id", "size", "map"))
+    pair = [F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")]
+
+    typical = listed.groupBy("signature").agg(best.alias("t"), F.count("*").alias("n")).where("n > 1").select("signature", "t.*")
+    nearest = (listed.alias("x").join(typical.alias("y"), "signature").where(F.col("x.set_id") != F.col("y.set_id"))
+                     .where(_possible("x", "y", percent)).groupBy(F.col("x.set_id").alias("a")).agg(F.min(F.struct("y.alone", "y.set_id")).alias("t"))
+                     .select("a", F.col("t.set_id").alias("b")))
+    _similar(nearest, sets, percent).write.parquet(f"{path}/links/step=0")
+    for step in (1, 2):
+        labels = components(spark.read.parquet(f"{path}/links").select("a", "b"))
+        grouped = listed.join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+        mixed = grouped.groupBy("signature").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+        grouped = grouped.join(mixed.select("signature"), "signature", "left_semi")
+        if step == 1:
+            others = grouped.groupBy("signature").agg(F.min(F.struct("alone", "set_id", "size", "map", "component")).alias("t")).select("signature", "t.*")
+            apart = F.col("x.component") != F.col("y.component")
+        else:
+            others, apart = grouped, F.col("x.component") < F.col("y.component")
+        pairs = grouped.alias("x").join(others.alias("y"), "signature").where(apart & _possible("x", "y", percent)).select(*pair).distinct()
+        _similar(pairs, sets, percent).write.parquet(f"{path}/links/step={step}")
+    return components(spark.read.parquet(f"{path}/links").select("a", "b"))
+
+
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
                    percent: int = 80, shards: int | None = None) -> DataFrame:
     """Group documents linked by n-gram sets with a Jaccard similarity of ``percent`` or more.
@@ -216,9 +262,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     linked with nothing; their component is their own id. Rows with equal texts are linked, so a repeated id stays one
     component. ``shards`` sets how many tasks share the features; by default as many as shuffle partitions.
 
-    Features are compared by 64-bit hashes. Candidates are first held against one set for each
-    signature, the most typical one. Only where a signature then still has sets of different
-    groups are these compared with each other, so a large group of near copies isn't paired in full.
+    Features are compared by 64-bit hashes.
     """
     spark = docs.sparkSession
     shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -228,23 +272,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     _candidates(_shared(_features(docs, words, shards), shards), percent).write.parquet(f"{path}/candidates")
     members, sets = spark.read.parquet(f"{path}/documents"), spark.read.parquet(f"{path}/candidates")
 
-    listed = sets.select("set_id", "size", "alone", F.explode("signatures").alias("signature"))
-    typical = (listed.groupBy("signature").agg(F.min(F.struct("alone", "set_id", "size")).alias("t"), F.count("*").alias("n"))
-                     .where("n > 1").select("signature", "t.*"))
-    pairs = (listed.alias("x").join(typical.alias("y"), "signature")
-                   .where((F.col("x.set_id") != F.col("y.set_id")) & _possible("x", "y", percent))
-                   .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct())
-    _similar(pairs, sets, percent).write.parquet(f"{path}/links")
-    links = spark.read.parquet(f"{path}/links")
-    grouped = listed.join(components(links), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    mixed = grouped.groupBy("signature").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-    open_sets = grouped.join(mixed.select("signature"), "signature", "left_semi")
-    rest = (open_sets.alias("x").join(open_sets.alias("y"), "signature")
-                     .where((F.col("x.component") < F.col("y.component")) & _possible("x", "y", percent))
-                     .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct())
-    _similar(rest, sets, percent).write.parquet(f"{path}/more_links")
-    labels = components(links.unionByName(spark.read.parquet(f"{path}/more_links")))
-
+    labels = _linked(sets, percent, path)
     members = members.join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = members.where("component is not null").groupBy("component").agg(F.min("id").alias("component_id"))
     return members.join(smallest, "component", "left").select(
