@@ -31,7 +31,10 @@ MOVIE_REPORT_FIELDS = ["adult", "genre_ids", "id", "original_language", "overvie
 
 def parse(text: Column | str) -> Column:
     """VARIANT value of a JSON text, or null when the text is null, empty or not valid JSON."""
-    return F.try_parse_json(text if isinstance(text, Column) else F.col(text))
+    body = text if isinstance(text, Column) else F.col(text)
+    # The parser ignores what follows a value. Inside an array such text is an error.
+    both = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"end"]')))
+    return F.when(F.size(F.try_variant_get(both, "$", "array<variant>")) == 2, F.variant_get(both, "$[0]", "variant"))
 
 
 def get(variant: Column, path: str, type_name: str) -> Column:
@@ -62,8 +65,8 @@ def value_kind(value: Column) -> Column:
     """JSON kind of one variant value: null, boolean, string, array, object, integer or float.
 
     A number is an integer when written without fraction or exponent; ``12.0`` is a float.
-    The variant parser stores such numbers as integers, and any other number as a decimal
-    or a double, so the stored type tells the two apart. A null input gives null.
+    The variant parser stores such numbers as integers or, beyond 64 bits, as decimals of 19 or more digits without
+    a fraction, so the stored type tells the two apart. A null input gives null.
     """
     kind = F.schema_of_variant(value)
     return (F.when(value.isNull(), F.lit(None))
@@ -72,5 +75,5 @@ def value_kind(value: Column) -> Column:
             .when(kind == "STRING", "string")
             .when(kind.startswith("ARRAY"), "array")
             .when(kind.startswith("OBJECT"), "object")
-            .when(kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT"), "integer")
+            .when(kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | kind.rlike(r"^DECIMAL\((19|[23]\d), ?0\)$"), "integer")
             .otherwise("float"))

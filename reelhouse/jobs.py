@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.names import PREDICTION_PREFIX
+from reelhouse.operators.latest import utc
 from reelhouse.plans import (catalog, credits, dashboard, details, enrich, landings, listing, load, movies, reviews,
                              training)
 from reelhouse.session import new_run_dir, shared_dir
-from reelhouse.sinks.files import merge_by_key, overwrite, read_back, write_partitions
+from reelhouse.sinks.files import merge_by_key, overwrite, overwrite_table, read_back, read_if_exists, write_partitions
 from reelhouse.sources.tables import Tables
 
 
@@ -264,7 +265,7 @@ def details_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Unusable detail responses with a reason, written apart from the usable ones."""
     checked = details.classify_details(_t(spark, base_dir).movie_details)
     bad = _write_apart(checked, "movie_details_checked", "reason IS NOT NULL")
-    return bad.select("movie_id", F.col("fetched_at").cast("timestamp").alias("fetched_at"), "http_status",
+    return bad.select("movie_id", utc(F.col("fetched_at")).alias("fetched_at"), "http_status",
                       "reason")
 
 
@@ -354,7 +355,7 @@ def manifest_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load every manifest entry into its table; the full report (with errors) is written too."""
     t = _t(spark, base_dir)
     run = new_run_dir(spark, "manifest_load")
-    report = load.manifest_load(t.load_manifest, t.landed_movies, f"{run}/tables", f"{run}/staging")
+    report = load.manifest_load(t.load_manifest, t.landed_movies, f"{shared_dir(spark)}/tables")
     overwrite(report, f"{run}/report")
     return spark.read.parquet(f"{run}/report").select("entry_pos", "file_name", "table_name", "rows", "status")
 
@@ -367,28 +368,40 @@ def loaded_genre_tables(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def verified_genre_write(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write every genre file's current content per genre slug, verify by read-back, report per genre."""
-    return load.verified_genre_write(_t(spark, base_dir).landed_movies, new_run_dir(spark, "genre_files"))
+    return load.verified_genre_write(_t(spark, base_dir).landed_movies, new_run_dir(spark, "genre_files")).drop("errors")
 
 
-# Rating classifiers ----------------------------------------------------------------------------
+def ingest_run_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One ingest run with verified writes: per genre whether its movies were written, and in how many attempts.
 
-_TUNED: dict[str, dict] = {}
+    The full report, with the error text of every failed attempt, is written beside the genre files.
+    """
+    t = _t(spark, base_dir)
+    run = new_run_dir(spark, "ingest")
+    overwrite(listing.ingest_run(t.listing_pages, t.genre_lists, f"{run}/genres"), f"{run}/report")
+    return spark.read.parquet(f"{run}/report").drop("errors")
 
 
+# Rating classifiers ----------------------------------------------------------------------------
+
 def tuned_models(spark: SparkSession, base_dir: str) -> dict:
-    """Per-genre tuning results (with fitted models) for the tables under ``base_dir``.
+    """Per-genre tuning results, with fitted models, for the tables under ``base_dir``.
 
-    Tuning is the expensive step, so results are kept for the life of the Python process and
-    each genre's best model is saved under the shared output folder.
+    Tuning is the expensive step, so models are saved under a key made from their training rows
+    and loaded while these stay the same. A run in which a genre's training failed isn't kept.
     """
-    if base_dir not in _TUNED:
-        results = training.tune_all(_t(spark, base_dir).landed_movies)
-        models_dir = new_run_dir(spark, "rating_models")
+    landed = _t(spark, base_dir).landed_movies
+    path = f"{shared_dir(spark)}/rating_models/{training.data_key(landed)}"
+    saved = read_if_exists(spark, f"{path}/report")
+    if saved is not None:
+        return training.load_results(saved, path)
+    results = training.tune_all(landed)
+    if all(r.status != "failed" for r in results.values()):
         for genre, r in results.items():
             if r.model is not None:
-                r.model.write().overwrite().save(f"{models_dir}/{genre}")
-        _TUNED[base_dir] = results
-    return _TUNED[base_dir]
+                r.model.write().overwrite().save(f"{path}/{genre}")
+        overwrite(training.results_report(spark, results), f"{path}/report")  # last, as it marks the models as complete
+    return results
 
 
 def training_frame(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -426,8 +439,8 @@ def rating_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     for genre in results:
         if results[genre].model is not None:
             table = written.where(F.col("genre") == genre)
-            overwrite(table.select("id", "title", "vote_average", "p_high", "prediction"),
-                      f"{root}/{PREDICTION_PREFIX}{genre}")
+            name = f"{PREDICTION_PREFIX}{genre}"
+            overwrite_table(table.select("id", "title", "vote_average", "p_high", "prediction"), name, f"{shared_dir(spark)}/tables/{name}")
     return written.select("genre", "row_pos", "id", "title", "vote_average", "p_high", "prediction")
 
 

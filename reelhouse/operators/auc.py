@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.operators.small import broadcast_if_small
 
 RANGES = 64
 
@@ -31,7 +30,7 @@ def exact_auc(df: DataFrame, groups: list[str], score: str, label: str, out: str
     if ranges > 1:
         cuts = counts.groupBy(*groups).agg(
             F.percentile_approx("_s", [i / ranges for i in range(1, ranges)], 1000).alias("_cuts"))
-        ranged = counts.join(broadcast_if_small(cuts), groups).withColumn(
+        ranged = counts.join(cuts, groups).withColumn(
             "_r", F.coalesce(F.size(F.filter("_cuts", lambda c: c < F.col("_s"))), F.lit(0))).drop("_cuts")
     else:
         ranged = counts.withColumn("_r", F.lit(0))

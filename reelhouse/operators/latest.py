@@ -15,12 +15,20 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_EPOCH = _dt.datetime(1970, 1, 1)
+_EPOCH = _dt.date(1970, 1, 1)
 
 
 def micros(ts: Column) -> Column:
     """Microseconds since the epoch of a wall-clock (``timestamp_ntz``) value, free of time zones."""
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), ts)
+    # Built from its parts: other functions would read a wall-clock value in the session's time zone.
+    days = F.date_diff(ts, F.lit(_EPOCH)).cast("long")
+    minutes = (days * 24 + F.hour(ts)) * 60 + F.minute(ts)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+
+
+def utc(ts: Column) -> Column:
+    """The timestamp of a wall-clock value in UTC, whatever the session's time zone."""
+    return F.timestamp_micros(micros(ts))
 
 
 def _negated(df: DataFrame, name: str) -> Column:

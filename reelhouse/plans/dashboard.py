@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.dates import release_parts
 from reelhouse.functions.ratings import number_or_null
-from reelhouse.operators.small import broadcast_if_small
 from reelhouse.operators.topk import desc_nulls_nan_last, top_k
 from reelhouse.plans.catalog import SELECTED_GENRES, current_catalog
 from reelhouse.plans.movies import current_movies
@@ -36,7 +35,7 @@ def movies_in_catalog(landed: DataFrame, genre_lists: DataFrame, columns: list[s
     if selected_only:
         cat = cat.where(F.col("genre_pos") < SELECTED_GENRES)
     cur = current_movies(landed, columns + ["genre_ids"])
-    return genre_memberships(cur).join(broadcast_if_small(cat), "genre_id")
+    return genre_memberships(cur).join(F.broadcast(cat), "genre_id")
 
 
 def avg_rating_by_genre(landed: DataFrame, genre_lists: DataFrame) -> DataFrame:

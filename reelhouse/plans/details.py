@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions import json as J
 from reelhouse.functions.dates import strict_date
+from reelhouse.operators.latest import utc
 from reelhouse.plans.credits import good_payloads
 
 DETAIL_FIELDS = [("imdb_id", "string"), ("runtime", "int"), ("budget", "bigint"), ("revenue", "bigint"),
@@ -41,7 +42,7 @@ def movie_details_latest(landed: DataFrame, details: DataFrame) -> DataFrame:
     good = good_details(details).withColumnRenamed("movie_id", "id")
     return ids.join(good, "id", "left").select(
         "id", "imdb_id", "runtime", "budget", "revenue", "status", "tagline", "countries", "genre_names",
-        F.col("fetched_at").cast("timestamp").alias("fetched_at"))
+        utc(F.col("fetched_at")).alias("fetched_at"))
 
 
 QUARANTINE_REASONS = ["http_error", "no_payload", "malformed_json", "error_object"]
@@ -59,7 +60,7 @@ def classify_details(details: DataFrame) -> DataFrame:
 
 def details_quarantine(details: DataFrame) -> DataFrame:
     return (classify_details(details).where(F.col("reason").isNotNull())
-            .select("movie_id", F.col("fetched_at").cast("timestamp").alias("fetched_at"), "http_status", "reason"))
+            .select("movie_id", utc(F.col("fetched_at")).alias("fetched_at"), "http_status", "reason"))
 
 
 def budget_revenue_by_year(details: DataFrame) -> DataFrame:

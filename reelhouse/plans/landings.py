@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.ratings import number_or_null
-from reelhouse.operators.small import broadcast_if_small
 from reelhouse.operators.topk import top_k
 from reelhouse.plans.movies import distinct_copies
 
@@ -45,7 +44,7 @@ def landing_positions(landed: DataFrame) -> DataFrame:
 def _with_previous(landed: DataFrame) -> DataFrame:
     pos = landing_positions(landed.select("source_file", "batch_id", "row_pos", "id", "popularity"))
     # One row per landing: broadcast, so a large landing's rows are not gathered into one task.
-    prev_batches = broadcast_if_small(landings(landed.select("source_file", "batch_id", "crawled_at")))
+    prev_batches = landings(landed.select("source_file", "batch_id", "crawled_at"))
     cur = pos.join(prev_batches, ["source_file", "batch_id"])
     prev = pos.select("source_file", F.col("batch_id").alias("prev_batch"), "id",
                       F.col("rank").alias("prev_rank"), F.col("popularity").alias("prev_popularity"))

@@ -9,8 +9,8 @@ No step gathers a (crawl, genre) into one task. Bodies are parsed where they are
 newest request of each page is chosen over small flag rows by an aggregation that combines
 repeated log lines and re-requests on the map side. The kept prefix follows from fixed-size
 aggregates per (crawl, genre) (pages 1..j are all good exactly when j of the good pages lie in
-1..j); that one-row-per-key summary is broadcast after a size check, so only requests of kept
-pages are shuffled with their bodies.
+1..j). Spark broadcasts that one-row-per-key summary while it is small, and then only requests of
+kept pages are shuffled with their bodies.
 """
 
 from __future__ import annotations
@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions import json as J
 from reelhouse.functions.json import MOVIE_FIELDS, MOVIE_REPORT_FIELDS
-from reelhouse.operators.latest import pick_one
-from reelhouse.operators.small import broadcast_if_small
+from reelhouse.operators.latest import pick_one, utc
 from reelhouse.plans.catalog import MAX_PAGES, selected_genres
+from reelhouse.sinks.files import Writer, verified_partition_write, write_partitions
 
 _INGEST_FIELDS = ["id", "title", "release_date", "popularity", "vote_count", "vote_average"]
 _KEY = ["crawl_id", "genre_id"]
@@ -85,12 +85,12 @@ def page_summary(listing: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
 def latest_pages(listing: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """The kept pages: newest request of each page 1..k of every (crawl, genre), body parsed.
 
-    Only requests of kept pages are shuffled with their bodies: the one-row-per-key summary is
-    broadcast (after a size check) to drop the other requests where they are read.
+    The one-row-per-key summary drops the other requests. Spark broadcasts it while it is small;
+    a log of very many crawls is joined by shuffle.
     """
     summary = page_summary(listing, max_pages).select(*_KEY, "pages_kept", "stop_reason")
     rows = listing.select("crawl_id", "genre_id", "page", "fetch_id", "requested_at", "http_status", "body")
-    kept = rows.join(broadcast_if_small(summary), _KEY).where(
+    kept = rows.join(summary, _KEY).where(
         (F.col("page") >= 1) & (F.col("page") <= F.col("pages_kept")))
     pages = pick_one(kept, ["crawl_id", "genre_id", "page"], NEWEST_REQUEST,
                      ["fetch_id", "requested_at", "http_status", "body", "pages_kept", "stop_reason"])
@@ -114,7 +114,7 @@ def crawl_completeness(listing: DataFrame, max_pages: int = MAX_PAGES) -> DataFr
                       F.count(F.when(F.col("pages_kept") == 0, 1)).cast("int").alias("genres_empty"),
                       F.sum("movies").cast("long").alias("movies")))
     return per_crawl.select(
-        "crawl_id", F.col("started_at").cast("timestamp").alias("started_at"), "genres", "genres_full",
+        "crawl_id", utc(F.col("started_at")).alias("started_at"), "genres", "genres_full",
         "genres_partial", "genres_empty", "movies")
 
 
@@ -135,13 +135,13 @@ def kept_movie_rows(pages: DataFrame, fields: list[str] = _INGEST_FIELDS) -> Dat
 def genre_listing_rows(listing: DataFrame, genre_lists: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """Movie rows of the kept pages of every selected catalog genre, in every crawl.
 
-    Selected genres are few, so they are joined by broadcast (after a size check) before any
+    Selected genres are few, so they are joined by broadcast before any
     shuffle: pages of other genres never reach the window.
     """
     genres = selected_genres(genre_lists).select("genre_id", "genre_slug")
-    pages = listing.join(broadcast_if_small(genres.select("genre_id")), "genre_id", "left_semi")
+    pages = listing.join(F.broadcast(genres.select("genre_id")), "genre_id", "left_semi")
     rows = kept_movie_rows(latest_pages(pages, max_pages))
-    return rows.join(broadcast_if_small(genres), "genre_id")
+    return rows.join(F.broadcast(genres), "genre_id")
 
 
 INGEST_COLUMNS = ["crawl_id", "genre_id", "genre_slug", "page", "pos"] + _INGEST_FIELDS
@@ -161,6 +161,22 @@ def genre_ingest_report(listing: DataFrame, genre_lists: DataFrame, max_pages: i
             .withColumn("status", F.when(F.col("rows") > 0, "ok").otherwise("skipped")))
 
 
+def ingest_run(listing: DataFrame, genre_lists: DataFrame, path: str, attempts: int = 3, pause_seconds: float = 3.0,
+               writer: Writer = write_partitions) -> DataFrame:
+    """Write the ingested movie rows of every selected genre and report per genre how that went.
+
+    A genre without rows is skipped and keeps its older files. The others are read back and
+    written again on a difference; see ``verified_partition_write``.
+    """
+    rows = genre_listing_ingest(listing, genre_lists)
+    written = verified_partition_write(rows, path, "genre_slug", attempts, pause_seconds, writer)
+    skipped = F.col("status").isNull()
+    return (selected_genres(genre_lists).select("genre_id", "genre_slug").join(written, "genre_slug", "left")
+            .select("genre_id", "genre_slug", F.coalesce("expected_rows", F.lit(0)).alias("expected_rows"),
+                    F.when(skipped, 0).otherwise(F.col("written_rows")).alias("written_rows"),
+                    F.coalesce("attempts", F.lit(0)).alias("attempts"), F.coalesce("status", F.lit("skipped")).alias("status"), "errors"))
+
+
 def genre_files_latest(listing: DataFrame, genre_lists: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """Genre files after merging all crawls: per genre, the newest crawl that produced movies.
 

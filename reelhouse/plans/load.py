@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.names import slug_of_file
 from reelhouse.operators.latest import pick_one
-from reelhouse.operators.small import broadcast_if_small
 from reelhouse.plans.movies import file_contents
-from reelhouse.sinks.files import overwrite, verified_partition_write, write_partitions
+from reelhouse.sinks.files import overwrite_table, verified_partition_write
 
 LOADED_COLUMNS = ["source_file", "batch_id", "row_pos", "id", "title", "release_date", "popularity",
                   "vote_count", "vote_average", "genre_ids"]
@@ -25,42 +24,34 @@ def loaded_genre_tables(manifest: DataFrame, landed: DataFrame) -> DataFrame:
     """Content of every table after the load, computed declaratively from manifest and files.
 
     Per table, the entry with the largest entry_pos whose file landed wins; the manifest is a
-    short list, so it is broadcast after a size check.
+    short list.
     """
     contents = file_contents(landed)
     landed_files = contents.select("source_file").distinct()
     ok = manifest.join(landed_files, manifest["file_name"] == landed_files["source_file"], "inner")
     winners = pick_one(ok.select("table_name", "entry_pos", "file_name"), ["table_name"], [("entry_pos", "desc")],
                        ["file_name"])
-    return (contents.join(broadcast_if_small(winners), contents["source_file"] == winners["file_name"])
+    return (contents.join(winners, contents["source_file"] == winners["file_name"])
             .select("table_name", *LOADED_COLUMNS))
 
 
-def manifest_load(manifest: DataFrame, landed: DataFrame, tables_dir: str, staging_dir: str) -> DataFrame:
-    """Load each manifest entry's file into ``<tables_dir>/<table_name>`` in entry order.
+def manifest_load(manifest: DataFrame, landed: DataFrame, tables_dir: str) -> DataFrame:
+    """Load each manifest entry's file into the table it names, in entry order.
 
-    File contents are staged once, partitioned by source file, so each entry's load reads only
-    its own partition. Returns one report row per entry with the row count, status and error.
+    A table's files lie under ``tables_dir``, and ``spark.table(name)`` reads it. Each entry reads
+    and writes its own file only. Returns one report row per entry with the row count, status and whole error text.
     """
     spark = manifest.sparkSession
-    write_partitions(file_contents(landed), staging_dir, ["source_file"])
-    staged = spark.read.parquet(staging_dir)
-    present = {r[0] for r in staged.select("source_file").distinct().collect()}
-    entries = manifest.orderBy("entry_pos").collect()
     report = []
-    for e in entries:
-        target = f"{tables_dir.rstrip('/')}/{e.table_name}"
-        if e.file_name not in present:
-            report.append((e.entry_pos, e.file_name, e.table_name, None, "failed",
-                           f"file not found: {e.file_name!r}"))
-            continue
+    for e in manifest.orderBy("entry_pos").collect():
+        content = file_contents(landed.where(F.col("source_file") == e.file_name)).select(*landed.columns)
         try:
-            content = staged.where(F.col("source_file") == e.file_name).select(*landed.columns)
-            overwrite(content, target)
-            rows = spark.read.parquet(target).count()
-            report.append((e.entry_pos, e.file_name, e.table_name, rows, "ok", None))
+            if content.isEmpty():
+                raise FileNotFoundError(f"file not found: {e.file_name!r}")
+            overwrite_table(content, e.table_name, path=f"{tables_dir.rstrip('/')}/{e.table_name}")
+            report.append((e.entry_pos, e.file_name, e.table_name, spark.table(e.table_name).count(), "ok", None))
         except Exception as err:  # one failed entry is reported and the load goes on
-            report.append((e.entry_pos, e.file_name, e.table_name, None, "failed", str(err)[:1000]))
+            report.append((e.entry_pos, e.file_name, e.table_name, None, "failed", str(err)))
     return spark.createDataFrame(
         report, "entry_pos int, file_name string, table_name string, rows bigint, status string, error string")
 

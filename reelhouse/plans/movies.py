@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.dates import release_parts, strict_date
 from reelhouse.functions.ratings import is_number
-from reelhouse.operators.latest import micros, pick_one
-from reelhouse.operators.small import broadcast_if_small
+from reelhouse.operators.latest import micros, pick_one, utc
 
 MOVIE_COLUMNS = ["title", "original_language", "release_date", "popularity", "vote_count",
                  "vote_average", "adult", "genre_ids"]
@@ -47,7 +46,7 @@ def current_movies(landed: DataFrame, columns: list[str] | None = None,
 
 def movie_current(landed: DataFrame) -> DataFrame:
     cur = current_movies(landed, MOVIE_COLUMNS, with_counts=True)
-    return cur.select("id", *MOVIE_COLUMNS, F.col("last_seen").cast("timestamp").alias("last_seen"),
+    return cur.select("id", *MOVIE_COLUMNS, utc(F.col("last_seen")).alias("last_seen"),
                       "n_observations")
 
 
@@ -66,14 +65,14 @@ def file_contents(landed: DataFrame) -> DataFrame:
     batches = (landed.select("source_file", "batch_id", "landed_at")
                .groupBy("source_file")
                .agg(F.max_by("batch_id", F.struct("landed_at", "batch_id")).alias("batch_id")))
-    return distinct_copies(landed.join(broadcast_if_small(batches), ["source_file", "batch_id"], "left_semi"))
+    return distinct_copies(landed.join(batches, ["source_file", "batch_id"], "left_semi"))
 
 
 def movie_genre_bridge(landed: DataFrame) -> DataFrame:
     pairs = landed.select("id", "crawled_at", F.explode("genre_ids").alias("genre_id")).where(
         F.col("genre_id").isNotNull())
     return (pairs.groupBy("id", "genre_id").agg(F.min("crawled_at").alias("first_seen"))
-            .select("id", "genre_id", F.col("first_seen").cast("timestamp").alias("first_seen")))
+            .select("id", "genre_id", utc(F.col("first_seen")).alias("first_seen")))
 
 
 HISTORY_ORDER = ["crawled_at", "landed_at", "batch_id", "source_file", "row_pos"]
@@ -126,8 +125,8 @@ def movie_history(landed: DataFrame, bucket_seconds: int = 86_400) -> DataFrame:
                              "title", "vote_average", F.col("crawled_at").alias("valid_from"),
                              valid_to.alias("valid_to"))
     return versions.select("id", "version", "title", "vote_average",
-                           F.col("valid_from").cast("timestamp").alias("valid_from"),
-                           F.col("valid_to").cast("timestamp").alias("valid_to"),
+                           utc(F.col("valid_from")).alias("valid_from"),
+                           utc(F.col("valid_to")).alias("valid_to"),
                            F.col("valid_to").isNull().alias("is_current"))
 
 
@@ -146,7 +145,7 @@ def landed_batch_counts(landed: DataFrame) -> DataFrame:
                  F.max("landed_at").alias("landed_at"))
             .select("source_file", "batch_id", "rows", "distinct_rows",
                     F.floor(F.col("rows") / F.col("distinct_rows")).cast("int").alias("copies"),
-                    "distinct_ids", F.col("landed_at").cast("timestamp").alias("landed_at")))
+                    "distinct_ids", utc(F.col("landed_at")).alias("landed_at")))
 
 
 QUARANTINE_REASONS = ["bad_date", "null_popularity", "null_vote_count", "null_vote_average", "null_title"]

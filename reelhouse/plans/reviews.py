@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.operators.latest import pick_one, sort_key
+from reelhouse.operators.latest import pick_one, sort_key, utc
 from reelhouse.operators.topk import top_k
 
 REVIEW_COLUMNS = ["review_id", "movie_id", "language", "page", "position", "author", "rating", "content",
@@ -34,7 +34,7 @@ def review_versions(reviews: DataFrame, columns: list[str] | None = None) -> Dat
 
 
 def _ts(name: str):
-    return F.col(name).cast("timestamp").alias(name)
+    return utc(F.col(name)).alias(name)
 
 
 def reviews_current(reviews: DataFrame) -> DataFrame:
@@ -74,8 +74,8 @@ def review_stats_by_movie(reviews: DataFrame) -> DataFrame:
     return (v.groupBy("movie_id")
             .agg(F.count(F.lit(1)).alias("n_reviews"), F.count("rating").alias("n_rated"),
                  F.avg("rating").alias("avg_rating"),
-                 F.min("created_at").cast("timestamp").alias("first_created"),
-                 F.max("created_at").cast("timestamp").alias("last_created")))
+                 utc(F.min("created_at")).alias("first_created"),
+                 utc(F.max("created_at")).alias("last_created")))
 
 
 def review_language_mix(reviews: DataFrame) -> DataFrame:

@@ -29,7 +29,6 @@ from reelhouse.functions.dates import strict_date
 from reelhouse.functions.names import FILE_PREFIX, FILE_SUFFIX
 from reelhouse.functions.ratings import is_number, rating_label
 from reelhouse.operators.auc import exact_auc
-from reelhouse.operators.small import broadcast_if_small
 from reelhouse.plans.catalog import current_catalog
 from reelhouse.plans.movies import current_movies, file_contents
 
@@ -81,7 +80,7 @@ def standardize(rows: DataFrame, stats: DataFrame) -> DataFrame:
 
     ``stats`` holds one row per genre, so it is broadcast after a size check.
     """
-    out = rows.join(broadcast_if_small(stats), "genre")
+    out = rows.join(F.broadcast(stats), "genre")
     for f in FEATURES:
         sd = F.col(f"sd_{f}")
         z = F.when(sd.isNull() | (sd == 0) | F.isnan(sd), F.lit(0.0)).otherwise(
@@ -201,6 +200,19 @@ def tune_genre(frame: DataFrame, genre: str, counts: dict[int, tuple[int, int]],
                        float(train_auc), float(accuracy), model)
 
 
+def data_key(landed: DataFrame, genres: list[str] = TRAINING_GENRES) -> str:
+    """Names the training rows by their content, whatever their order."""
+    frame = training_frame(landed, genres)
+    row = frame.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*frame.columns).cast("decimal(38,0)"))).first()
+    return f"{row[0]}_{row[1] or 0}".replace("-", "m")
+
+
+def load_results(report: DataFrame, path: str) -> dict[str, GenreResult]:
+    """Tuning results from their saved report, with the model of each tuned genre from ``path``."""
+    return {r["genre"]: GenreResult(**r.asDict(), model=LogisticRegressionModel.load(f"{path}/{r['genre']}") if r["status"] == "ok" else None)
+            for r in report.collect()}
+
+
 def tune_all(landed: DataFrame, genres: list[str] = TRAINING_GENRES, **grid) -> dict[str, GenreResult]:
     """Tune every training genre; a genre that cannot be tuned is reported and the rest go on."""
     frame = model_frame(landed, genres).persist()
@@ -212,7 +224,8 @@ def tune_all(landed: DataFrame, genres: list[str] = TRAINING_GENRES, **grid) ->
         try:
             return tune_genre(frame, g, counts[g], **grid)
         except Exception as err:  # one genre's failure is reported; the others still train
-            return GenreResult(g, "skipped", f"training failed: {str(err)[:200]}")
+            n, positives = sum(p + q for p, q in counts[g].values()), sum(p for p, _ in counts[g].values())
+            return GenreResult(g, "failed", f"training failed: {err}", n, positives)
 
     with ThreadPoolExecutor(max_workers=len(genres) or 1) as pool:
         results = dict(zip(genres, pool.map(run, genres)))
@@ -241,12 +254,12 @@ def score_all(rows: DataFrame, coefs: DataFrame) -> DataFrame:
 
     The fitted models are logistic, so the probability of label 1 is the sigmoid of the
     intercept plus the weighted standardized features; the per-genre weights are a tiny table
-    joined by broadcast (after a size check), which keeps scoring in built-in expressions.
+    joined by broadcast, which keeps scoring in built-in expressions.
     """
     margin = F.col("intercept")
     for f in FEATURES:
         margin = margin + F.col(f"w_{f}") * F.col(f"z_{f}")
-    scored = rows.join(broadcast_if_small(coefs), "genre").withColumn("p_high", 1.0 / (1.0 + F.exp(-margin)))
+    scored = rows.join(F.broadcast(coefs), "genre").withColumn("p_high", 1.0 / (1.0 + F.exp(-margin)))
     return (scored.withColumn("prediction", F.when(F.col("p_high") > 0.5, 1.0).otherwise(0.0))
             .drop("intercept", *[f"w_{f}" for f in FEATURES]))
 
@@ -276,6 +289,6 @@ def batch_scoring(landed: DataFrame, genre_lists: DataFrame, results: dict[str,
         F.col("genre").isin(tuned))
     cur = current_movies(landed, ["popularity", "vote_count", "vote_average", "release_date", "genre_ids"])
     members = (cur.select("*", F.explode(F.array_distinct("genre_ids")).alias("genre_id"))
-               .join(broadcast_if_small(cat), "genre_id"))
+               .join(F.broadcast(cat), "genre_id"))
     rows = standardize(complete(with_features(members)), stats)
     return score_all(rows, coefficients(landed.sparkSession, results)).select("genre", "id", "p_high", "prediction")

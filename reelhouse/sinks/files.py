@@ -6,6 +6,7 @@ session's shared output folder (see ``reelhouse.session``), never a machine-loca
 
 from __future__ import annotations
 
+import logging
 import time
 from collections.abc import Callable
 
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 from reelhouse.session import checkpoint_dir
 
+logger = logging.getLogger(__name__)
+
 Writer = Callable[[DataFrame, str, list[str]], None]
 
 
@@ -84,13 +87,9 @@ def merge_by_key(updates: DataFrame, path: str, keys: list[str], buckets: int =
     return spark.read.parquet(path).drop(KEY_BUCKET)
 
 
-def overwrite_table(df: DataFrame, name: str, fmt: str | None = None, options: dict | None = None) -> None:
-    """Replace a warehouse table by name: the session catalog, or any writer format with options."""
-    writer = df.write.mode("overwrite")
-    if fmt is None:
-        writer.saveAsTable(name)
-    else:
-        writer.format(fmt).options(**(options or {})).option("table", name).save()
+def overwrite_table(df: DataFrame, name: str, path: str) -> None:
+    """Replace the table ``name`` of the session catalog; its files lie at ``path``."""
+    df.write.mode("overwrite").option("path", path).saveAsTable(f"`{name}`")
 
 
 def default_writer(df: DataFrame, path: str, partition_cols: list[str]) -> None:
@@ -101,36 +100,40 @@ def verified_partition_write(df: DataFrame, path: str, partition_col: str, attem
                              pause_seconds: float = 3.0, writer: Writer = default_writer) -> DataFrame:
     """Write ``df`` partitioned by ``partition_col`` and verify each partition by reading it back.
 
-    Expected and written row counts per partition are compared; partitions whose counts differ
-    (or whose write raised) are written again, up to ``attempts`` in all, with a pause after each
-    failed attempt. Failures never raise: the report says ``ok`` or ``failed`` per partition with
-    the counts and the number of attempts. Only the small per-partition counts reach the driver.
+    An attempt counts for a partition only if the write raised nothing and the rows read back are
+    as many as expected; other partitions are written again, up to ``attempts`` in all, with a pause after each
+    failed attempt. Failures never raise: the report says ``ok`` or ``failed`` per partition, with
+    ``written_rows`` null for a failed one, and ``errors`` holds what went wrong in every failed
+    attempt. Errors are logged too. Only the small per-partition counts reach the driver.
     """
     spark = df.sparkSession
     expected = {r[0]: r[1] for r in df.groupBy(partition_col).count().collect()}
-    attempts_made = {p: 0 for p in expected}
-    written: dict = {}
+    made, written = dict.fromkeys(expected, 0), dict.fromkeys(expected)
+    errors: dict = {p: [] for p in expected}
     pending = sorted(expected, key=lambda p: (p is None, p))
     for attempt in range(1, attempts + 1):
         if not pending:
             break
-        for p in pending:
-            attempts_made[p] = attempt
+        counts, error = {}, None
+        own = F.col(partition_col).isin([p for p in pending if p is not None])
+        own = own | F.col(partition_col).isNull() if None in pending else own
         try:
-            writer(df.where(F.col(partition_col).isin(pending)), path, [partition_col])
-        except Exception:  # a failed write is retried and reported, never raised
-            pass
-        back = read_if_exists(spark, path)
-        counts = {}
-        if back is not None:
-            counts = {r[0]: r[1] for r in
-                      back.where(F.col(partition_col).isin(pending)).groupBy(partition_col).count().collect()}
+            writer(df.where(own), path, [partition_col])
+            # Read by the written schema, as Spark would take a partition named 1984 for a number.
+            back = spark.read.schema(df.schema).parquet(path).where(own)
+            counts = {r[0]: r[1] for r in back.groupBy(partition_col).count().collect()}
+        except Exception as err:  # a failed write is retried and reported, never raised
+            error = str(err) or type(err).__name__
         for p in pending:
-            written[p] = counts.get(p, 0)
-        pending = [p for p in pending if written[p] != expected[p]]
+            made[p] = attempt
+            if error is None and counts.get(p) == expected[p]:
+                written[p] = counts[p]
+            else:
+                errors[p].append(error or f"wrote {expected[p]} rows, read back {counts.get(p, 0)}")
+                logger.warning("attempt %d to write %s=%s failed: %s", attempt, partition_col, p, errors[p][-1])
+        pending = [p for p in pending if written[p] is None]
         if pending and attempt < attempts:
             time.sleep(pause_seconds)
-    rows = [(p, int(expected[p]), int(written.get(p, 0)), int(attempts_made[p]),
-             "ok" if written.get(p, 0) == expected[p] else "failed") for p in expected]
-    return spark.createDataFrame(
-        rows, f"{partition_col} string, expected_rows bigint, written_rows bigint, attempts int, status string")
+    rows = [(p, int(expected[p]), written[p], made[p], "failed" if written[p] is None else "ok", errors[p]) for p in expected]
+    return spark.createDataFrame(rows, f"{partition_col} string, expected_rows bigint, written_rows bigint, "
+                                       "attempts int, status string, errors array<string>")

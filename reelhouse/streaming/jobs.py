@@ -22,8 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from reelhouse.operators.latest import sort_key
-from reelhouse.operators.small import broadcast_if_small
+from reelhouse.operators.latest import sort_key, utc
 from reelhouse.plans import listing, movies, reviews
 from reelhouse.streaming import upsert_log
 
@@ -75,7 +74,7 @@ def start_movie_upsert(spark: SparkSession, source_dir: str, schema: StructType,
 
 def movie_table(spark: SparkSession, table_root: str) -> DataFrame:
     cur = upsert_log.read_current(spark, table_root, ["id"])
-    return cur.select("id", *movies.MOVIE_COLUMNS, F.col("last_seen").cast("timestamp").alias("last_seen"),
+    return cur.select("id", *movies.MOVIE_COLUMNS, utc(F.col("last_seen")).alias("last_seen"),
                       "n_observations")
 
 
@@ -101,7 +100,7 @@ def start_review_upsert(spark: SparkSession, source_dir: str, schema: StructType
 
 def review_table(spark: SparkSession, table_root: str) -> DataFrame:
     cur = upsert_log.read_current(spark, table_root, ["review_id"])
-    ts = [F.col(c).cast("timestamp").alias(c) for c in ("created_at", "updated_at", "fetched_at")]
+    ts = [utc(F.col(c)).alias(c) for c in ("created_at", "updated_at", "fetched_at")]
     return cur.select("review_id", "movie_id", "language", "page", "position", "author", "rating", "content",
                       *ts, "versions")
 
@@ -127,7 +126,7 @@ def start_listing_ingest(spark: SparkSession, source_dir: str, schema: StructTyp
         # The raw log is partitioned by crawl, so the join with the touched keys prunes the
         # scan to the crawls this batch touched.
         upsert_log.write_epoch(batch, raw_root, epoch, ["crawl_id"])
-        touched = broadcast_if_small(batch.select(*_KEY).distinct())
+        touched = batch.select(*_KEY).distinct()
         logged = spark.read.parquet(f"{raw_root}/log").drop(upsert_log.EPOCH)
         pages = logged.join(touched, _KEY, "left_semi")
         rows = listing.genre_listing_ingest(pages, catalog_rows)
@@ -151,8 +150,8 @@ def listing_rows(spark: SparkSession, rows_root: str) -> DataFrame:
 
 def _hourly(rows: DataFrame, grace_hours: int) -> DataFrame:
     """Rows with an hourly window of request time, kept when received by window end + grace."""
-    ts = rows.withColumn("requested_ts", F.col("requested_at").cast("timestamp")).withColumn(
-        "received_ts", F.col("received_at").cast("timestamp"))
+    ts = rows.withColumn("requested_ts", utc(F.col("requested_at"))).withColumn(
+        "received_ts", utc(F.col("received_at")))
     end = F.date_trunc("hour", F.col("requested_ts")) + F.expr("INTERVAL 1 HOUR")
     return ts.where(F.col("received_ts") <= end + F.expr(f"INTERVAL {grace_hours} HOURS"))
 
@@ -178,12 +177,12 @@ def start_failure_monitor(spark: SparkSession, source_dir: str, schema: StructTy
     The watermark trails the newest request time by the grace period (plus one second, so a
     row received exactly at the limit is never dropped by the watermark), and each row must
     also have been received by its hour's end plus the grace period. Repeated log lines are
-    dropped by fetch_id within the watermark.
+    grouped by fetch_id within their hour, so a slow response counts until its hour closes.
     """
     stream = _hourly(_reader(spark, source_dir, schema, max_files), grace_hours)
-    watermarked = (stream.withWatermark("requested_ts", f"{grace_hours * 3600 + 1} seconds")
-                   .dropDuplicatesWithinWatermark(["fetch_id"]))
-    counts = _rates(watermarked.groupBy(F.window("requested_ts", "1 hour"), "genre_id"))
+    fetches = (stream.withWatermark("requested_ts", f"{grace_hours * 3600 + 1} seconds")
+                     .groupBy(F.window("requested_ts", "1 hour"), "genre_id", "fetch_id").agg(F.first("http_status").alias("http_status")))
+    counts = _rates(fetches.groupBy(F.window(F.window_time("window"), "1 hour"), "genre_id"))
     out = counts.select(F.col("window.start").alias("window_start"), "genre_id", "requests", "failures",
                         (F.col("failures") / F.col("requests")).alias("failure_rate"))
     return _start(out, checkpoint, "append", out_dir, available_now)

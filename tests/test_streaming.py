@@ -72,6 +72,22 @@ def test_failure_monitor_drops_rows_logged_too_late(spark):
     assert final == {(h, 7): (3, 2), (h + dt.timedelta(hours=5), 7): (1, 0)}
 
 
+def test_failure_monitor_counts_slow_responses_of_open_hours(spark):
+    """Requests made up for the test: one from 10:10 is logged at 12:55, after a request from 12:50."""
+    root = tempfile.mkdtemp(prefix="rh-monitor-")
+    day = dt.datetime(2024, 5, 1)
+    at = lambda hour, minute: day + dt.timedelta(hours=hour, minutes=minute)
+    schema = ("fetch_id long, crawl_id long, genre_id long, page int, requested_at timestamp_ntz, "
+              "received_at timestamp_ntz, http_status int, body string, error string")
+    for row in [(1, 1, 7, 1, at(10, 5), at(10, 6), 200, "{}", None), (2, 2, 7, 1, at(12, 50), at(12, 51), 200, "{}", None),
+                (3, 1, 7, 2, at(10, 10), at(12, 55), None, None, "timeout"), (4, 3, 7, 1, at(20, 0), at(20, 1), 200, "{}", None)]:
+        spark.createDataFrame([row], schema).write.mode("append").parquet(f"{root}/landing")
+        stream_jobs.start_failure_monitor(spark, f"{root}/landing", spark.read.parquet(f"{root}/landing").schema,
+                                          f"{root}/out", f"{root}/ckpt").awaitTermination()
+    emitted = {r.window_start: (r.requests, r.failures) for r in stream_jobs.monitor_output(spark, f"{root}/out").collect()}
+    assert emitted == {at(10, 0): (2, 1), at(12, 0): (1, 0)}
+
+
 def test_upsert_snapshots_do_not_change_the_table(spark, odd):
     from reelhouse.sources.tables import read_table
     table = read_table(spark, odd, "landed_movies")

@@ -4,7 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from reelhouse.plans import load
+from reelhouse.plans import listing, load
 from reelhouse.sinks.files import merge_by_key, verified_partition_write, write_partitions
 
 
@@ -39,6 +39,36 @@ def test_verified_write_retries(spark, failures, status, attempts):
         "a": (status, attempts, 1), "b": (status, attempts, 2)}
 
 
+def test_failed_write_over_an_old_partition_is_failed(spark):
+    path = tempfile.mkdtemp(prefix="rh-verified-") + "/out"
+    df = spark.createDataFrame([("a", 1)], "genre string, v int")
+    write_partitions(df, path, ["genre"])
+    report = verified_partition_write(df, path, "genre", pause_seconds=0.0, writer=FlakyWriter(9)).first()
+    assert (report.status, report.attempts, report.written_rows) == ("failed", 3, None)
+    assert report.errors == ["storage unavailable"] * 3
+
+
+def test_partition_that_looks_like_a_number(spark):
+    path = tempfile.mkdtemp(prefix="rh-verified-") + "/out"
+    report = verified_partition_write(spark.createDataFrame([("1984", 1)], "genre string, v int"), path, "genre").first()
+    assert (report.genre, report.status, report.attempts) == ("1984", "ok", 1)
+
+
+def test_ingest_run_reports_every_genre(spark):
+    """Made-up responses: drama has two movies, comedy an empty page, and writes fail once."""
+    t = dt.datetime(2024, 1, 1)
+    genres = spark.createDataFrame([(1, t, "en-US", 200, '{"genres":[{"id":1,"name":"Drama"},{"id":2,"name":"Comedy"}]}')],
+                                   "response_id long, fetched_at timestamp_ntz, language string, http_status int, body string")
+    pages = spark.createDataFrame([(1, 1, 1, 1, t, t, 200, None, '{"results":[{"id":5,"title":"A"},{"id":6,"title":"B"}]}'),
+                                   (2, 1, 2, 1, t, t, 200, None, '{"results":[]}')],
+                                  "fetch_id long, crawl_id long, genre_id long, page int, requested_at timestamp_ntz, "
+                                  "received_at timestamp_ntz, http_status int, error string, body string")
+    run = lambda failures: {r.genre_slug: (r.expected_rows, r.written_rows, r.attempts, r.status) for r in listing.ingest_run(
+        pages, genres, tempfile.mkdtemp(prefix="rh-run-") + "/g", pause_seconds=0.0, writer=FlakyWriter(failures)).collect()}
+    assert run(1) == {"drama": (2, 2, 2, "ok"), "comedy": (0, 0, 0, "skipped")}
+    assert run(3) == {"drama": (2, None, 3, "failed"), "comedy": (0, 0, 0, "skipped")}
+
+
 def test_merge_by_key_replaces_matched_and_adds_new(spark):
     path = tempfile.mkdtemp(prefix="rh-merge-") + "/t"
     merge_by_key(spark.createDataFrame([(1, "x"), (2, "y")], "id long, v string"), path, ["id"])
@@ -66,9 +96,9 @@ def test_manifest_load_reports_failures_and_keeps_going(spark):
                                      "entry_pos int, file_name string, table_name string")
     root = tempfile.mkdtemp(prefix="rh-load-")
     report = {r.entry_pos: (r.rows, r.status) for r in
-              load.manifest_load(manifest, files, f"{root}/tables", f"{root}/staging").collect()}
+              load.manifest_load(manifest, files, f"{root}/tables").collect()}
     assert report == {1: (2, "ok"), 2: (None, "failed"), 3: (1, "ok"), 4: (1, "ok")}
-    assert [r.id for r in spark.read.parquet(f"{root}/tables/t_a").collect()] == [20]
+    assert [r.id for r in spark.table("t_a").collect()] == [20]
     loaded = load.loaded_genre_tables(manifest, files)
     assert sorted((r.table_name, r.id) for r in loaded.collect()) == [("t_a", 20), ("t_b", 20)]
     assert loaded.where(F.col("table_name") == "t_m").count() == 0
