@@ -6,7 +6,8 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-PIECE_BYTES = 1 << 21
+# Arrays for pieces of this size are reused by the allocator instead of being mapped anew each time.
+PIECE_BYTES = 1 << 19
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 _POWERS: dict[int, np.ndarray] = {}

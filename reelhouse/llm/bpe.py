@@ -279,7 +279,7 @@ def decode_ids(tokens: DataFrame, vocabulary_file: str, ids_col: str = "token_id
 
 def _encoded(bpe: Vocabulary, texts: pd.Series) -> Iterator[np.ndarray]:
     texts = texts.tolist()
-    for a, b in pieces(texts, 1 << 20):
+    for a, b in pieces(texts, 1 << 18):
         ids, counts = bpe.encode(texts[a:b])
         yield from np.split(ids, np.cumsum(counts)[:-1])
 

@@ -85,8 +85,8 @@ def fingerprint(text: Column) -> Column:
     @F.pandas_udf("string")
     def prints(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            texts = utf8(texts)
-            yield pd.Series([_hex(keys) for a, b in pieces(texts) for keys in chunk_sets(texts[a:b])], dtype=object)
+            texts = [t or "" for t in texts]
+            yield pd.Series([_hex(keys) for a, b in pieces(texts) for keys in chunk_sets(utf8(texts[a:b]))], dtype=object)
 
     return prints(text.cast("string"))
 

@@ -22,7 +22,7 @@ from reelhouse.session import new_run_dir
 BLOCK_BYTES = 1 << 23
 KEY_BYTES = 5
 BACKOFF = 0.4
-BLOCK = "block string, ids array<string>, counts binary, words binary, sequence binary"
+BLOCK = "block string, n_words long, ids array<string>, counts binary, words binary, sequence binary"
 
 
 def _blocks(docs: DataFrame) -> DataFrame:
@@ -32,30 +32,44 @@ def _blocks(docs: DataFrame) -> DataFrame:
             texts = utf8(batch["text"])
             for a, b in pieces(texts, BLOCK_BYTES):
                 hashes, counts = map(np.concatenate, zip(*(words_of(texts[a + c : a + d], WHITE_SPACE) for c, d in pieces(texts[a:b])), strict=True))
-                words, sequence = np.unique(hashes, return_inverse=True)
-                yield pd.DataFrame({"block": [uuid.uuid4().hex], "ids": [batch["id"].iloc[a:b].tolist()], "counts": [pack(counts, 4)],
-                                    "words": [pack(words, 8)], "sequence": [pack(sequence, 4)]})
+                sequence, words = pd.factorize(hashes)
+                yield pd.DataFrame({"block": [uuid.uuid4().hex], "n_words": [len(hashes)], "ids": [batch["id"].iloc[a:b].tolist()], "counts": [pack(counts, 4)],
+                                    "words": [pack(words, 8)], "sequence": [planes(sequence, width(len(words)))]})
 
     return docs.mapInPandas(block, BLOCK)
 
 
+def planes(values: np.ndarray, width: int) -> bytes:
+    """The values' lowest bytes, then their next ones, and so on: small values then compress well."""
+    return np.frombuffer(pack(values, width), np.uint8).reshape(-1, width).T.tobytes()
+
+
+def from_planes(rows, width: int) -> np.ndarray:
+    return np.concatenate([unpack(np.frombuffer(x, np.uint8).reshape(width, -1).T.tobytes(), width) for x in rows])
+
+
+def width(n_words: int) -> int:
+    """Bytes that a word's number takes in a block."""
+    return 3 if n_words < 1 << 24 else 4
+
+
 class Ngrams:
     """The distinct words and word pairs of a block, in the order in which it asks for them."""
 
     def __init__(self, words: bytes, sequence: bytes, counts: bytes, shards: int) -> None:
         self.words = unpack(words, 8)
-        self.sequence = unpack(sequence, 4).astype(np.int64)
-        self.sizes = unpack(counts, 4).astype(np.int64)
         n = len(self.words)
+        self.sequence = from_planes([sequence], width(n)).astype(np.int64)
+        self.sizes = unpack(counts, 4).astype(np.int64)
         last = np.cumsum(self.sizes) - 1
         inside = np.ones(len(self.sequence), bool)
         inside[last[self.sizes > 0]] = False
         self.first = np.flatnonzero(inside)  # places of words that have another after them
-        pairs, self.pair, often = np.unique(self.sequence[self.first] * n + self.sequence[self.first + 1], return_inverse=True, return_counts=True)
+        self.pair, pairs = pd.factorize(self.sequence[self.first] * n + self.sequence[self.first + 1])
         keys = np.concatenate([self.words, mix64(self.words[pairs // max(n, 1)] + np.uint64(1)) ^ self.words[pairs % max(n, 1)]])
-        counts = np.concatenate([np.bincount(self.sequence, minlength=n), often])
+        counts = np.concatenate([np.bincount(self.sequence, minlength=n), np.bincount(self.pair, minlength=len(pairs))])
         shard = ((keys >> np.uint64(8 * KEY_BYTES)) % np.uint64(shards)).astype(np.int64)
-        self.order = np.argsort(shard, kind="stable")
+        self.order = np.argsort(shard.astype(np.uint16) if shards < 1 << 16 else shard, kind="stable")  # 16 bits sort faster
         self.keys, self.counts, self.shard = keys[self.order], counts[self.order], shard[self.order]
 
 
@@ -66,7 +80,7 @@ def _requests(blocks: DataFrame, shards: int) -> DataFrame:
                 asked = Ngrams(row.words, row.sequence, row.counts, shards)
                 bounds = np.flatnonzero(np.diff(asked.shard, prepend=-1, append=-1)) if len(asked.shard) else []
                 yield pd.DataFrame(
-                    [(int(asked.shard[a]), row.block, pack(asked.keys[a:b], KEY_BYTES), pack(asked.counts[a:b], 4))
+                    [(int(asked.shard[a]), row.block, pack(asked.keys[a:b], KEY_BYTES), planes(asked.counts[a:b], 4))
                      for a, b in zip(bounds, bounds[1:], strict=False)], columns=["shard", "block", "keys", "counts"])
 
     return blocks.select("block", "words", "sequence", "counts").mapInPandas(ask, "shard int, block string, keys binary, counts binary")
@@ -75,10 +89,10 @@ def _requests(blocks: DataFrame, shards: int) -> DataFrame:
 def _totals(requests: DataFrame) -> DataFrame:
     """Sum each n-gram's counts over all blocks and answer every block in the order of its request."""
     def total(shard: pd.DataFrame) -> pd.DataFrame:
-        _, at = np.unique(joined(shard["keys"], KEY_BYTES), return_inverse=True)
-        totals = np.bincount(at, joined(shard["counts"], 4))[at].astype(np.uint64)
+        at, _ = pd.factorize(joined(shard["keys"], KEY_BYTES))
+        totals = np.bincount(at, from_planes(shard["counts"], 4))[at].astype(np.uint64)
         ends = np.cumsum([len(x) // KEY_BYTES for x in shard["keys"]])
-        return pd.DataFrame({"block": shard["block"], "shard": shard["shard"], "totals": [pack(x, 5) for x in np.split(totals, ends[:-1])]})
+        return pd.DataFrame({"block": shard["block"], "shard": shard["shard"], "totals": [planes(x, 5) for x in np.split(totals, ends[:-1])]})
 
     return requests.groupBy("shard").applyInPandas(total, "block string, shard int, totals binary")
 
@@ -98,13 +112,13 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     path = new_run_dir(spark, "word_blocks")
     _blocks(docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).cast("string").alias("text"))).write.parquet(path)
     blocks = spark.read.parquet(path)
-    corpus = blocks.select(F.sum(F.octet_length("sequence") / 4)).first()[0] or 0
+    corpus = blocks.select(F.sum("n_words")).first()[0] or 0
 
     def score(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         row = block.iloc[0]
         asked = Ngrams(row["words"], row["sequence"], row["counts"], shards)
         totals = np.zeros(len(asked.order))
-        totals[asked.order] = joined(answers.sort_values("shard")["totals"], 5)
+        totals[asked.order] = from_planes(answers.sort_values("shard")["totals"], 5) if len(answers) else []
         n = len(asked.words)
         pair, first, second = totals[n:][asked.pair], totals[asked.sequence[asked.first]], totals[asked.sequence[asked.first + 1]]
         with np.errstate(divide="ignore", invalid="ignore"):

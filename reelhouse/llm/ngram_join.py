@@ -23,6 +23,7 @@ from reelhouse.session import checkpoint_dir, new_run_dir
 
 KEY_BYTES = 5
 KEY_BITS = np.uint64(8 * KEY_BYTES)
+MAP_WORDS = 16
 COARSE = 256  # from this size on a part holds one to two features; below, each feature is a part
 
 
@@ -136,10 +137,10 @@ def signatures(features: np.ndarray, rarity: np.ndarray, size: int, differences:
 
 
 def bit_map(features: np.ndarray) -> np.ndarray:
-    """Four words with a bit set for each feature's hash; maps differ in no more bits than the sets in features."""
+    """Words with a bit set for each feature's hash; maps differ in no more bits than the sets in features."""
     h = mix64(features)
-    out = np.zeros(4, np.uint64)
-    np.bitwise_or.at(out, (h >> np.uint64(62)).astype(np.int64), np.uint64(1) << (h & np.uint64(63)))
+    out = np.zeros(MAP_WORDS, np.uint64)
+    np.bitwise_or.at(out, ((h >> np.uint64(32)) % np.uint64(MAP_WORDS)).astype(np.int64), np.uint64(1) << (h & np.uint64(63)))
     return out
 
 
@@ -176,12 +177,17 @@ def _candidates(shared: DataFrame, percent: int) -> DataFrame:
 
 
 def _possible(a: str, b: str, percent: int) -> Column:
-    """Whether two sets can be similar, by their sizes, their own features and their bit maps."""
+    """Whether two sets can be similar, by their sizes and the features that only they have."""
     size, other = F.col(f"{a}.size"), F.col(f"{b}.size")
-    alone, other_alone = F.col(f"{a}.alone"), F.col(f"{b}.alone")
-    bits = sum((F.bit_count(F.col(f"{a}.map")[i].bitwiseXOR(F.col(f"{b}.map")[i])) for i in range(4)), alone + other_alone)
-    return (((100 + percent) * F.least(size - alone, other - other_alone) >= percent * (size + other))
-            & ((100 + percent) * bits <= (100 - percent) * (size + other)))
+    most = F.least(size - F.col(f"{a}.alone"), other - F.col(f"{b}.alone"))
+    return (100 + percent) * most >= percent * (size + other)
+
+
+def _alike(a: str, b: str, percent: int) -> Column:
+    """Whether two sets can be similar, by their bit maps and the features that only they have."""
+    bits = sum((F.bit_count(F.col(f"{a}.map")[i].bitwiseXOR(F.col(f"{b}.map")[i])) for i in range(MAP_WORDS)),
+               F.col(f"{a}.alone") + F.col(f"{b}.alone"))
+    return (100 + percent) * bits <= (100 - percent) * (F.col(f"{a}.size") + F.col(f"{b}.size"))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -228,8 +234,8 @@ def _linked(sets: DataFrame, percent: int, path: str) -> DataFrame:
     by then, so it isn't paired in full.
     """
     spark = sets.sparkSession
-    listed = sets.select("set_id", "size", "alone", "map", F.explode("signatures").alias("signature"))
-    best = F.min(F.struct("alone", "set_id", "size", "map"))
+    listed = sets.select("set_id", "size", "alone", F.explode("signatures").alias("signature"))
+    best = F.min(F.struct("alone", "set_id", "size"))
     pair = [F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")]
 
     typical = listed.groupBy("signature").agg(best.alias("t"), F.count("*").alias("n")).where("n > 1").select("signature", "t.*")
@@ -241,13 +247,13 @@ def _linked(sets: DataFrame, percent: int, path: str) -> DataFrame:
         labels = components(spark.read.parquet(f"{path}/links").select("a", "b"))
         grouped = listed.join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
         mixed = grouped.groupBy("signature").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-        grouped = grouped.join(mixed.select("signature"), "signature", "left_semi")
+        grouped = grouped.join(mixed.select("signature"), "signature", "left_semi").join(sets.select("set_id", "map"), "set_id")
         if step == 1:
             others = grouped.groupBy("signature").agg(F.min(F.struct("alone", "set_id", "size", "map", "component")).alias("t")).select("signature", "t.*")
             apart = F.col("x.component") != F.col("y.component")
         else:
             others, apart = grouped, F.col("x.component") < F.col("y.component")
-        pairs = grouped.alias("x").join(others.alias("y"), "signature").where(apart & _possible("x", "y", percent)).select(*pair).distinct()
+        pairs = grouped.alias("x").join(others.alias("y"), "signature").where(apart & _possible("x", "y", percent) & _alike("x", "y", percent)).select(*pair).distinct()
         _similar(pairs, sets, percent).write.parquet(f"{path}/links/step={step}")
     return components(spark.read.parquet(f"{path}/links").select("a", "b"))
 

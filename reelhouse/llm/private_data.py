@@ -109,7 +109,9 @@ def revealing_terms(docs: DataFrame, text_col: str = "text", least_share: float
     """
     texts = docs.select(F.col(text_col).cast("string").alias("text"))
     total = docs.count()
-    near = _neighbours(texts).where(F.col("together") >= least_passages)
+    path = new_run_dir(docs.sparkSession, "terms_near_identifiers")  # used twice, so it isn't searched for twice
+    _neighbours(texts).where(F.col("together") >= least_passages).write.parquet(path)
+    near = docs.sparkSession.read.parquet(path)
     spread = near.groupBy("entity").agg(F.max("together").alias("seen"))
     return (near.join(_term_counts(texts), "term").where(F.col("together") >= least_share * F.col("n"))
                 .join(spread, "entity")
