@@ -2,7 +2,7 @@
 
 Every function takes ``(spark, base_dir)``. Jobs whose purpose includes writing (tables,
 partitioned files, quarantine sets) write under the session's shared output folder
-(``reelhouse.output.dir``, else the warehouse) and return what they wrote, read back. Jobs that
+(``spark.reelhouse.output.dir``, else the warehouse) and return what they wrote, read back. Jobs that
 replace only some partitions write to a fresh run folder unless given ``out_dir``, so results
 never mix with partitions left by runs over other inputs; pass the same ``out_dir`` on every
 run to keep one set of files up to date.

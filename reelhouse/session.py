@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-OUTPUT_DIR_CONF = "reelhouse.output.dir"
+OUTPUT_DIR_CONF = "spark.reelhouse.output.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "reelhouse",

@@ -11,7 +11,7 @@ from reelhouse.session import build_session
 def spark():
     out = tempfile.mkdtemp(prefix="reelhouse-tests-")
     session = build_session("local[4]", app_name="reelhouse-tests", shuffle_partitions=4, extra={
-        "reelhouse.output.dir": f"{out}/files",
+        "spark.reelhouse.output.dir": f"{out}/files",
         "spark.sql.warehouse.dir": f"{out}/warehouse",
         "spark.sql.shuffle.partitions": "4",
     })
