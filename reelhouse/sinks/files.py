@@ -87,9 +87,10 @@ def merge_by_key(updates: DataFrame, path: str, keys: list[str], buckets: int =
     return spark.read.parquet(path).drop(KEY_BUCKET)
 
 
-def overwrite_table(df: DataFrame, name: str, path: str) -> None:
-    """Replace the table ``name`` of the session catalog; its files lie at ``path``."""
-    df.write.mode("overwrite").option("path", path).saveAsTable(f"`{name}`")
+def overwrite_table(df: DataFrame, name: str, path: str | None = None) -> None:
+    """Replace the table ``name`` of the session catalog; its files lie at ``path``, else in the warehouse."""
+    writer = df.write.mode("overwrite")
+    (writer.option("path", path) if path else writer).saveAsTable(name)
 
 
 def default_writer(df: DataFrame, path: str, partition_cols: list[str]) -> None:
