@@ -83,10 +83,9 @@ def containment(a: np.ndarray, b: np.ndarray) -> float:
 def fingerprint(text: Column) -> Column:
     """The text's fingerprint as hex digits; equal texts have equal ones. Null and empty texts give an empty one."""
     @F.pandas_udf("string")
-    def prints(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            texts = [t or "" for t in texts]
-            yield pd.Series([_hex(keys) for a, b in pieces(texts) for keys in chunk_sets(utf8(texts[a:b]))], dtype=object)
+    def prints(texts: pd.Series) -> pd.Series:
+        texts = [t or "" for t in texts]
+        return pd.Series([_hex(keys) for a, b in pieces(texts) for keys in chunk_sets(utf8(texts[a:b]))], dtype=object)
 
     return prints(text.cast("string"))
 
@@ -97,8 +96,7 @@ def likeness(a: Column, b: Column) -> Column:
     Two empty or null fingerprints have likeness 1, an empty and another one 0.
     """
     @F.pandas_udf("double")
-    def shares(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for left, right in batches:
-            yield pd.Series([containment(_keys(x), _keys(y)) for x, y in zip(left, right, strict=True)], dtype=float)
+    def shares(left: pd.Series, right: pd.Series) -> pd.Series:
+        return pd.Series([containment(_keys(x), _keys(y)) for x, y in zip(left, right, strict=True)], dtype=float)
 
     return shares(a, b)
