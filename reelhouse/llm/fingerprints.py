@@ -10,10 +10,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelhouse.llm.batches import mix64, pieces, span_hashes, utf8
+from reelhouse.llm.batches import PIECE_BYTES, mix64, pieces, span_hashes, utf8
 
 # Bytes of the shortest chunk (also the hash's window), of the size aimed at, and of the longest chunk.
 LEAST, NORMAL, MOST = 8, 24, 96
@@ -100,3 +101,25 @@ def likeness(a: Column, b: Column) -> Column:
         return pd.Series([containment(_keys(x), _keys(y)) for x, y in zip(left, right, strict=True)], dtype=float)
 
     return shares(a, b)
+
+
+def compare(text: Column, *others: Column) -> Column:
+    """Fingerprint texts and compare the first one with each other one, all in one pass.
+
+    Gives a struct of ``fingerprints`` (as of ``fingerprint``, the first text's first) and ``likenesses`` (as of
+    ``likeness``, one for each other text). A null text counts as empty.
+    """
+    @F.arrow_udf("fingerprints array<string>, likenesses array<double>")
+    def compared(*columns: pa.Array) -> pa.Array:
+        # Rows are taken in small slices, so a batch is never held a second time as Python strings.
+        columns = [c.cast(pa.string()).cast(pa.binary()) for c in columns]
+        step = max(1, len(columns[0]) * PIECE_BYTES // (1 + sum(c.nbytes for c in columns)))
+        kind = pa.struct([("fingerprints", pa.list_(pa.string())), ("likenesses", pa.list_(pa.float64()))])
+        parts = []
+        for at in range(0, len(columns[0]), step):
+            sets = [list(chunk_sets([x or b"" for x in c.slice(at, step).to_pylist()])) for c in columns]
+            parts.append(pa.array([{"fingerprints": [_hex(keys) for keys in row], "likenesses": [containment(row[0], x) for x in row[1:]]}
+                                   for row in zip(*sets, strict=True)], kind))
+        return pa.concat_arrays(parts) if parts else pa.array([], kind)
+
+    return compared(*(c.cast("string") for c in (text, *others)))

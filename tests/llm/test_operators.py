@@ -177,6 +177,15 @@ def test_fingerprints_survive_edits(spark):
     assert found[5:] == [1, 0, 1]
 
 
+def test_comparing_in_one_pass_equals_single_steps(spark, docs):
+    a, b, c = F.col("text"), F.upper("text"), F.substring("text", 100, 900)
+    one = docs.select("doc_id", fingerprints.compare(a, b, c).alias("c")).select("doc_id", "c.*")
+    prints = docs.select("doc_id", *[fingerprints.fingerprint(x).alias(n) for x, n in ((a, "a"), (b, "b"), (c, "c"))])
+    steps = prints.select("doc_id", F.array("a", "b", "c"), F.array(*[fingerprints.likeness(F.col("a"), F.col(n)) for n in "bc"]))
+    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, steps.collect()))
+    assert docs.where("false").select(fingerprints.compare(a, b)).count() == 0
+
+
 def test_fingerprint_does_not_depend_on_the_batch(docs):
     alone = {r["doc_id"]: list(fingerprints.chunk_sets([(r["text"] or "").encode()]))[0] for r in docs.collect()}
     for r in docs.select("doc_id", fingerprints.fingerprint(F.col("text")).alias("f")).collect():
