@@ -69,9 +69,13 @@ def catalog_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 # Landed movies ---------------------------------------------------------------------------------
 
 def movie_current(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
-    """Current row per movie, merged by id into the movie table (a fresh one unless given)."""
+    """Current row per movie, merged by id into the movie table (a fresh one unless given).
+
+    Landings can be merged in any order: the newest observation stays, and a batch counts once.
+    """
     path = table_path or new_run_dir(spark, "movie_current")
-    return merge_by_key(movies.movie_current(_t(spark, base_dir).landed_movies), path, ["id"])
+    states = movies.movie_states(_t(spark, base_dir).landed_movies)
+    return movies.movies_of_states(merge_by_key(states, path, ["id"], resolve=movies.merge_movie_states))
 
 
 def movie_history(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -282,9 +286,10 @@ def country_production_trend(spark: SparkSession, base_dir: str) -> DataFrame:
 # Reviews ---------------------------------------------------------------------------------------
 
 def reviews_current(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
-    """Current version per review, merged by review_id into the review table."""
+    """Current version per review, merged by review_id into the review table; an older fetch never replaces a newer one."""
     path = table_path or new_run_dir(spark, "reviews_current")
-    return merge_by_key(reviews.reviews_current(_t(spark, base_dir).movie_reviews), path, ["review_id"])
+    states = reviews.review_states(_t(spark, base_dir).movie_reviews)
+    return reviews.reviews_of_states(merge_by_key(states, path, ["review_id"], resolve=reviews.merge_review_states))
 
 
 def review_edit_log(spark: SparkSession, base_dir: str) -> DataFrame:

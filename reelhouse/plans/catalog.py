@@ -73,14 +73,14 @@ def genre_request_plan(genre_lists: DataFrame, max_pages: int = MAX_PAGES, sort_
 def catalog_changes(genre_lists: DataFrame, language: str = "en-US") -> DataFrame:
     """Genre additions, removals, renames and moves between successive good responses."""
     good = parsed_responses(genre_lists).where(F.col("good") & (F.col("language") == language))
+    # Only ids and times are numbered in one window; the genres are joined to the numbers.
     w = Window.orderBy("fetched_at", "response_id")
-    seq = good.select("response_id", "fetched_at", "genres",
-                      F.row_number().over(w).alias("seq"))
-    entries = seq.select("response_id", "seq", F.posexplode("genres").alias("pos", "g")).select(
-        "response_id", "seq", F.col("g.id").alias("genre_id"), F.col("g.name").alias("name"),
+    seq = good.select("response_id", "fetched_at").distinct().select("response_id", F.row_number().over(w).alias("seq"))
+    entries = good.select("response_id", F.posexplode("genres").alias("pos", "g")).select(
+        "response_id", F.col("g.id").alias("genre_id"), F.col("g.name").alias("name"),
         F.col("pos").cast("int").alias("pos"))
     # A genre listed twice in one response keeps its first position.
-    entries = pick_one(entries, ["response_id", "seq", "genre_id"], [("pos", "asc")], ["name", "pos"])
+    entries = pick_one(entries, ["response_id", "genre_id"], [("pos", "asc")], ["name", "pos"]).join(seq, "response_id")
     pairs = seq.select(F.col("response_id").alias("new_id"), F.col("seq").alias("new_seq")).join(
         seq.select(F.col("response_id").alias("old_id"), (F.col("seq") + 1).alias("new_seq")), "new_seq")
     new = entries.select(F.col("seq").alias("new_seq"), "genre_id", F.col("name").alias("new_name"),

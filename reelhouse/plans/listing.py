@@ -49,7 +49,7 @@ def newest_page_flags(listing: DataFrame) -> DataFrame:
                            v.isNotNull().alias("valid"), good.alias("good"),
                            F.coalesce(F.size(results), F.lit(0)).alias("n_results"))
     return pick_one(flags, ["crawl_id", "genre_id", "page"], NEWEST_REQUEST,
-                    ["http_status", "valid", "good", "n_results"])
+                    ["http_status", "valid", "good", "n_results"], [F.min("requested_at").alias("first_requested")])
 
 
 def page_summary(listing: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
@@ -63,7 +63,7 @@ def page_summary(listing: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     in_prefix = {j: F.col("good") & (F.col("page") >= 1) & (F.col("page") <= j) for j in js}
     failed = F.col("http_status").isNull() | (F.col("http_status") != 200) | ~F.col("valid")
     reason = F.when(failed, F.lit("error")).otherwise(F.lit("empty"))
-    aggs = [F.count(F.lit(1)).cast("int").alias("pages_requested")]
+    aggs = [F.count(F.lit(1)).cast("int").alias("pages_requested"), F.min("first_requested").alias("started_at")]
     for j in js:
         aggs += [F.count(F.when(in_prefix[j], 1)).alias(f"good_{j}"),
                  F.sum(F.when(in_prefix[j], F.col("n_results")).otherwise(0)).alias(f"movies_{j}"),
@@ -77,9 +77,8 @@ def page_summary(listing: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
                          F.col("pages_kept") + 1)
     stop = (F.when(F.col("pages_kept") >= max_pages, F.lit("max_pages"))
             .otherwise(F.coalesce(after, F.lit("missing"))))
-    started = listing.groupBy(*_KEY).agg(F.min("requested_at").alias("started_at"))
-    return (per_key.select(*_KEY, "pages_requested", "pages_kept", movies.alias("movies"), stop.alias("stop_reason"))
-            .join(started, _KEY))
+    return per_key.select(*_KEY, "pages_requested", "pages_kept", movies.alias("movies"), stop.alias("stop_reason"),
+                          "started_at")
 
 
 def latest_pages(listing: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
@@ -211,9 +210,9 @@ def page_movies(listing: DataFrame) -> DataFrame:
 
 def rejected_bodies(listing: DataFrame) -> DataFrame:
     """Distinct responses whose body is null, empty, not valid JSON or not a JSON object."""
-    fetches = distinct_fetches(listing.select("fetch_id", "crawl_id", "genre_id", "page", "body"))
     v = J.parse("body")
-    return fetches.where(v.isNull() | ~J.is_object(v)).drop("body")
+    rejected = listing.where(v.isNull() | ~J.is_object(v))
+    return distinct_fetches(rejected.select("fetch_id", "crawl_id", "genre_id", "page"))
 
 
 QUARANTINE_REASONS = ["http_error", "no_body", "malformed_json", "no_results", "empty_results"]
@@ -248,14 +247,16 @@ def late_arrivals_daily(listing: DataFrame, late_after_seconds: int = 3600) -> D
 
 
 def schema_drift_report(listing: DataFrame, fields: list[str] = MOVIE_REPORT_FIELDS) -> DataFrame:
-    """Counts of JSON value kinds per movie field over all listed movies, to pin a read schema."""
-    fetches = distinct_fetches(listing.select("fetch_id", "body"))
+    """Counts of JSON value kinds per movie field over all listed movies, to pin a read schema.
+
+    Repeated log lines are removed after each movie is reduced to its kinds, so no body is shuffled.
+    """
     v = J.parse("body")
-    elements = fetches.select(F.explode(F.when(J.is_object(v), J.array_of(v, "$.results"))).alias("e"))
+    elements = listing.select("fetch_id", F.posexplode(F.when(J.is_object(v), J.array_of(v, "$.results"))).alias("pos", "e"))
     kinds = F.array(*[
         F.struct(F.lit(f).alias("field"),
                  F.coalesce(J.value_kind(F.variant_get(F.col("e"), f"$.{f}", "variant")),
                             F.lit("missing")).alias("kind"))
         for f in fields])
-    return (elements.select(F.inline(kinds))
-            .groupBy("field", "kind").agg(F.count(F.lit(1)).alias("n")))
+    return (elements.select("fetch_id", "pos", kinds.alias("kinds")).dropDuplicates(["fetch_id", "pos"])
+            .select(F.inline("kinds")).groupBy("field", "kind").agg(F.count(F.lit(1)).alias("n")))

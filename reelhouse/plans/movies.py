@@ -25,29 +25,45 @@ CURRENT_ORDER = [("crawled_at", "desc"), ("landed_at", "desc"), ("batch_id", "de
 COPY_KEY = ["source_file", "batch_id", "row_pos"]
 
 
-def current_movies(landed: DataFrame, columns: list[str] | None = None,
-                   with_counts: bool = False) -> DataFrame:
+def current_movies(landed: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per movie id: its preferred landed observation.
 
-    ``columns`` limits the carried values (column pruning reaches the scan); ``with_counts``
-    adds ``last_seen`` and ``n_observations``.
+    ``columns`` limits the carried values (column pruning reaches the scan).
     """
     columns = list(columns if columns is not None else MOVIE_COLUMNS)
-    carried = columns + (["crawled_at"] if with_counts and "crawled_at" not in columns else [])
-    needed = sorted({"id", *carried, *(c for c, _ in CURRENT_ORDER)})
-    extra = [F.count(F.lit(1)).alias("n_observations")] if with_counts else []
-    cur = pick_one(landed.select(*needed), ["id"], CURRENT_ORDER, carried, extra)
-    if with_counts:
-        cur = cur.withColumn("last_seen", F.col("crawled_at"))
-        if "crawled_at" not in columns:
-            cur = cur.drop("crawled_at")
-    return cur
+    needed = sorted({"id", *columns, *(c for c, _ in CURRENT_ORDER)})
+    return pick_one(landed.select(*needed), ["id"], CURRENT_ORDER, columns)
+
+
+STATE_COLUMNS = [*MOVIE_COLUMNS, *(c for c, _ in CURRENT_ORDER)]
+
+
+def movie_states(landed: DataFrame) -> DataFrame:
+    """One row per movie as the movie table keeps it.
+
+    Beside the current observation it holds what that was chosen by, and the movie's number of
+    landed rows by batch, so landings can be merged in any order and more than once.
+    """
+    per_batch = pick_one(landed.select("id", *STATE_COLUMNS), ["id", "batch_id"], CURRENT_ORDER,
+                         [c for c in STATE_COLUMNS if c != "batch_id"], [F.count(F.lit(1)).alias("n")])
+    by_batch = F.map_from_entries(F.collect_list(F.struct("batch_id", "n")))
+    return pick_one(per_batch, ["id"], CURRENT_ORDER, STATE_COLUMNS, [by_batch.alias("rows_by_batch")])
+
+
+def merge_movie_states(states: DataFrame) -> DataFrame:
+    """One state per movie out of several: the newest observation, and the most rows seen of each batch."""
+    seen = F.collect_list("rows_by_batch")
+    most = F.reduce(seen, seen[0], lambda a, b: F.map_zip_with(a, b, lambda _, x, y: F.greatest(x, y)))
+    return pick_one(states, ["id"], CURRENT_ORDER, STATE_COLUMNS, [most.alias("rows_by_batch")])
+
+
+def movies_of_states(states: DataFrame) -> DataFrame:
+    n = F.reduce(F.map_values("rows_by_batch"), F.lit(0).cast("long"), lambda a, b: a + b)
+    return states.select("id", *MOVIE_COLUMNS, utc(F.col("crawled_at")).alias("last_seen"), n.alias("n_observations"))
 
 
 def movie_current(landed: DataFrame) -> DataFrame:
-    cur = current_movies(landed, MOVIE_COLUMNS, with_counts=True)
-    return cur.select("id", *MOVIE_COLUMNS, utc(F.col("last_seen")).alias("last_seen"),
-                      "n_observations")
+    return movies_of_states(movie_states(landed))
 
 
 def distinct_copies(landed: DataFrame) -> DataFrame:

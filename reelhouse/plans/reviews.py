@@ -37,18 +37,26 @@ def _ts(name: str):
     return utc(F.col(name)).alias(name)
 
 
-def reviews_current(reviews: DataFrame) -> DataFrame:
-    """Current version of every review with the number of distinct ``updated_at`` values seen.
+def review_states(reviews: DataFrame) -> DataFrame:
+    """One row per review as the review table keeps it: the current version and all update times seen."""
+    return pick_one(reviews.select(*REVIEW_COLUMNS), ["review_id"], VERSION_ORDER,
+                    extra_aggs=[F.collect_set("updated_at").alias("update_times")])
 
-    Whole-row repeats are collapsed first (one row per review and update time), so the version
-    count is a plain count in the same aggregation that picks the current row.
-    """
-    distinct_versions = pick_one(reviews, ["review_id", "updated_at"], [("fetched_at", "desc")])
-    cols = [c for c in REVIEW_COLUMNS if c != "review_id"]
-    cur = pick_one(distinct_versions, ["review_id"], VERSION_ORDER, cols,
-                   [F.count(F.lit(1)).cast("int").alias("versions")])
-    return cur.select("review_id", "movie_id", "language", "page", "position", "author", "rating", "content",
-                      _ts("created_at"), _ts("updated_at"), _ts("fetched_at"), "versions")
+
+def merge_review_states(states: DataFrame) -> DataFrame:
+    """One state per review out of several: the newest version, and the update times of all."""
+    times = F.array_distinct(F.flatten(F.collect_list("update_times")))
+    return pick_one(states, ["review_id"], VERSION_ORDER, REVIEW_COLUMNS[1:], [times.alias("update_times")])
+
+
+def reviews_of_states(states: DataFrame) -> DataFrame:
+    return states.select("review_id", "movie_id", "language", "page", "position", "author", "rating", "content",
+                         _ts("created_at"), _ts("updated_at"), _ts("fetched_at"), F.size("update_times").alias("versions"))
+
+
+def reviews_current(reviews: DataFrame) -> DataFrame:
+    """Current version of every review with the number of distinct ``updated_at`` values seen."""
+    return reviews_of_states(review_states(reviews))
 
 
 def review_edit_log(reviews: DataFrame) -> DataFrame:

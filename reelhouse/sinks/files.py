@@ -55,36 +55,47 @@ def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     return df
 
 
-KEY_BUCKET = "key_bucket"
+KEY_BUCKET, BUCKETS = "key_bucket", "key_buckets"
 
 
 def key_bucket(keys: list[str], buckets: int):
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def merge_by_key(updates: DataFrame, path: str, keys: list[str], buckets: int = 64) -> DataFrame:
+def merge_by_key(updates: DataFrame, path: str, keys: list[str], buckets: int = 64,
+                 resolve: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """MERGE ``updates`` into the Parquet table at ``path``: matched keys replaced, new keys added.
 
+    ``resolve`` decides instead what stays of matched keys: it takes the rows of the table and of the
+    updates together and returns one row per key.
+
     The table is partitioned by a hash bucket of the key. A merge reads and rewrites only the
     buckets its updates touch (the touched bucket numbers, at most ``buckets`` of them, select
-    partitions to read), so a small update does not rewrite the whole table. The merged buckets
+    partitions to read), so a small update does not rewrite the whole table. The number of buckets
+    is stored with the rows; ``buckets`` counts only for a new table. The merged buckets
     are checkpointed (in the cluster's shared checkpoint folder) before they replace their
     partitions, because Spark cannot overwrite files the same plan still reads. Returns the
-    table without the bucket column.
+    table without the bucket columns.
     """
     spark = updates.sparkSession
-    staged = updates.withColumn(KEY_BUCKET, key_bucket(keys, buckets))
     current = read_if_exists(spark, path)
+    if current is not None:
+        buckets = current.select(BUCKETS).first()[0]
+    placed = {KEY_BUCKET: key_bucket(keys, buckets), BUCKETS: F.lit(buckets)}
     if current is None:
-        merged = staged
+        merged = updates.withColumns(placed)
     else:
         checkpoint_dir(spark)
-        touched = [r[0] for r in staged.select(KEY_BUCKET).distinct().collect()]
-        existing = current.where(F.col(KEY_BUCKET).isin(touched))
-        kept = existing.join(staged.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(staged.select(*existing.columns)).checkpoint()
-    write_partitions(merged, path, [KEY_BUCKET])
-    return spark.read.parquet(path).drop(KEY_BUCKET)
+        touched = [r[0] for r in updates.select(placed[KEY_BUCKET]).distinct().collect()]
+        existing = current.where(F.col(KEY_BUCKET).isin(touched)).drop(KEY_BUCKET, BUCKETS)
+        if resolve:
+            merged = resolve(existing.unionByName(updates))
+        else:
+            merged = existing.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
+        merged = merged.withColumns(placed).checkpoint()
+    # Few files per bucket; a bucket too large for one task is split.
+    write_partitions(merged.hint("rebalance", F.col(KEY_BUCKET)), path, [KEY_BUCKET])
+    return spark.read.parquet(path).drop(KEY_BUCKET, BUCKETS)
 
 
 def overwrite_table(df: DataFrame, name: str, path: str | None = None) -> None:

@@ -4,7 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from reelhouse.plans import listing, load
+from reelhouse.plans import listing, load, movies, reviews
 from reelhouse.sinks.files import merge_by_key, verified_partition_write, write_partitions
 
 
@@ -87,6 +87,35 @@ def landed(spark, rows):
     return spark.createDataFrame(full, schema)
 
 
+def test_merge_keeps_the_bucket_count_of_the_table(spark):
+    path = tempfile.mkdtemp(prefix="rh-merge-") + "/t"
+    rows = spark.createDataFrame([(i, "a") for i in range(20)], "id long, v string")
+    merge_by_key(rows, path, ["id"], buckets=4)
+    assert merge_by_key(rows, path, ["id"], buckets=7).count() == 20
+
+
+def test_older_landing_never_replaces_a_newer_movie(spark):
+    path = tempfile.mkdtemp(prefix="rh-merge-") + "/t"
+    old = landed(spark, [("f", 1, 0, 10), ("f", 1, 0, 10), ("f", 1, 1, 11)]).withColumn("title", F.lit("old"))
+    new = landed(spark, [("f", 2, 0, 10)]).withColumn("title", F.lit("new"))
+    for update in (new, old, old):  # the second landing is merged twice and still counts once
+        table = merge_by_key(movies.movie_states(update), path, ["id"], resolve=movies.merge_movie_states)
+    got = {r.id: (r.title, r.n_observations) for r in movies.movies_of_states(table).collect()}
+    assert got == {10: ("new", 3), 11: ("old", 1)}
+
+
+def test_older_fetch_never_replaces_a_newer_review(spark):
+    """Reviews made up for the test: one review, edited once."""
+    path = tempfile.mkdtemp(prefix="rh-merge-") + "/t"
+    schema = ("review_id string, movie_id long, language string, page int, position int, author string, rating double, "
+              "content string, created_at timestamp_ntz, updated_at timestamp_ntz, fetched_at timestamp_ntz")
+    version = lambda day, text: spark.createDataFrame(
+        [("r", 1, "en-US", 1, 1, "a", 5.0, text, dt.datetime(2024, 1, 1), dt.datetime(2024, 1, day), dt.datetime(2024, 1, day))], schema)
+    for update in (version(9, "new"), version(2, "old"), version(2, "old")):
+        table = merge_by_key(reviews.review_states(update), path, ["review_id"], resolve=reviews.merge_review_states)
+    assert [(r.content, r.versions) for r in reviews.reviews_of_states(table).collect()] == [("new", 2)]
+
+
 def test_manifest_load_reports_failures_and_keeps_going(spark):
     files = landed(spark, [("movies_a.parquet", 1, 0, 10),
                            ("movies_a.parquet", 2, 0, 11), ("movies_a.parquet", 2, 1, 12),
