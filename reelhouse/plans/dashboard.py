@@ -2,8 +2,8 @@
 
 A movie counts once per genre however often it landed: metrics start from the current row of
 each movie (see ``movies.current_movies``) and a genre's movies are those whose current
-``genre_ids`` hold the genre id. The catalog side is a handful of genres, so it is broadcast
-after a row-count check.
+``genre_ids`` hold the genre id. The catalog side is one response's handful of genres, so it is
+broadcast.
 """
 
 from __future__ import annotations

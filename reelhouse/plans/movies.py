@@ -74,9 +74,8 @@ def distinct_copies(landed: DataFrame) -> DataFrame:
 def file_contents(landed: DataFrame) -> DataFrame:
     """Each file's content as it stands: rows of its newest landing batch, copies once.
 
-    The newest batch per file is a small aggregation (one row per file), broadcast after a size
-    check into a semi-join, so a large file is never gathered into one task; the rows are
-    shuffled once, by the copy key, to collapse copies.
+    The newest batch per file is a small aggregation (one row per file) that Spark broadcasts into
+    a semi-join while it is small; the rows are shuffled by the copy key to collapse copies.
     """
     batches = (landed.select("source_file", "batch_id", "landed_at")
                .groupBy("source_file")
