@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.batches import pieces, runs
 
-NONE = np.int64(1 << 40)  # the rank of a pair that doesn't merge
+NONE = np.int64(1 << 31)  # the rank of a pair that doesn't merge
 KNOWN_PIECES = 400_000
 LETTER, NUMBER, SPACE, OTHER = range(4)
 
@@ -171,16 +171,18 @@ class Vocabulary:
         before[:, 0] = width
         symbols = np.hstack([symbols, np.full((n, 1), -1, np.int64)])
         # A leaf holds its pair's rank and then its place, so that the smallest is the leftmost of the lowest rank.
-        tree = np.full((n, 2 * width), NONE << 20, np.int64)
+        # The place gets as many bits as the width needs.
+        none = NONE << level
+        tree = np.full((n, 2 * width), none, np.int64)
         place = np.arange(width)
-        tree[:, width:] = self.rank(symbols[:, :width], symbols[np.arange(n)[:, None], after[:, :width]]) * (1 << 20) + place
+        tree[:, width:] = self.rank(symbols[:, :width], symbols[np.arange(n)[:, None], after[:, :width]]) * width + place
         for h in range(level - 1, -1, -1):
             a = 1 << h
             tree[:, a : 2 * a] = np.minimum(tree[:, 2 * a : 4 * a : 2], tree[:, 2 * a + 1 : 4 * a : 2])
         rows = np.arange(n)
-        while len(rows := rows[tree[rows, 1] < NONE << 20]):
+        while len(rows := rows[tree[rows, 1] < none]):
             root = tree[rows, 1]
-            at, rank = root & ((1 << 20) - 1), root >> 20
+            at, rank = root & (width - 1), root >> level
             gone = after[rows, at]
             then, prior = after[rows, gone], before[rows, at]
             symbols[rows, at] = self.merged[rank]
@@ -189,10 +191,10 @@ class Vocabulary:
             before[rows, then] = at
             here = self.rank(symbols[rows, at], symbols[rows, then])
             left = self.rank(symbols[rows, prior], symbols[rows, at])
-            tree[rows, width + gone] = NONE << 20
-            tree[rows, width + at] = here * (1 << 20) + at
+            tree[rows, width + gone] = none
+            tree[rows, width + at] = here * width + at
             real = prior < width
-            tree[rows[real], width + prior[real]] = left[real] * (1 << 20) + prior[real]
+            tree[rows[real], width + prior[real]] = left[real] * width + prior[real]
             prior = np.where(real, prior, at)
             for changed in (gone, at, prior):
                 node = (width + changed) >> 1

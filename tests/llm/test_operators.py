@@ -162,6 +162,14 @@ def test_bpe_matches_the_library(docs):
         assert r["decoded_sha256"] == sha256(library.decode(ids, skip_special_tokens=False))
 
 
+def test_bpe_of_a_very_long_run_of_letters():
+    # Made-up text: no two of its first 2**20 letters merge, those after them do.
+    text = "Q" * (2**20 + 1) + "international"
+    ids, counts = bpe.Vocabulary(VOCABULARY).encode([text])
+    assert ids.tolist() == Tokenizer.from_file(VOCABULARY).encode(text, add_special_tokens=False).ids
+    assert counts.tolist() == [len(ids)]
+
+
 def test_bpe_arrays_decode_to_the_text(docs):
     texts = texts_of(docs)
     encoded = bpe.encode_texts(docs, VOCABULARY).select("doc_id", "token_ids")
