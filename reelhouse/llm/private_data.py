@@ -1,8 +1,8 @@
 """Find personal data, and terms that give away whom a text is about.
 
-Identifiers such as e-mail addresses are found by pattern. A term next to one can reveal it even
+Identifiers such as e-mail addresses are found by pattern. A term in the same text can reveal one even
 when the identifier itself is removed. How strongly it does is estimated from the corpus: of all
-texts with the term, the share that names the same identifier near it.
+different texts with the term, the share that names the same identifier.
 """
 
 from __future__ import annotations
@@ -11,8 +11,8 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +28,6 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 WORD = re.compile(r"[^\W\d_]{4,}")
 NOT_DIGITS = re.compile(r"[^0-9]")
-NEAR = 80  # code points on either side of an identifier
 TERMS_AT_ONCE = 200_000
 
 
@@ -63,59 +62,68 @@ def written(spans: list[tuple[str, int, int]]) -> str:
     return ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
 
 
-def terms_near(text: str, start: int, end: int) -> set[str]:
-    """Whole words near a span, in lower case; words cut by the edge of the neighbourhood don't count."""
-    left, right = max(0, start - NEAR), min(len(text), end + NEAR)
-    words = {m[0].lower() for m in WORD.finditer(text, left, start) if m.start() > left or left == 0}
-    return words | {m[0].lower() for m in WORD.finditer(text, end, right) if m.end() < right or right == len(text)}
+def terms_outside(text: str, spans: list[tuple[str, int, int]]) -> set[str]:
+    """Words of a text, in lower case, that stand outside of its identifiers."""
+    words, done = set(), 0
+    for start, end in sorted((a, b) for _, a, b in spans):
+        words.update(WORD.findall(text, done, max(done, start)))
+        done = max(done, end)
+    return {w.lower() for w in words.union(WORD.findall(text, done))}
 
 
-def _neighbours(texts: DataFrame) -> DataFrame:
-    """How many texts have a term near each identifier. Copies of a passage count once."""
-    def near(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = {(text[a:b].lower(), term, hash_of(text[max(0, a - NEAR) : b + NEAR]))
-                    for text in batch["text"] if text for _, a, b in identifiers(text) for term in terms_near(text, a, b)}
-            yield pd.DataFrame(list(rows), columns=["entity", "term", "passage"])
-
-    return texts.mapInPandas(near, "entity string, term string, passage long").distinct().groupBy("entity", "term").agg(F.count("*").alias("together"))
+def _searched(texts: DataFrame) -> DataFrame:
+    """In how many texts each term occurs, summed up in each task first, and what stands in each text with identifiers.
 
+    Rows have either ``term`` and ``n`` or ``entities`` and ``terms``. The term "" counts all texts.
+    """
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = pa.schema([("term", pa.string()), ("n", pa.int64()), ("entities", pa.list_(pa.string())), ("terms", pa.list_(pa.string()))])
+        found: Counter[str] = Counter()
 
-def hash_of(passage: str) -> int:
-    return int(pd.util.hash_array(np.array([passage], object))[0].astype(np.int64))
-
+        def counts() -> pa.RecordBatch:
+            none = [None] * len(found)
+            return pa.RecordBatch.from_pydict({"term": list(found), "n": list(found.values()), "entities": none, "terms": none}, kinds)
 
-def _term_counts(texts: DataFrame) -> DataFrame:
-    """In how many texts each term occurs, summed up in each task first."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found: Counter[str] = Counter()
         for batch in batches:
-            for text in batch["text"]:
-                found.update({w.lower() for w in set(WORD.findall(text or ""))})
+            held = []
+            for text in batch.column("text").to_pylist():
+                spans = identifiers(text)
+                terms = terms_outside(text, spans)
+                found.update(terms)
+                if spans:
+                    held.append((list({text[a:b].lower() for _, a, b in spans}), list(terms)))
+            found[""] += batch.num_rows
+            none = [None] * len(held)
+            yield pa.RecordBatch.from_pydict({"term": none, "n": none, "entities": [e for e, _ in held], "terms": [t for _, t in held]}, kinds)
             if len(found) > TERMS_AT_ONCE:
-                yield pd.DataFrame(list(found.items()), columns=["term", "n"])
+                yield counts()
                 found.clear()
-        yield pd.DataFrame(list(found.items()), columns=["term", "n"])
+        yield counts()
 
-    return texts.mapInPandas(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(search, "term string, n long, entities array<string>, terms array<string>")
 
 
 def revealing_terms(docs: DataFrame, text_col: str = "text", least_share: float = 0.5, least_passages: int = 3) -> DataFrame:
     """Terms that disclose an identifier: (term, entity, together, n, bits).
 
-    A term discloses an identifier when at least ``least_passages`` different passages have both
-    and these are at least ``least_share`` of the texts with the term. ``bits`` is their pointwise mutual information: how much
+    A term discloses an identifier when at least ``least_passages`` different texts have both
+    and these are at least ``least_share`` of the different texts with the term. Copies of a text count
+    once on both sides. ``bits`` is their pointwise mutual information: how much
     seeing the term tells about the identifier.
     """
-    texts = docs.select(F.col(text_col).cast("string").alias("text"))
-    total = docs.count()
-    path = new_run_dir(docs.sparkSession, "terms_near_identifiers")  # used twice, so it isn't searched for twice
-    _neighbours(texts).where(F.col("together") >= least_passages).write.parquet(path)
-    near = docs.sparkSession.read.parquet(path)
-    spread = near.groupBy("entity").agg(F.max("together").alias("seen"))
-    return (near.join(_term_counts(texts), "term").where(F.col("together") >= least_share * F.col("n"))
-                .join(spread, "entity")
-                .select("term", "entity", "together", "n", F.log2(F.col("together") * total / (F.col("n") * F.col("seen"))).alias("bits")))
+    spark = docs.sparkSession
+    texts = docs.select(F.col(text_col).cast("string").alias("text")).where("text != ''").distinct()
+    path = new_run_dir(spark, "terms_and_identifiers")  # used several times, so texts aren't searched again
+    _searched(texts).write.parquet(path)
+    searched = spark.read.parquet(path)
+    counts = searched.where("term is not null").groupBy("term").agg(F.sum("n").alias("n"))
+    total = counts.where("term = ''").agg(F.coalesce(F.max("n"), F.lit(0))).first()[0]
+    named = searched.where("entities is not null").select(F.explode("entities").alias("entity"), "terms")
+    spread = named.groupBy("entity").agg(F.count("*").alias("seen")).where(F.col("seen") >= least_passages)
+    together = (named.join(spread, "entity").select("entity", "seen", F.explode("terms").alias("term"))
+                     .groupBy("entity", "seen", "term").agg(F.count("*").alias("together")).where(F.col("together") >= least_passages))
+    return (together.join(counts, "term").where(F.col("together") >= least_share * F.col("n"))
+                    .select("term", "entity", "together", "n", F.log2(F.col("together") * total / (F.col("n") * F.col("seen"))).alias("bits")))
 
 
 def _term_spans(text: str, terms: frozenset[str]) -> list[tuple[str, int, int]]:

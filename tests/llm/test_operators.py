@@ -264,6 +264,14 @@ def test_terms_that_reveal_an_identifier_are_removed(spark):
     assert "zebulon" not in clean[0] and "[email]" in clean[0] and clean[16] is None
 
 
+def test_terms_are_found_in_copied_texts(spark):
+    # Invented people and addresses.
+    notes = [f"Note {i} from zebulon at z@ship.example" for i in range(3)]
+    docs = spark.createDataFrame([(t,) for t in notes * 10], "text string")
+    found = {r["term"]: (r["together"], r["n"]) for r in private_data.revealing_terms(docs).collect()}
+    assert found["zebulon"] == (3, 3)
+
+
 def test_empty_tables(spark, no_docs, tmp_path):
     warc.write_archive(no_docs, str(tmp_path), "doc_id", "lang", "text")
     outputs = [warc.read_index(spark, str(tmp_path)), exact_dedup.exact_duplicates(no_docs), mixing.mix_sources(no_docs, {"a": 1.0}),
