@@ -272,6 +272,14 @@ def test_terms_are_found_in_copied_texts(spark):
     assert found["zebulon"] == (3, 3)
 
 
+def test_short_terms_far_from_an_identifier_are_found(spark):
+    # Invented people and addresses.
+    far = " ".join(["the sea is wide"] * 30)
+    rows = [(f"Kim {far} {i} k@ship.example",) for i in range(3)] + [(f"{far} {i}",) for i in range(9)]
+    found = {r["term"] for r in private_data.revealing_terms(spark.createDataFrame(rows, "text string")).collect()}
+    assert found == {"kim"}
+
+
 def test_empty_tables(spark, no_docs, tmp_path):
     warc.write_archive(no_docs, str(tmp_path), "doc_id", "lang", "text")
     outputs = [warc.read_index(spark, str(tmp_path)), exact_dedup.exact_duplicates(no_docs), mixing.mix_sources(no_docs, {"a": 1.0}),
