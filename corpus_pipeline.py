@@ -21,8 +21,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFra
 
 def without_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    dropped = exact_dedup.exact_duplicates(docs, keep="largest").where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return exact_dedup.one_per_text(docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -36,8 +35,9 @@ def mixed(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
     No document is dropped or repeated. Files and the rows in them come in the order of the mix.
     """
-    order = mixing.mix_sources(docs, mixing.tempered_weights(docs)).select("doc_id", "position")
-    return docs.join(order, "doc_id").repartitionByRange("position").sortWithinPartitions("position").select(docs.columns)
+    rows = docs.select("doc_id", "source", F.struct(*docs.columns).alias("row"))
+    order = mixing.mix_sources(rows, mixing.tempered_weights(docs), carry=["row"])
+    return order.repartitionByRange("position").sortWithinPartitions("position").select("row.*")
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

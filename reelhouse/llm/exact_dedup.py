@@ -56,3 +56,14 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         F.col("id").alias(id_col), "keep_id", "group_size",
         F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def one_per_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The row with the largest id of each group of equal texts, as ``exact_duplicates`` groups them.
+
+    Exactly one row stays, also where ids are null or rows are repeated whole. Each task sends one row of a group at most.
+    """
+    text = normalised(F.col(text_col))
+    rows = docs.select(F.sha2(text, 256).alias("digest"), F.xxhash64(text).alias("check"),
+                       F.struct(F.col(id_col).alias("id"), F.struct(*docs.columns).alias("row")).alias("held"))
+    return rows.groupBy("digest", "check").agg(F.max("held").alias("held")).select("held.row.*")

@@ -10,7 +10,7 @@ repeats after D slots, so one period of it serves any amount of data.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
 import pandas as pd
@@ -84,7 +84,8 @@ def tempered_weights(docs: DataFrame, source_col: str = "source", power: float =
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str, float], id_col: str = "doc_id", source_col: str = "source",
-                block_rows: int = 8, rest_weight: float | None = None, slots: int = 1000, seed: int = 17) -> DataFrame:
+                block_rows: int = 8, rest_weight: float | None = None, slots: int = 1000, seed: int = 17,
+                carry: Sequence[str] = ()) -> DataFrame:
     """Give every row of ``docs`` its place in an order that follows ``weights``.
 
     Returns ``id_col``, ``source_col``, ``lane``, ``block`` (number of the row's block within its
@@ -93,6 +94,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float], id_col: str = "do
     weights. Sources without a weight, null ones included, share the lane ``(rest)``, whose weight is
     ``rest_weight``, or the smallest one given. Within a source, rows come in a fixed random
     order. An empty table gives an empty result. Rows that are equal in id and source may swap places.
+    The columns in ``carry`` come along with their rows, so that ids may be null or repeated.
     """
     if len(weights) >= slots or any(w <= 0 for w in weights.values()):
         raise ValueError("weights must be positive and fewer than slots")
@@ -100,9 +102,11 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float], id_col: str = "do
     weights = dict(weights) | {REST: rest_weight or min(weights.values(), default=1.0)}
     source = F.col(source_col).cast("string")
     named = F.create_map(*[F.lit(x) for k in weights for x in (k, k)])
+    carried = {f"carried_{i}": c for i, c in enumerate(carry)}
     rows = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
                        F.coalesce(F.element_at(named, source), F.lit(REST)).alias("lane"),
-                       F.xxhash64(F.lit(seed), F.col(id_col)).alias("shuffled"))
+                       F.xxhash64(F.lit(seed), F.col(id_col)).alias("shuffled"),
+                       *[F.col(c).alias(own) for own, c in carried.items()])
     # Rows are numbered within buckets of their lane, so that no task holds a whole source.
     total = docs.count()
     buckets = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), total // 50_000)
@@ -115,7 +119,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float], id_col: str = "do
     schedule = spark.createDataFrame(
         pd.DataFrame(phases(units, blocks), columns=["lane", "first", "end", "units", "k", "slot", "slots"]),
         "lane string, first long, end long, units long, k long, slot long, slots long")
-    place = F.row_number().over(Window.partitionBy("lane", "bucket").orderBy("shuffled", "id")) - 1
+    place = F.row_number().over(Window.partitionBy("lane", "bucket").orderBy("shuffled", "id", *carried)) - 1
     numbered = (rows.withColumn("place", place).join(offsets, ["lane", "bucket"])
                     .withColumn("place", F.col("place") + F.col("offset"))
                     .withColumn("block", F.floor(F.col("place") / block_rows)))
@@ -129,4 +133,4 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float], id_col: str = "do
                     .withColumn("slot", slot)
                     .select(F.col("id").alias(id_col), F.col("source").alias(source_col), "lane", "block", "slot",
                             (F.col("slot") * block_rows + F.col("place") % block_rows).alias("position"),
-                            F.element_at(share, F.col("lane")).alias("target_share")))
+                            F.element_at(share, F.col("lane")).alias("target_share"), *[F.col(own).alias(c) for own, c in carried.items()]))
