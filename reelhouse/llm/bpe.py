@@ -26,6 +26,7 @@ from reelhouse.llm.batches import pieces, runs
 
 NONE = np.int64(1 << 31)  # the rank of a pair that doesn't merge
 KNOWN_PIECES = 400_000
+FEW_PIECES = 24  # so few pieces of a size are merged one by one
 LETTER, NUMBER, SPACE, OTHER = range(4)
 
 
@@ -107,6 +108,7 @@ class Vocabulary:
         for token, i in added.items():
             words[i] = token.encode()
         self.words = words
+        self.pair_ranks: dict[int, int] = {}
         self._forget()
 
     def _forget(self) -> None:
@@ -148,6 +150,11 @@ class Vocabulary:
             step = max(1, (1 << 18) >> level)
             for i in range(0, len(own), step):
                 part = own[i : i + step]
+                if len(part) < FEW_PIECES:
+                    single = [self._merge_one(words[j]) for j in part]
+                    counts[part] = [len(s) for s in single]
+                    found.append((part, np.concatenate(single)))
+                    continue
                 ids = self._merge([words[j] for j in part], sizes[part], level)
                 kept = ids >= 0
                 counts[part] = kept.sum(axis=1)
@@ -158,6 +165,48 @@ class Vocabulary:
             out[np.repeat(starts[part], counts[part]) + runs(counts[part])] = ids
         return out, counts
 
+    def _merge_one(self, word: bytes) -> np.ndarray:
+        """Ids of one piece. The same tree as in ``_merge``, in lists, as array calls on one row cost more than the work."""
+        if not self.pair_ranks:
+            self.pair_ranks = dict(zip(self.pairs.tolist(), self.ranks.tolist(), strict=True))
+        ranks, merged, size, never = self.pair_ranks, self.merged, len(word), int(NONE)
+        symbols = self.byte_ids[np.frombuffer(word, np.uint8)].tolist()
+        level = max(size - 1, 1).bit_length()
+        width = 1 << level
+        none = never << level
+        leaves = np.full(width, none, np.int64)
+        known = np.array(symbols, np.int64)
+        leaves[: size - 1] = self.rank(known[:-1], known[1:]) * width + np.arange(size - 1)
+        rows = [leaves]
+        while len(rows[-1]) > 1:
+            rows.append(np.minimum(rows[-1][::2], rows[-1][1::2]))
+        tree = [none, *np.concatenate(rows[::-1]).tolist()]
+        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+        while tree[1] < none:
+            at, rank = tree[1] & (width - 1), tree[1] >> level
+            gone = after[at]
+            then, prior = after[gone], before[at]
+            symbols[at] = new = int(merged[rank])
+            symbols[gone] = -1
+            after[at] = then
+            changed = [(gone, none), (at, none)]
+            if then < size:
+                before[then] = at
+                changed[1] = (at, ranks.get(new << 32 | symbols[then], never) * width + at)
+            if prior >= 0:
+                changed.append((prior, ranks.get(symbols[prior] << 32 | new, never) * width + prior))
+            for place, value in changed:
+                node = width + place
+                while tree[node] != value:
+                    tree[node] = value
+                    if node == 1:
+                        break
+                    other = tree[node ^ 1]
+                    value = value if value < other else other
+                    node >>= 1
+        ids = np.array(symbols, np.int64)
+        return ids[ids >= 0]
+
     def _merge(self, words: list[bytes], sizes: np.ndarray, level: int) -> np.ndarray:
         """Ids of pieces of up to 2**level bytes, a row each, with -1 where a symbol was merged away."""
         n, width = len(words), 1 << level
@@ -223,8 +272,9 @@ class Vocabulary:
         stops = np.cumsum(sizes) - sizes
         starts = split_points(code, stops) if len(code) else np.empty(0, np.int64)
         bounds = [*starts.tolist(), len(code)]
-        which, distinct = pd.factorize(np.array([whole[a:b] for a, b in zip(bounds, bounds[1:], strict=False)], object))
-        ids, first, counts = self.lookup(distinct.tolist())
+        distinct: dict[str, int] = {}
+        which = np.array([distinct.setdefault(whole[a:b], len(distinct)) for a, b in zip(bounds, bounds[1:], strict=False)], np.int64)
+        ids, first, counts = self.lookup(list(distinct))
         out = ids[np.repeat(first[which], counts[which]) + runs(counts[which])] if len(which) else np.empty(0, np.int64)
         # Pieces of each part, then ids of each part.
         until = np.append(0, np.cumsum(counts[which]) if len(which) else [])

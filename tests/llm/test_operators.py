@@ -3,9 +3,11 @@
 import base64
 import hashlib
 import os
+import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -170,6 +172,21 @@ def test_bpe_of_a_very_long_run_of_letters():
     assert counts.tolist() == [len(ids)]
 
 
+def test_bpe_of_a_long_run_that_merges_all_over():
+    # Made-up text, as an encoded picture in a page would be.
+    text = "".join(random.Random(5).choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", k=300_000))
+    ids, _ = bpe.Vocabulary(VOCABULARY).encode([text])
+    assert ids.tolist() == Tokenizer.from_file(VOCABULARY).encode(text, add_special_tokens=False).ids
+
+
+def test_bpe_keeps_texts_with_nul_apart():
+    texts = ["x.\0.", "y.", "x\0", "x", "\0\0", "\0"]
+    library = Tokenizer.from_file(VOCABULARY)
+    ids, counts = bpe.Vocabulary(VOCABULARY).encode(texts)
+    parts = np.split(ids, np.cumsum(counts)[:-1])
+    assert [p.tolist() for p in parts] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_bpe_arrays_decode_to_the_text(docs):
     texts = texts_of(docs)
     encoded = bpe.encode_texts(docs, VOCABULARY).select("doc_id", "token_ids")
