@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import bpe, exact_dedup, license_scan, lm_scoring, mixing, ngram_join, private_data, quality, warc
+from reelhouse.llm import (bpe, exact_dedup, host_rules, license_scan, lm_scoring, mixing, ngram_join, private_data, quality, vector_codes, warc,
+                           whitening)
 from reelhouse.session import new_run_dir
 
 
@@ -73,3 +74,20 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     """Personal identifiers and revealing terms in every document."""
     found = private_data.find_private_data(read(spark, base_dir, "documents").select("doc_id", "text")).drop("text")
     return found.withColumn("base_sha256", F.sha2("base_spans", 256)).drop("base_spans")
+
+
+def compressed_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A short code for every embedding, and how far it is from it."""
+    return vector_codes.compress(read(spark, base_dir, "embeddings")).select("vec_id", "code", "error", "label_error", "codebooks_sha256")
+
+
+def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding on its 32 principal components, scaled to variance one."""
+    return whitening.whiten(read(spark, base_dir, "embeddings"))
+
+
+def host_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rule measures of every document, and whether it and its source are good enough to keep it."""
+    found = host_rules.apply_rules(read(spark, base_dir, "documents"))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+                        "n_lines", "failed_rules", "host", "host_rate")
