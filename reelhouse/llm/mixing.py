@@ -1,91 +1,65 @@
 """Interleave sources so that every prefix of the order follows target weights.
 
-Each source gets units, which are its blocks in one period. Block k of a source with u units is
-released at slot floor(k * D / u) of a period of D slots and due at slot ceil((k + 1) * D / u).
-Filling every slot with the released block that is due first keeps each source less than one
-block away from its share at every slot. As the weights sum to one, the schedule
-repeats after D slots, so one period of it serves any amount of data.
+Rows are dealt in blocks. With weight w, block k of a source is released at time k / w and due at (k + 1) / w, where the
+weights sum to one and each slot takes one block and one unit of time. Filling every slot with the released block that is
+due first keeps each source less than one block away from its share. When a source runs out, time passes faster, so
+that the others share its slots by their weights.
 """
 
 from __future__ import annotations
 
 import heapq
 from collections.abc import Mapping, Sequence
-from fractions import Fraction
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 REST = "(rest)"
+MOST_BLOCKS = 1_000_000
 
 
-def whole_units(weights: Mapping[str, float], slots: int) -> dict[str, int]:
-    """Share ``slots`` out by weight, at least one each, by the largest remainders."""
-    total = sum(weights.values())
-    exact = {k: w / total * (slots - len(weights)) for k, w in weights.items()}
-    units = {k: int(x) + 1 for k, x in exact.items()}
-    by_remainder = sorted(exact, key=lambda k: (int(exact[k]) - exact[k], k))
-    for k in by_remainder[: slots - sum(units.values())]:
-        units[k] += 1
-    return units
+def schedule(weights: Mapping[str, float], blocks: Mapping[str, int]) -> pd.DataFrame:
+    """The ``lane`` and ``block`` of every slot, by the earliest deadline among released blocks.
 
-
-def one_period(units: Mapping[str, int]) -> list[tuple[str, int]]:
-    """The lane and block number within the period for each slot, earliest deadline first."""
-    slots = sum(units.values())
-    release = lambda lane, k: k * slots // units[lane]
-    due = lambda lane, k: -(-(k + 1) * slots // units[lane])
-    waiting = [(0, lane, 0) for lane in units]
-    heapq.heapify(waiting)
-    ready: list[tuple[int, str, int]] = []
-    order = []
-    for slot in range(slots):
-        while waiting and waiting[0][0] <= slot:
-            _, lane, k = heapq.heappop(waiting)
-            heapq.heappush(ready, (due(lane, k), lane, k))
-        _, lane, k = heapq.heappop(ready)
-        order.append((lane, k))
-        if k + 1 < units[lane]:
-            heapq.heappush(waiting, (release(lane, k + 1), lane, k + 1))
-    return order
-
-
-def phases(units: Mapping[str, int], blocks: Mapping[str, int]) -> list[dict]:
-    """Where each lane's blocks go until all are placed.
-
-    A phase repeats one period until some lane runs out; the others then share its slots by their weights.
-    Returns one row per phase, lane and block within the period: ``first`` and ``end`` are the lane's
-    blocks in the phase, ``units`` its blocks a period, ``slot`` the slot of the first period and
-    ``slots`` the length of a period.
-    """
-    left, done, start, rows = dict(blocks), dict.fromkeys(blocks, 0), 0, []
-    while active := {k: units[k] for k, n in left.items() if n}:
-        period = one_period(active)
-        rounds = min(-(-left[k] // u) for k, u in active.items())
-        taken = {k: min(left[k], rounds * u) for k, u in active.items()}
-        rows += [{"lane": lane, "first": done[lane], "end": done[lane] + taken[lane], "units": active[lane],
-                  "k": k, "slot": start + i, "slots": len(period)} for i, (lane, k) in enumerate(period)]
-        for k, n in taken.items():
-            left[k] -= n
-            done[k] += n
-        start += rounds * len(period)
-    return rows
-
-
-def tempered_weights(docs: DataFrame, source_col: str = "source", power: float = 0.5, lanes: int = 100) -> dict[str, float]:
-    """Weights that grow as the ``power`` of each source's rows, so that small sources gain.
-
-    The ``lanes`` largest sources get a weight each; all others share one, so the result stays small.
+    Times are multiples of the unit 1 / (sum of weights), and a block's are computed from its number, so errors
+    don't add up. Equal deadlines go by the lane's name.
     """
+    lanes = sorted(k for k, n in blocks.items() if n)
+    share = np.array([weights[k] for k in lanes], float)
+    share, left = (share / share.sum()).tolist() if lanes else [], [blocks[k] for k in lanes]
+    waiting = [(0.0, i, 0) for i in range(len(lanes))]
+    ready: list[tuple[float, int, int]] = []
+    now, active, step, order = 0.0, 1.0, 1.0, []
+    while waiting or ready:
+        # A block that is released within this slot may already take it.
+        while waiting and waiting[0][0] < now + step * (1 - 1e-9):
+            _, i, k = heapq.heappop(waiting)
+            heapq.heappush(ready, ((k + 1) / share[i], i, k))
+        if not ready:  # rounding alone leaves a slot free: go on with the next release
+            now = waiting[0][0]
+            continue
+        _, i, k = heapq.heappop(ready)
+        order.append((i, k))
+        now += step
+        if k + 1 < left[i]:
+            heapq.heappush(waiting, ((k + 1) / share[i], i, k + 1))
+        else:
+            active -= share[i]
+            step = 1 / active if active > 1e-12 else step
+    lane, block = np.array(order, np.int64).reshape(-1, 2).T
+    return pd.DataFrame({"lane": np.array(lanes, object)[lane] if len(lane) else [], "block": block, "slot": np.arange(len(order))})
+
+
+def tempered_weights(docs: DataFrame, source_col: str = "source", power: float = 0.5) -> dict[str, float]:
+    """Weights that grow as the ``power`` of each source's rows, so that small sources gain."""
     counts = docs.groupBy(F.col(source_col).cast("string").alias("lane")).agg(F.count("*").alias("n")).where("lane is not null")
-    largest = counts.orderBy(F.desc("n"), "lane").limit(lanes).collect()
-    return {r["lane"]: float(r["n"]) ** power for r in largest}
+    return {r["lane"]: float(r["n"]) ** power for r in counts.collect()}
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str, float], id_col: str = "doc_id", source_col: str = "source",
-                block_rows: int = 8, rest_weight: float | None = None, slots: int = 1000, seed: int = 17,
-                carry: Sequence[str] = ()) -> DataFrame:
+                block_rows: int = 8, rest_weight: float | None = None, seed: int = 17, carry: Sequence[str] = ()) -> DataFrame:
     """Give every row of ``docs`` its place in an order that follows ``weights``.
 
     Returns ``id_col``, ``source_col``, ``lane``, ``block`` (number of the row's block within its
@@ -95,42 +69,39 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float], id_col: str = "do
     ``rest_weight``, or the smallest one given. Within a source, rows come in a fixed random
     order. An empty table gives an empty result. Rows that are equal in id and source may swap places.
     The columns in ``carry`` come along with their rows, so that ids may be null or repeated.
+
+    Blocks have ``block_rows`` rows, and more where there would be over ``MOST_BLOCKS`` of them. The driver holds a few numbers
+    for every block and source.
     """
-    if len(weights) >= slots or any(w <= 0 for w in weights.values()):
-        raise ValueError("weights must be positive and fewer than slots")
+    if any(w <= 0 for w in weights.values()):
+        raise ValueError("weights must be positive")
     spark = docs.sparkSession
     weights = dict(weights) | {REST: rest_weight or min(weights.values(), default=1.0)}
     source = F.col(source_col).cast("string")
-    named = F.create_map(*[F.lit(x) for k in weights for x in (k, k)])
+    named = spark.createDataFrame(pd.DataFrame({"named": list(weights)}, dtype=object), "named string")
     carried = {f"carried_{i}": c for i, c in enumerate(carry)}
-    rows = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
-                       F.coalesce(F.element_at(named, source), F.lit(REST)).alias("lane"),
-                       F.xxhash64(F.lit(seed), F.col(id_col)).alias("shuffled"),
+    everything = F.xxhash64(F.lit(seed), F.col(id_col), source, *[F.col(c) for c in carry])
+    rows = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), source.alias("name"), everything.alias("shuffled"),
                        *[F.col(c).alias(own) for own, c in carried.items()])
+    # There are as many names as weights, which the driver holds anyway.
+    rows = rows.join(F.broadcast(named), F.col("name") == F.col("named"), "left").withColumn("lane", F.coalesce("named", F.lit(REST))).drop("name", "named")
     # Rows are numbered within buckets of their lane, so that no task holds a whole source.
     total = docs.count()
+    block_rows = max(block_rows, -(-total // MOST_BLOCKS))
     buckets = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), total // 50_000)
     rows = rows.withColumn("bucket", F.pmod("shuffled", F.lit(buckets)))
     sizes = rows.groupBy("lane", "bucket").agg(F.count("*").alias("n"))
     before = Window.partitionBy("lane").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("lane", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
     blocks = {r["lane"]: -(-r["n"] // block_rows) for r in sizes.groupBy("lane").agg(F.sum("n").alias("n")).collect()}
-    units = whole_units({k: w for k, w in weights.items() if k in blocks}, slots) if blocks else {}
-    schedule = spark.createDataFrame(
-        pd.DataFrame(phases(units, blocks), columns=["lane", "first", "end", "units", "k", "slot", "slots"]),
-        "lane string, first long, end long, units long, k long, slot long, slots long")
+    slots = schedule(weights, blocks)
+    slots["target_share"] = slots["lane"].map(weights).astype(float) / sum(weights[k] for k in blocks) if blocks else 0.0
+    slots = spark.createDataFrame(slots, "lane string, block long, slot long, target_share double")
     place = F.row_number().over(Window.partitionBy("lane", "bucket").orderBy("shuffled", "id", *carried)) - 1
     numbered = (rows.withColumn("place", place).join(offsets, ["lane", "bucket"])
                     .withColumn("place", F.col("place") + F.col("offset"))
                     .withColumn("block", F.floor(F.col("place") / block_rows)))
-    # The schedule has at most lanes x slots rows, whatever the size of the data.
-    runs = schedule.groupBy("lane", "first", "end", "units", "slots").agg(
-        F.array_sort(F.collect_list(F.struct("k", "slot"))).alias("period"))
-    within = F.col("block") - F.col("first")
-    slot = F.col("period")[(within % F.col("units")).cast("int")]["slot"] + F.floor(within / F.col("units")) * F.col("slots")
-    share = F.create_map(*[x for k, u in (units or {REST: 1}).items() for x in (F.lit(k), F.lit(float(Fraction(u, slots))))])
-    return (numbered.join(F.broadcast(runs), "lane").where("block >= first and block < end")
-                    .withColumn("slot", slot)
-                    .select(F.col("id").alias(id_col), F.col("source").alias(source_col), "lane", "block", "slot",
-                            (F.col("slot") * block_rows + F.col("place") % block_rows).alias("position"),
-                            F.element_at(share, F.col("lane")).alias("target_share"), *[F.col(own).alias(c) for own, c in carried.items()]))
+    # There are at most MOST_BLOCKS slots, and one more for each lane's last block.
+    return numbered.join(F.broadcast(slots), ["lane", "block"]).select(
+        F.col("id").alias(id_col), F.col("source").alias(source_col), "lane", "block", "slot",
+        (F.col("slot") * block_rows + F.col("place") % block_rows).alias("position"), "target_share", *[F.col(own).alias(c) for own, c in carried.items()])

@@ -72,21 +72,37 @@ def test_mixing_stays_within_a_block_of_the_weights(spark):
     rows = [(i, s) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))]
     docs = spark.createDataFrame(rows, "doc_id long, source string")
     weights = {"a": 0.5, "b": 0.2, "c": 0.2}
-    out = mixing.mix_sources(docs, weights, block_rows=4, rest_weight=0.1, slots=100).orderBy("position").toPandas()
+    out = mixing.mix_sources(docs, weights, block_rows=4, rest_weight=0.1).orderBy("position").toPandas()
     assert sorted(out["doc_id"]) == [i for i, _ in rows]
     assert out["position"].is_unique
     blocks = out.drop_duplicates("slot")
+    given = weights | {mixing.REST: 0.1}
     for lane, share in blocks.groupby("lane")["target_share"].first().items():
+        assert abs(share - given[lane]) < 1e-12
         seen = (blocks["lane"] == lane).cumsum().to_numpy()
         steady = range(500)  # all sources still have blocks
         assert max(abs(seen[i] - share * (i + 1)) for i in steady) < 1
 
 
-def test_one_period_meets_every_deadline():
-    for units in ({"a": 1, "b": 1}, {"a": 7, "b": 2, "c": 1}, {str(i): 3 + i for i in range(12)}):
-        order, slots = mixing.one_period(units), sum(units.values())
-        for slot, (lane, k) in enumerate(order):
-            assert k * slots // units[lane] <= slot < -(-(k + 1) * slots // units[lane])
+@pytest.mark.parametrize("weights, slots", [
+    ({"a": 0.7, "b": 0.2, "c": 0.1}, 100_000), ({str(i): 1 for i in range(300)}, 30_000), ({"large": 0.34} | {str(i): 0.66 / 299 for i in range(299)}, 30_000),
+    ({str(i): 1 / (i + 1) ** 1.3 for i in range(50)}, 40_000), ({"a": 1, "b": 1e-4}, 50_000)])
+def test_every_prefix_follows_the_weights(weights, slots):
+    total = sum(weights.values())
+    plan = mixing.schedule(weights, {k: int(slots * w / total) + 2 for k, w in weights.items()})
+    assert len(plan) == sum(int(slots * w / total) + 2 for w in weights.values())
+    plan = plan[: int(slots * 0.99)]  # all sources still have blocks
+    time = np.arange(1, len(plan) + 1)
+    for lane, own in plan.groupby("lane"):
+        seen = np.bincount(own["slot"], minlength=len(plan)).cumsum()
+        assert np.abs(seen - time * weights[lane] / total).max() < 1 + 1e-6
+        assert own["block"].tolist() == list(range(len(own)))
+
+
+def test_others_share_the_slots_of_a_source_that_ran_out():
+    plan = mixing.schedule({"a": 8, "b": 1, "c": 1}, {"a": 4, "b": 50, "c": 50})
+    tail = plan[plan["slot"] >= 10]
+    assert (tail["lane"] == "b").cumsum().sub((tail["lane"] == "c").cumsum()).abs().max() <= 1
 
 
 def test_licence_scan(distinct_docs):
