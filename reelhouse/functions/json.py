@@ -24,9 +24,9 @@ MOVIE_FIELDS = [
     ("genre_ids", "array<bigint>"),
 ]
 
-# Every field a listed movie may carry, in the order the drift report lists them.
-MOVIE_REPORT_FIELDS = ["adult", "genre_ids", "id", "original_language", "overview", "popularity",
-                       "release_date", "title", "video", "vote_average", "vote_count"]
+# Every field that listed movies usually carry, by name.
+LISTED_FIELDS = sorted([*MOVIE_FIELDS, ("overview", "string"), ("video", "boolean")])
+MOVIE_REPORT_FIELDS = [name for name, _ in LISTED_FIELDS]
 
 
 def parse(text: Column | str) -> Column:
@@ -34,7 +34,9 @@ def parse(text: Column | str) -> Column:
     body = text if isinstance(text, Column) else F.col(text)
     # The parser ignores what follows a value. Inside an array such text is an error.
     both = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"end"]')))
-    return F.when(F.size(F.try_variant_get(both, "$", "array<variant>")) == 2, F.variant_get(both, "$[0]", "variant"))
+    parts = F.try_variant_get(both, "$", "array<variant>")
+    # Inside the function the parts are a value, so the text is parsed once although they are used twice.
+    return F.transform(F.array(parts), lambda p: F.when(F.size(p) == 2, p[0]))[0]
 
 
 def get(variant: Column, path: str, type_name: str) -> Column:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,3 +39,21 @@ def slug_of_file(source_file: Column | str) -> Column:
 
 def strip_trailing_slash(path: Column) -> Column:
     return F.regexp_replace(path, "/+$", "")
+
+
+def catalog_name(table: str) -> str:
+    """The name under which the session catalog holds a table.
+
+    Catalogs take only letters, digits and '_'. In other names each further character becomes '_', and a digest of the
+    whole name follows, so that no two tables meet.
+    """
+    if re.fullmatch(r"[A-Za-z0-9_]+", table):
+        return table
+    return f"{re.sub(r'[^A-Za-z0-9_]', '_', table)}_{hashlib.md5(table.encode()).hexdigest()[:12]}"
+
+
+def field_column(field: str, taken: list[str]) -> str:
+    """Column name for a JSON field. Columns ignore case, so a name that could meet another gets a digest of its own."""
+    if re.fullmatch(r"[a-z0-9_]+", field) and field not in taken:
+        return field
+    return f"{re.sub(r'[^a-z0-9_]', '_', field.lower())}_{hashlib.md5(field.encode()).hexdigest()[:12]}"

@@ -15,12 +15,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.functions.json import LISTED_FIELDS
 from reelhouse.functions.names import PREDICTION_PREFIX
 from reelhouse.operators.latest import utc
-from reelhouse.plans import (catalog, credits, dashboard, details, enrich, landings, listing, load, movies, reviews,
-                             training)
-from reelhouse.session import new_run_dir, shared_dir
-from reelhouse.sinks.files import merge_by_key, overwrite, overwrite_table, read_back, read_if_exists, write_partitions
+from reelhouse.plans import (archive, backtest, catalog, credits, dashboard, details, enrich, landings, listing, load, movies,
+                             recommend, refresh, requests, reviews, training)
+from reelhouse.session import REPEATED_KEYS_CONF, new_run_dir, shared_dir
+from reelhouse.sinks.files import merge_by_key, overwrite, overwrite_table, read_back, write_partitions
 from reelhouse.sources.tables import Tables
 
 
@@ -28,6 +29,7 @@ log = logging.getLogger(__name__)
 
 
 def _t(spark: SparkSession, base_dir: str) -> Tables:
+    spark.conf.set(REPEATED_KEYS_CONF, "true")  # also in sessions that build_session() didn't make
     return Tables(spark, base_dir)
 
 
@@ -218,6 +220,13 @@ def genre_files_latest(spark: SparkSession, base_dir: str, out_dir: str | None =
                                            "release_date", "popularity", "vote_count", "vote_average")
 
 
+def listing_archive(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Archive every field of every listed movie of all crawls; the table gains a column for each new field."""
+    t = _t(spark, base_dir)
+    table = archive.archive_listings(t.listing_pages, t.genre_lists, "listing_archive", out_dir or new_run_dir(spark, "listing_archive"))
+    return table.select(*archive.KEYS, *[name for name, _ in LISTED_FIELDS], "more_fields")
+
+
 # Credits and people ----------------------------------------------------------------------------
 
 def cast_members(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -338,6 +347,11 @@ def movie_review_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     return reviews.movie_review_texts(t.landed_movies, t.movie_reviews)
 
 
+def also_reviewed_movies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each movie, the ten others that most of its reviewers also reviewed."""
+    return recommend.also_reviewed_movies(_t(spark, base_dir).movie_reviews)
+
+
 # Enrichment ------------------------------------------------------------------------------------
 
 def movie_credits_latest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -354,6 +368,12 @@ def movie_enriched(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def movie_request_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Details, credits and reviews requests of every landed movie, and whether the logs hold a good answer."""
+    t = _t(spark, base_dir)
+    return requests.movie_request_plan(t.landed_movies, t.movie_details, t.movie_credits, t.movie_reviews)
+
+
 # Warehouse load --------------------------------------------------------------------------------
 
 def manifest_load(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -390,23 +410,12 @@ def ingest_run_report(spark: SparkSession, base_dir: str) -> DataFrame:
 # Rating classifiers ----------------------------------------------------------------------------
 
 def tuned_models(spark: SparkSession, base_dir: str) -> dict:
-    """Per-genre tuning results, with fitted models, for the tables under ``base_dir``.
+    """Per-genre tuning results, with fitted models and scaling, for the tables under ``base_dir``."""
+    return training.saved_results(training.prepared_rows(_t(spark, base_dir).landed_movies), _models_dir(spark))
 
-    Tuning is the expensive step, so models are saved under a key made from their training rows
-    and loaded while these stay the same. A run in which a genre's training failed isn't kept.
-    """
-    landed = _t(spark, base_dir).landed_movies
-    path = f"{shared_dir(spark)}/rating_models/{training.data_key(landed)}"
-    saved = read_if_exists(spark, f"{path}/report")
-    if saved is not None:
-        return training.load_results(saved, path)
-    results = training.tune_all(landed)
-    if all(r.status != "failed" for r in results.values()):
-        for genre, r in results.items():
-            if r.model is not None:
-                r.model.write().overwrite().save(f"{path}/{genre}")
-        overwrite(training.results_report(spark, results), f"{path}/report")  # last, as it marks the models as complete
-    return results
+
+def _models_dir(spark: SparkSession) -> str:
+    return f"{shared_dir(spark)}/rating_classifiers"
 
 
 def training_frame(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -445,7 +454,7 @@ def rating_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
         if results[genre].model is not None:
             table = written.where(F.col("genre") == genre)
             name = f"{PREDICTION_PREFIX}{genre}"
-            overwrite_table(table.select("id", "title", "vote_average", "p_high", "prediction"), name, f"{shared_dir(spark)}/tables/{name}")
+            overwrite_table(table.select("id", "title", "vote_average", "p_high", "prediction"), name)
     return written.select("genre", "row_pos", "id", "title", "vote_average", "p_high", "prediction")
 
 
@@ -462,6 +471,25 @@ def rating_batch_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     return training.batch_scoring(t.landed_movies, t.genre_lists, tuned_models(spark, base_dir))
 
 
+def rating_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each genre's saved classifier judged on the listing that landed after the one it was trained on."""
+    landings = backtest.last_landings(_t(spark, base_dir).landed_movies)
+    before = landings.where("age = 1")
+    return backtest.judge(landings.where("age = 0"), before, training.saved_results(before, _models_dir(spark)))
+
+
+def catalog_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whole project in one run: genre files, tables, classifiers and predictions, with one report row per genre.
+
+    The full report, with the error text of failed genres, is written beside the genre files.
+    """
+    t = _t(spark, base_dir)
+    run = new_run_dir(spark, "refresh")
+    report = refresh.catalog_refresh(t.listing_pages, t.genre_lists, f"{run}/files", f"{shared_dir(spark)}/tables", f"{run}/models")
+    overwrite(report, f"{run}/report")
+    return spark.read.parquet(f"{run}/report").drop("error")
+
+
 # Genre file landings ---------------------------------------------------------------------------
 
 def genre_daily_popularity(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ Rows are first reduced to (group, score) with positive and negative counts, an a
 map-side combining. The running count of lower-scoring negatives must then follow score order.
 So that a group with very many distinct scores is not ranked in one task, its distinct scores
 are cut into ranges at approximate quantiles: each (group, range) is ranked in its own window,
-and the negatives of all lower ranges come from a small per-range summary. The ranges only
-split the work; the result is exact whatever the cut points.
+and the negatives of all lower ranges come from a small per-range summary. There are as many ranges
+as it takes to keep a window small. They only split the work; the result is exact whatever the cut points.
 """
 
 from __future__ import annotations
@@ -18,18 +18,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-RANGES = 64
+RANGE_SCORES = 200_000
 
 
 def exact_auc(df: DataFrame, groups: list[str], score: str, label: str, out: str = "auc",
-              ranges: int = RANGES) -> DataFrame:
-    """``groups`` + ``out``: exact AUC of ``score`` for binary ``label`` (1 positive), null if a class is absent."""
+              range_scores: int = RANGE_SCORES) -> DataFrame:
+    """``groups`` + ``out``: exact AUC of ``score`` for binary ``label`` (1 positive), null if a class is absent.
+
+    About ``range_scores`` distinct scores are ranked in one window.
+    """
     counts = (df.groupBy(*groups, F.col(score).alias("_s"))
               .agg(F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).alias("_pos"),
                    F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).alias("_neg")))
+    most = counts.groupBy(*groups).agg(F.count("*").alias("n")).agg(F.max("n")).first()[0] or 0
+    ranges = -(-most // range_scores)
     if ranges > 1:
         cuts = counts.groupBy(*groups).agg(
-            F.percentile_approx("_s", [i / ranges for i in range(1, ranges)], 1000).alias("_cuts"))
+            F.percentile_approx("_s", [i / ranges for i in range(1, ranges)], 100 * ranges).alias("_cuts"))
         ranged = counts.join(cuts, groups).withColumn(
             "_r", F.coalesce(F.size(F.filter("_cuts", lambda c: c < F.col("_s"))), F.lit(0))).drop("_cuts")
     else:

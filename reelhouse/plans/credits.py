@@ -31,13 +31,13 @@ def good_payloads(responses: DataFrame, usable) -> DataFrame:
     return pick_one(ok, ["movie_id"], [("fetched_at", "desc"), ("payload", "desc")])
 
 
-def _has_people(v):
+def has_people(v):
     return J.is_object(v) & (J.array_of(v, "$.cast").isNotNull() | J.array_of(v, "$.crew").isNotNull())
 
 
 def good_credits(credits: DataFrame) -> DataFrame:
     """Latest good credits per movie with typed ``cast`` and ``crew`` arrays (null when absent)."""
-    best = good_payloads(credits, _has_people)
+    best = good_payloads(credits, has_people)
     v = J.parse("payload")
     return best.select("movie_id", "fetched_at", J.get(v, "$.cast", CAST_TYPE).alias("cast"),
                        J.get(v, "$.crew", CREW_TYPE).alias("crew"))

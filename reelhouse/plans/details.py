@@ -20,13 +20,13 @@ DETAIL_FIELDS = [("imdb_id", "string"), ("runtime", "int"), ("budget", "bigint")
                  ("status", "string"), ("tagline", "string"), ("release_date", "string")]
 
 
-def _has_id(v):
+def has_id(v):
     return J.is_object(v) & J.has_field(v, "$.id")
 
 
 def good_details(details: DataFrame) -> DataFrame:
     """Latest good details per movie_id with typed fields, ``countries`` and ``genre_names``."""
-    best = good_payloads(details, _has_id)
+    best = good_payloads(details, has_id)
     v = J.parse("payload")
     return best.select(
         "movie_id", "fetched_at",
@@ -54,7 +54,7 @@ def classify_details(details: DataFrame) -> DataFrame:
     reason = (F.when(F.col("http_status").isNull() | (F.col("http_status") != 200), "http_error")
               .when(F.col("payload").isNull() | (F.col("payload") == ""), "no_payload")
               .when(v.isNull(), "malformed_json")
-              .when(~_has_id(v), "error_object"))
+              .when(~has_id(v), "error_object"))
     return details.withColumn("reason", reason)
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.functions.names import slug_of_file
+from reelhouse.functions.names import catalog_name, slug_of_file
 from reelhouse.operators.latest import pick_one
 from reelhouse.plans.movies import file_contents
 from reelhouse.sinks.files import overwrite_table, verified_partition_write
@@ -38,22 +38,24 @@ def loaded_genre_tables(manifest: DataFrame, landed: DataFrame) -> DataFrame:
 def manifest_load(manifest: DataFrame, landed: DataFrame, tables_dir: str) -> DataFrame:
     """Load each manifest entry's file into the table it names, in entry order.
 
-    A table's files lie under ``tables_dir``, and ``spark.table(name)`` reads it. Each entry reads
+    A table's files lie under ``tables_dir``. The catalog holds it as ``catalog_table``, which differs from the name in
+    the manifest only if that has characters no catalog takes. A failed entry leaves the table's former rows. Each entry reads
     and writes its own file only. Returns one report row per entry with the row count, status and whole error text.
     """
     spark = manifest.sparkSession
     report = []
     for e in manifest.orderBy("entry_pos").collect():
         content = file_contents(landed.where(F.col("source_file") == e.file_name)).select(*landed.columns)
+        table = catalog_name(e.table_name)
         try:
-            if content.isEmpty():
-                raise FileNotFoundError(f"file not found: {e.file_name!r}")
-            overwrite_table(content, e.table_name, path=f"{tables_dir.rstrip('/')}/{e.table_name}")
-            report.append((e.entry_pos, e.file_name, e.table_name, spark.table(e.table_name).count(), "ok", None))
+            rows, error = overwrite_table(content, table, tables_dir, allow_empty=False), None
+        except LookupError:
+            rows, error = None, f"file not found: {e.file_name!r}"
         except Exception as err:  # one failed entry is reported and the load goes on
-            report.append((e.entry_pos, e.file_name, e.table_name, None, "failed", str(err)))
-    return spark.createDataFrame(
-        report, "entry_pos int, file_name string, table_name string, rows bigint, status string, error string")
+            rows, error = None, str(err)
+        report.append((e.entry_pos, e.file_name, e.table_name, rows, "failed" if error else "ok", table, error))
+    return spark.createDataFrame(report, "entry_pos int, file_name string, table_name string, rows bigint, status string, "
+                                         "catalog_table string, error string")
 
 
 def genre_file_contents(landed: DataFrame) -> DataFrame:

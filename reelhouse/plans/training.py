@@ -14,8 +14,9 @@ ordinary distributed Spark jobs.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -31,6 +32,7 @@ from reelhouse.functions.ratings import is_number, rating_label
 from reelhouse.operators.auc import exact_auc
 from reelhouse.plans.catalog import current_catalog
 from reelhouse.plans.movies import current_movies, file_contents
+from reelhouse.sinks.files import overwrite, read_if_exists
 
 TRAINING_GENRES = ["crime", "comedy", "drama", "family", "action"]
 FEATURES = ["popularity", "vote_count", "release_year", "release_month"]
@@ -78,7 +80,7 @@ def feature_stats(prepared: DataFrame) -> DataFrame:
 def standardize(rows: DataFrame, stats: DataFrame) -> DataFrame:
     """Adds z_<feature> = (x - mean) / sd, or 0 where sd is 0 or undefined.
 
-    ``stats`` holds one row per genre, so it is broadcast after a size check.
+    ``stats`` holds one row per training genre, so it can always be broadcast.
     """
     out = rows.join(F.broadcast(stats), "genre")
     for f in FEATURES:
@@ -89,8 +91,13 @@ def standardize(rows: DataFrame, stats: DataFrame) -> DataFrame:
     return out
 
 
+def prepared_rows(landed: DataFrame, genres: list[str] = TRAINING_GENRES) -> DataFrame:
+    """Rows of each training genre's current file that have every feature, with labels."""
+    return complete(genre_rows(landed, genres))
+
+
 def training_frame(landed: DataFrame, genres: list[str] = TRAINING_GENRES) -> DataFrame:
-    prepared = complete(genre_rows(landed, genres))
+    prepared = prepared_rows(landed, genres)
     z = standardize(prepared, feature_stats(prepared))
     return z.select("genre", "row_pos", "id", "title", "vote_average", "label",
                     *[F.col(f"z_{f}") for f in FEATURES])
@@ -127,13 +134,16 @@ def fold_of(id_col: str = "id", folds: int = NUM_FOLDS):
     return (h % folds).cast("int")
 
 
-def model_frame(landed: DataFrame, genres: list[str] = TRAINING_GENRES) -> DataFrame:
-    """Training rows with a feature vector and fold, ready for MLlib."""
-    tf = training_frame(landed, genres)
-    assembled = VectorAssembler(inputCols=[f"z_{f}" for f in FEATURES], outputCol="features").transform(tf)
+def with_vectors(standardized: DataFrame) -> DataFrame:
+    """Standardized rows with a feature vector and fold, ready for MLlib."""
+    assembled = VectorAssembler(inputCols=[f"z_{f}" for f in FEATURES], outputCol="features").transform(standardized)
     return assembled.withColumn("fold", fold_of()).withColumn("label", F.col("label").cast("double"))
 
 
+def model_frame(landed: DataFrame, genres: list[str] = TRAINING_GENRES) -> DataFrame:
+    return with_vectors(training_frame(landed, genres))
+
+
 @dataclass
 class GenreResult:
     genre: str
@@ -147,6 +157,7 @@ class GenreResult:
     train_auc: float | None = None
     train_accuracy: float | None = None
     model: LogisticRegressionModel | None = field(default=None, repr=False)
+    scaling: dict[str, float] | None = field(default=None, repr=False)  # mean_<feature> and sd_<feature> of the training rows
 
 
 def _skip_reason(counts: dict[int, tuple[int, int]]) -> str | None:
@@ -200,29 +211,44 @@ def tune_genre(frame: DataFrame, genre: str, counts: dict[int, tuple[int, int]],
                        float(train_auc), float(accuracy), model)
 
 
-def data_key(landed: DataFrame, genres: list[str] = TRAINING_GENRES) -> str:
-    """Names the training rows by their content, whatever their order."""
-    frame = training_frame(landed, genres)
-    row = frame.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*frame.columns).cast("decimal(38,0)"))).first()
+def data_key(prepared: DataFrame) -> str:
+    """Names prepared training rows by their content, whatever their order."""
+    row = prepared.agg(F.count(F.lit(1)), F.sum(F.xxhash64("genre", "id", "label", *FEATURES).cast("decimal(38,0)"))).first()
     return f"{row[0]}_{row[1] or 0}".replace("-", "m")
 
 
-def load_results(report: DataFrame, path: str) -> dict[str, GenreResult]:
-    """Tuning results from their saved report, with the model of each tuned genre from ``path``."""
-    return {r["genre"]: GenreResult(**r.asDict(), model=LogisticRegressionModel.load(f"{path}/{r['genre']}") if r["status"] == "ok" else None)
-            for r in report.collect()}
+def save_results(spark, results: dict[str, GenreResult], path: str) -> None:
+    """Save each tuned genre's model and scaling, then the report, which marks them as complete."""
+    for genre, r in results.items():
+        if r.model is not None:
+            r.model.write().overwrite().save(f"{path}/{genre}")
+    overwrite(scaling_frame(spark, results), f"{path}/scaling")
+    overwrite(results_report(spark, results), f"{path}/report")
 
 
-def tune_all(landed: DataFrame, genres: list[str] = TRAINING_GENRES, **grid) -> dict[str, GenreResult]:
-    """Tune every training genre; a genre that cannot be tuned is reported and the rest go on."""
-    frame = model_frame(landed, genres).persist()
+def load_results(spark, path: str) -> dict[str, GenreResult] | None:
+    """Tuning results, models and scaling as saved at ``path``; None where nothing complete was saved."""
+    report = read_if_exists(spark, f"{path}/report")
+    if report is None:
+        return None
+    scaling = {r["genre"]: {c: r[c] for c in SCALING} for r in spark.read.parquet(f"{path}/scaling").collect()}
+    model = lambda r: LogisticRegressionModel.load(f"{path}/{r['genre']}") if r["status"] == "ok" else None
+    return {r["genre"]: GenreResult(**r.asDict(), model=model(r), scaling=scaling.get(r["genre"])) for r in report.collect()}
+
+
+def tune_rows(prepared: DataFrame, genres: list[str], **grid) -> dict[str, GenreResult]:
+    """Tune every genre on its prepared rows; a genre that cannot be tuned is reported and the rest go on."""
+    spark = prepared.sparkSession
+    scaling = {r["genre"]: {c: r[c] for c in SCALING} for r in feature_stats(prepared).collect()}
+    stats = spark.createDataFrame([(g, *s.values()) for g, s in scaling.items()], SCALING_SCHEMA)
+    frame = with_vectors(standardize(prepared, stats)).select("genre", "id", "label", "features", "fold").persist()
     counts: dict[str, dict[int, tuple[int, int]]] = {g: {} for g in genres}
     for r in frame.groupBy("genre", "fold").agg(F.sum("label").alias("p"), F.count(F.lit(1)).alias("n")).collect():
         counts[r["genre"]][r["fold"]] = (int(r["p"]), int(r["n"] - r["p"]))
 
     def run(g: str) -> GenreResult:
         try:
-            return tune_genre(frame, g, counts[g], **grid)
+            return replace(tune_genre(frame, g, counts[g], **grid), scaling=scaling.get(g))
         except Exception as err:  # one genre's failure is reported; the others still train
             n, positives = sum(p + q for p, q in counts[g].values()), sum(p for p, _ in counts[g].values())
             return GenreResult(g, "failed", f"training failed: {err}", n, positives)
@@ -233,6 +259,29 @@ def tune_all(landed: DataFrame, genres: list[str] = TRAINING_GENRES, **grid) ->
     return results
 
 
+def tune_all(landed: DataFrame, genres: list[str] = TRAINING_GENRES, **grid) -> dict[str, GenreResult]:
+    """Tune every training genre on the current content of its listing file."""
+    return tune_rows(prepared_rows(landed, genres), genres, **grid)
+
+
+def saved_results(prepared: DataFrame, root: str, genres: list[str] = TRAINING_GENRES) -> dict[str, GenreResult]:
+    """Tuning results for the prepared rows as loaded from storage under ``root``.
+
+    Tuning is the expensive step, so it is done only if no results were saved for the same rows. A run in which a
+    genre's training failed is saved apart and not used again.
+    """
+    spark = prepared.sparkSession
+    path = f"{root}/{data_key(prepared)}"
+    results = load_results(spark, path)
+    if results is None:
+        results = tune_rows(prepared, genres)
+        if any(r.status == "failed" for r in results.values()):
+            path = f"{path}_{uuid.uuid4().hex[:12]}"
+        save_results(spark, results, path)
+        results = load_results(spark, path)
+    return results
+
+
 def results_report(spark, results: dict[str, GenreResult]) -> DataFrame:
     rows = [(r.genre, r.status, r.reason, r.n_rows, r.positives, r.reg_param, r.elastic_net_param, r.cv_auc,
              r.train_auc, r.train_accuracy) for r in results.values()]
@@ -241,6 +290,16 @@ def results_report(spark, results: dict[str, GenreResult]) -> DataFrame:
                                        "train_auc double, train_accuracy double")
 
 
+SCALING = [f"{kind}_{f}" for f in FEATURES for kind in ("mean", "sd")]
+SCALING_SCHEMA = "genre string, " + ", ".join(f"{c} double" for c in SCALING)
+
+
+def scaling_frame(spark, results: dict[str, GenreResult]) -> DataFrame:
+    """One row per tuned genre: the means and deviations its features were standardized with."""
+    rows = [(g, *[r.scaling[c] for c in SCALING]) for g, r in results.items() if r.model is not None]
+    return spark.createDataFrame(rows, SCALING_SCHEMA)
+
+
 def coefficients(spark, results: dict[str, GenreResult]) -> DataFrame:
     """One row per tuned genre: its model's intercept and the weight of each standardized feature."""
     rows = [(g, float(r.model.intercept), *[float(x) for x in r.model.coefficients.toArray()])
@@ -264,11 +323,16 @@ def score_all(rows: DataFrame, coefs: DataFrame) -> DataFrame:
             .drop("intercept", *[f"w_{f}" for f in FEATURES]))
 
 
+def score_prepared(prepared: DataFrame, results: dict[str, GenreResult]) -> DataFrame:
+    """Prepared rows of the tuned genres with p_high and prediction; nothing is fitted again."""
+    spark = prepared.sparkSession
+    return score_all(standardize(prepared, scaling_frame(spark, results)), coefficients(spark, results))
+
+
 def predictions(landed: DataFrame, results: dict[str, GenreResult]) -> DataFrame:
     """Every training row of each tuned genre scored by its genre's model."""
     tuned = [g for g, r in results.items() if r.model is not None]
-    rows = training_frame(landed, tuned)
-    scored = score_all(rows, coefficients(landed.sparkSession, results))
+    scored = score_prepared(prepared_rows(landed, tuned), results)
     return scored.select("genre", "row_pos", "id", "title", "vote_average", F.col("label").cast("int").alias("label"),
                          "p_high", "prediction")
 
@@ -281,14 +345,12 @@ def batch_scoring(landed: DataFrame, genre_lists: DataFrame, results: dict[str,
     """Scores every current movie of each tuned genre with that genre's model.
 
     Current movies join the catalog genre whose lower-case name is the training genre; features
-    are prepared as in training and standardized with the genre's training statistics.
+    are prepared as in training and standardized with the means and deviations saved with the model.
     """
     tuned = [g for g, r in results.items() if r.model is not None]
-    stats = feature_stats(complete(genre_rows(landed, tuned)))
     cat = current_catalog(genre_lists).select("genre_id", F.lower("genre_name").alias("genre")).where(
         F.col("genre").isin(tuned))
     cur = current_movies(landed, ["popularity", "vote_count", "vote_average", "release_date", "genre_ids"])
     members = (cur.select("*", F.explode(F.array_distinct("genre_ids")).alias("genre_id"))
                .join(F.broadcast(cat), "genre_id"))
-    rows = standardize(complete(with_features(members)), stats)
-    return score_all(rows, coefficients(landed.sparkSession, results)).select("genre", "id", "p_high", "prediction")
+    return score_prepared(complete(with_features(members)), results).select("genre", "id", "p_high", "prediction")

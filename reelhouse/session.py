@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "spark.reelhouse.output.dir"
+REPEATED_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"  # valid JSON objects may repeat a key; the last value counts
 
 
 def build_session(master: str | None = None, app_name: str = "reelhouse",
@@ -27,6 +28,7 @@ def build_session(master: str | None = None, app_name: str = "reelhouse",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        REPEATED_KEYS_CONF: "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

@@ -8,13 +8,15 @@ from __future__ import annotations
 
 import logging
 import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from reelhouse.session import checkpoint_dir
+from reelhouse.session import checkpoint_dir, shared_dir
 
 logger = logging.getLogger(__name__)
 
@@ -98,10 +100,65 @@ def merge_by_key(updates: DataFrame, path: str, keys: list[str], buckets: int =
     return spark.read.parquet(path).drop(KEY_BUCKET, BUCKETS)
 
 
-def overwrite_table(df: DataFrame, name: str, path: str | None = None) -> None:
-    """Replace the table ``name`` of the session catalog; its files lie at ``path``, else in the warehouse."""
-    writer = df.write.mode("overwrite")
-    (writer.option("path", path) if path else writer).saveAsTable(name)
+def overwrite_table(df: DataFrame, name: str, tables_dir: str | None = None, allow_empty: bool = True) -> int:
+    """Replace the rows and columns of table ``name`` in the session catalog; returns its number of rows.
+
+    The rows are written to a new folder under ``tables_dir`` (by default the session's shared one), and then
+    the table is pointed at it. Until then, and if the write fails, the table keeps its former rows. Their folder
+    stays, so that running readers can finish.
+    Without ``allow_empty``, a frame without rows raises ``LookupError`` and changes nothing.
+    """
+    spark = df.sparkSession
+    folder = f"{(tables_dir or shared_dir(spark) + '/tables').rstrip('/')}/{name}/{uuid.uuid4().hex[:12]}"
+    df.write.parquet(folder)
+    rows = spark.read.schema(df.schema).parquet(folder).count()
+    if not rows and not allow_empty:
+        raise LookupError(f"no rows for table {name}")
+    point_table(spark, name, folder, df.schema)
+    return rows
+
+
+def point_table(spark: SparkSession, name: str, folder: str, schema: StructType) -> None:
+    """Let the table ``name`` read the Parquet files in ``folder``; it is created if it doesn't exist."""
+    columns = [(f.name, f.dataType) for f in schema]
+    if spark.catalog.tableExists(name) and [(f.name, f.dataType) for f in spark.table(name).schema] == columns:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{escaped(folder)}'")
+        spark.catalog.refreshTable(name)
+        return
+    # Columns can't be exchanged in place. The new table is complete before the old one's entry goes.
+    spark.catalog.createTable(f"{name}__next", path=folder, source="parquet", schema=schema)
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType == "MANAGED":
+            spark.sql(f"DROP TABLE {name}__next")
+            raise ValueError(f"{name} has other columns, and dropping a managed table would delete its files")
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"ALTER TABLE {name}__next RENAME TO {name}")
+
+
+def grow_table(spark: SparkSession, name: str, path: str, schema: StructType, partition_col: str) -> None:
+    """Let the table ``name`` read the partitions under ``path``, with new columns where ``schema`` has more than it.
+
+    Older rows have nulls in new columns. A table of that name at another place is defined anew.
+    """
+    columns = {f.name: f"`{f.name}` {f.dataType.simpleString()}" for f in schema}
+    if spark.catalog.tableExists(name):
+        place = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}["Location"]
+        if place.rstrip("/").removeprefix("file:").lstrip("/") == path.rstrip("/").removeprefix("file:").lstrip("/"):
+            known = spark.table(name).columns
+            new = [text for column, text in columns.items() if column not in known]
+            if new:
+                spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(new)})")
+        else:
+            spark.sql(f"DROP TABLE {name}")
+    if not spark.catalog.tableExists(name):
+        spark.sql(f"CREATE TABLE {name} ({', '.join(columns.values())}) USING parquet PARTITIONED BY ({partition_col}) LOCATION '{escaped(path)}'")
+    spark.catalog.recoverPartitions(name)
+    spark.catalog.refreshTable(name)
+
+
+def escaped(text: str) -> str:
+    """Text for use between single quotes in SQL."""
+    return text.replace("\\", "\\\\").replace("'", "\\'")
 
 
 def default_writer(df: DataFrame, path: str, partition_cols: list[str]) -> None:

@@ -12,6 +12,7 @@ response table once (see ``plans.crawl``) and parse from what was written.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import time
 import urllib.error
 import urllib.parse
@@ -55,6 +56,23 @@ class HttpTransport:
         return text.replace(self.api_key, "***") if self.api_key else text
 
 
+def send(transport: Transport, path: str, params: dict) -> tuple:
+    """One answer as the values of ``RESPONSE_COLUMNS``."""
+    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    status, body, error = transport(path, params)
+    return started, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), status, body, error
+
+
+def _columns_of(df: DataFrame) -> str:
+    return df.schema.simpleString()[len("struct<"):-1]
+
+
+def _answers(rows: list[tuple], columns: list[str]) -> pd.DataFrame:
+    out = pd.DataFrame(rows, columns=columns)
+    out["http_status"] = out["http_status"].astype("Int32")
+    return out
+
+
 def fetch_responses(requests: DataFrame, transport: Transport, path_col: str, param_cols: list[str],
                     partitions: int = 5, pause_seconds: float = 0.25) -> DataFrame:
     """Send one GET per request row; returns the request columns plus response columns.
@@ -63,23 +81,60 @@ def fetch_responses(requests: DataFrame, transport: Transport, path_col: str, pa
     ``partitions`` requests are in flight at once, and each partition pauses ``pause_seconds``
     after every request.
     """
-    out_schema = requests.schema.simpleString()[len("struct<"):-1] + ", " + RESPONSE_COLUMNS
+    names = [*requests.columns, "requested_at", "received_at", "http_status", "body", "error"]
 
-    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            results = []
+            rows = []
             for row in batch.itertuples(index=False):
                 values = row._asdict()
-                params = {c: str(values[c]) for c in param_cols if values[c] is not None}
-                started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-                status, body, error = transport(values[path_col], params)
-                received = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-                results.append((started, received, status, body, error))
+                rows.append((*row, *send(transport, values[path_col], {c: str(values[c]) for c in param_cols if values[c] is not None})))
                 if pause_seconds:
                     time.sleep(pause_seconds)
-            extra = pd.DataFrame(results, columns=["requested_at", "received_at", "http_status", "body", "error"])
-            extra["http_status"] = extra["http_status"].astype("Int32")
-            yield pd.concat([batch.reset_index(drop=True), extra], axis=1)
+            yield _answers(rows, names)
+
+    return requests.repartition(partitions).mapInPandas(ask, f"{_columns_of(requests)}, {RESPONSE_COLUMNS}")
+
+
+def _no_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
 
-    return requests.repartition(partitions).mapInPandas(send, out_schema)
 
+def page_outcome(status: int | None, body: str | None) -> tuple[str, int]:
+    """'ok' and the number of results, 'error' for a failed request or a body that isn't JSON, else 'empty'."""
+    if status != 200 or body is None:
+        return "error", 0
+    try:
+        answer = json.loads(body, parse_constant=_no_constant)
+    except ValueError:
+        return "error", 0
+    results = answer.get("results") if isinstance(answer, dict) else None
+    return ("ok", len(results)) if isinstance(results, list) and results else ("empty", 0)
+
+
+def fetch_pages(listings: DataFrame, transport: Transport, path_col: str, param_cols: list[str], max_pages: int = 6,
+                partitions: int = 5, pause_seconds: float = 0.25) -> DataFrame:
+    """Ask for the pages of each listing one after another, up to its first failed or empty one.
+
+    Returns one row per request sent: the listing's columns, ``page``, the response columns, ``outcome`` and ``movies``
+    (see ``page_outcome``). A listing's pages are asked for within one task, which pauses after each page with
+    results. At most ``partitions`` requests are in flight at once.
+    """
+    names = [*listings.columns, "page", "requested_at", "received_at", "http_status", "body", "error", "outcome", "movies"]
+
+    def crawl(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                values, rows = row._asdict(), []
+                params = {c: str(values[c]) for c in param_cols if values[c] is not None}
+                for page in range(1, max_pages + 1):
+                    answer = send(transport, values[path_col], params | {"page": str(page)})
+                    outcome, movies = page_outcome(answer[2], answer[3])
+                    rows.append((*row, page, *answer, outcome, movies))
+                    if outcome != "ok":
+                        break
+                    time.sleep(pause_seconds)
+                yield _answers(rows, names)
+
+    schema = f"{_columns_of(listings)}, page int, {RESPONSE_COLUMNS}, outcome string, movies bigint"
+    return listings.repartition(partitions).mapInPandas(crawl, schema)

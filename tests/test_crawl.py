@@ -8,7 +8,7 @@ import json
 import tempfile
 
 from reelhouse.plans.crawl import CATALOG_PATH, fetch_catalog, run_crawl
-from reelhouse.sources.rest import HttpTransport
+from reelhouse.sources.rest import HttpTransport, page_outcome
 
 
 class FakeService:
@@ -43,16 +43,26 @@ def test_crawl_end_to_end(spark):
     files = spark.read.parquet(f"{root}/files")
     assert sorted(r.id for r in files.where("genre_slug = 'science_fiction'").collect()) == [10010, 10011, 10020, 10021]
     log = spark.read.parquet(f"{root}/log")
-    assert log.count() == 18
+    # nothing is asked for after a failed or an empty page
+    assert sorted((r.genre_id, r.page, r.outcome, r.movies) for r in log.collect()) == [
+        (10, 1, "ok", 2), (10, 2, "ok", 2), (10, 3, "empty", 0), (20, 1, "ok", 1), (20, 2, "error", 0), (30, 1, "error", 0)]
     assert sorted(log.columns) == sorted(["fetch_id", "crawl_id", "genre_id", "page", "requested_at", "received_at",
-                                          "http_status", "body", "error"])
+                                          "http_status", "body", "error", "outcome", "movies"])
     # a rerun of the same crawl replaces its log partition and files instead of adding to them
     run_crawl(spark, genre_lists, service, 7, f"{root}/log", f"{root}/files", partitions=2, pause_seconds=0.0,
               retry_pause_seconds=0.0).collect()
-    assert spark.read.parquet(f"{root}/log").count() == 18
+    assert spark.read.parquet(f"{root}/log").count() == 6
     assert spark.read.parquet(f"{root}/files").count() == 5
 
 
+def test_page_outcomes():
+    good = '{"results":[{"id":1},{"id":2}]}'
+    assert page_outcome(200, good) == ("ok", 2)
+    assert page_outcome(500, good) == page_outcome(None, good) == page_outcome(200, None) == page_outcome(200, good[:-3]) == ("error", 0)
+    for body in ("{}", '{"results":[]}', '{"results":{"id":1}}', "[1]", "7"):
+        assert page_outcome(200, body) == ("empty", 0)
+
+
 def test_access_key_is_scrubbed_from_errors():
     key = "made-up-test-key"  # not a real credential
     transport = HttpTransport("http://catalog.invalid", api_key=key)

@@ -34,14 +34,14 @@ def test_exact_auc_small_example(spark):
     assert abs(auc - 6.5 / 9) < 1e-12
 
 
-@pytest.mark.parametrize("ranges", [1, 3, 64])
-def test_exact_auc_matches_pairwise_count(spark, ranges):
+@pytest.mark.parametrize("range_scores", [1000, 7, 1])
+def test_exact_auc_matches_pairwise_count(spark, range_scores):
     rnd = random.Random(3)
     data = [(g, float(rnd.randint(0, 6)), rnd.randint(0, 1)) for g in ("x", "y") for _ in range(80)]
     data += [("y", rnd.random(), rnd.randint(0, 1)) for _ in range(200)]  # many distinct scores
     data.append(("z", 1.0, 1))  # a group with one class has no AUC
     df = spark.createDataFrame(data, "g string, s double, label int")
-    got = {r.g: r.auc for r in exact_auc(df, ["g"], "s", "label", ranges=ranges).collect()}
+    got = {r.g: r.auc for r in exact_auc(df, ["g"], "s", "label", range_scores=range_scores).collect()}
     for g in ("x", "y"):
         pos = [s for gg, s, lab in data if gg == g and lab == 1]
         neg = [s for gg, s, lab in data if gg == g and lab == 0]

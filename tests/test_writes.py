@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelhouse.plans import listing, load, movies, reviews
-from reelhouse.sinks.files import merge_by_key, verified_partition_write, write_partitions
+from reelhouse.sinks.files import merge_by_key, overwrite_table, verified_partition_write, write_partitions
 
 
 def test_partition_rewrite_replaces_only_written_genres(spark):
@@ -133,6 +133,31 @@ def test_manifest_load_reports_failures_and_keeps_going(spark):
     assert loaded.where(F.col("table_name") == "t_m").count() == 0
 
 
+def test_failed_overwrite_leaves_the_table_as_it_was(spark):
+    root = tempfile.mkdtemp(prefix="rh-table-")
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string")
+    assert overwrite_table(first, "kept_table", root) == 2
+    broken = first.withColumn("v", F.when(F.col("id") == 2, F.raise_error(F.lit("unreadable"))).otherwise(F.col("v")))
+    with pytest.raises(Exception, match="unreadable"):
+        overwrite_table(broken, "kept_table", root)
+    assert sorted(map(tuple, spark.table("kept_table").collect())) == [(1, "a"), (2, "b")]
+    with pytest.raises(LookupError):
+        overwrite_table(first.where("id > 5"), "kept_table", root, allow_empty=False)
+    assert spark.table("kept_table").count() == 2
+    overwrite_table(first.where("id = 1"), "kept_table", root)
+    assert [tuple(r) for r in spark.table("kept_table").collect()] == [(1, "a")]
+    overwrite_table(spark.createDataFrame([(7.5,)], "other double"), "kept_table", root)
+    assert [tuple(r) for r in spark.table("kept_table").collect()] == [(7.5,)]
+
+
+def test_manifest_tables_with_any_name(spark):
+    files = landed(spark, [("movies_a.parquet", 1, 0, 10), ("movies_b.parquet", 1, 0, 20), ("movies_b.parquet", 1, 1, 21)])
+    manifest = spark.createDataFrame([(1, "movies_a.parquet", "movies_sci-fi"), (2, "movies_b.parquet", "movies_sci fi")],
+                                     "entry_pos int, file_name string, table_name string")
+    report = load.manifest_load(manifest, files, tempfile.mkdtemp(prefix="rh-load-")).collect()
+    assert [(r.table_name, r.rows, r.status, spark.table(r.catalog_table).count()) for r in report] == [("movies_sci-fi", 1, "ok", 1), ("movies_sci fi", 2, "ok", 2)]
+
+
 def test_merge_rewrites_only_touched_buckets(spark):
     import os
 
