@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from reelhouse.functions.json import LISTED_FIELDS
 from reelhouse.functions.names import PREDICTION_PREFIX
 from reelhouse.operators.latest import utc
-from reelhouse.plans import (archive, backtest, catalog, credits, dashboard, details, enrich, landings, listing, load, movies,
-                             recommend, refresh, requests, reviews, training)
+from reelhouse.plans import (archive, backtest, catalog, credits, dashboard, details, enrich, enriched, landings, listing, load,
+                             movies, recommend, refresh, requests, reviews, training, warehouse)
 from reelhouse.session import REPEATED_KEYS_CONF, new_run_dir, shared_dir
 from reelhouse.sinks.files import merge_by_key, overwrite, overwrite_table, read_back, write_partitions
 from reelhouse.sources.tables import Tables
@@ -142,6 +142,12 @@ def production_trend_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return dashboard.production_trend_month(_t(spark, base_dir).landed_movies)
 
 
+def genre_rating_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dashboard: average rating of each catalog genre at the end of every month, as known at that time."""
+    t = _t(spark, base_dir)
+    return dashboard.genre_rating_trend(t.landed_movies, t.genre_lists)
+
+
 def language_share_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per catalog genre and original language: current movies and their share of the genre."""
     t = _t(spark, base_dir)
@@ -194,13 +200,14 @@ def genre_listing_ingest(spark: SparkSession, base_dir: str, out_dir: str | None
     """Whole ingest: kept-page movie rows of the selected genres, written per genre slug.
 
     Only genres with rows are replaced, so a genre whose pages all failed keeps its older
-    files; rerunning rewrites the same partitions without duplicates. Returns the rows as
-    written, read back.
+    files; rerunning rewrites the same partitions without duplicates. A report says of each genre whether it was
+    written, skipped or failed. Returns the rows as written, read back.
     """
     t = _t(spark, base_dir)
-    path = out_dir or new_run_dir(spark, "genre_listing")
+    run = new_run_dir(spark, "genre_listing")
+    path = out_dir or f"{run}/genres"
     rows = listing.genre_listing_ingest(t.listing_pages, t.genre_lists)
-    write_partitions(rows, path, ["genre_slug"])
+    overwrite(listing.ingest_run(t.listing_pages, t.genre_lists, path), f"{run}/report")
     return read_back(spark, path, rows).select(*listing.INGEST_COLUMNS)
 
 
@@ -266,6 +273,17 @@ def person_components(spark: SparkSession, base_dir: str) -> DataFrame:
     return credits.person_components(_t(spark, base_dir).movie_credits, spark)
 
 
+def person_genre_affinity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per person and genre: how many of the person's current movies are of that genre, and their share."""
+    t = _t(spark, base_dir)
+    return credits.person_genre_affinity(t.movie_credits, t.landed_movies)
+
+
+def person_separation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many shared movies lie between everyone credited and the most credited person."""
+    return credits.person_separation(_t(spark, base_dir).movie_credits, spark)
+
+
 # Details ---------------------------------------------------------------------------------------
 
 def movie_details_latest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -326,6 +344,12 @@ def review_author_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     return reviews.review_author_activity(_t(spark, base_dir).movie_reviews)
 
 
+def review_sentiment_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per catalog genre: current reviews of its movies and the reviewers' average rating."""
+    t = _t(spark, base_dir)
+    return dashboard.review_sentiment_by_genre(t.movie_reviews, t.landed_movies, t.genre_lists)
+
+
 def review_word_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
     """The hundred most frequent words of current en-US reviews, with document counts."""
     return reviews.review_word_frequency(_t(spark, base_dir).movie_reviews)
@@ -385,6 +409,19 @@ def manifest_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/report").select("entry_pos", "file_name", "table_name", "rows", "status")
 
 
+def warehouse_build(spark: SparkSession, base_dir: str, database: str = "reelhouse") -> DataFrame:
+    """Build the linked tables of movies, genres, credits, details and reviews; report rows and broken references.
+
+    The full report, with the error text of failed tables, is written too.
+    """
+    t = _t(spark, base_dir)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    report = warehouse.build(warehouse.linked_tables(t), database, f"{shared_dir(spark)}/tables")
+    path = f"{new_run_dir(spark, 'warehouse_build')}/report"
+    overwrite(report, path)
+    return spark.read.parquet(path).drop("error")
+
+
 def loaded_genre_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Content of every table after the manifest load, stated from the manifest and the files."""
     t = _t(spark, base_dir)
@@ -478,6 +515,19 @@ def rating_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     return backtest.judge(landings.where("age = 0"), before, training.saved_results(before, _models_dir(spark)))
 
 
+def scoring_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per training genre and feature: how far current movies have moved from the rows its classifier was trained on."""
+    t = _t(spark, base_dir)
+    return training.scoring_drift(t.landed_movies, t.genre_lists)
+
+
+def rating_enriched_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per training genre: what details, credits and reviews add to its classifier; the richer models are saved."""
+    t = _t(spark, base_dir)
+    rows = enriched.enriched_rows(t.landed_movies, t.movie_details, t.movie_credits, t.movie_reviews)
+    return enriched.compare_classifiers(rows, f"{new_run_dir(spark, 'enriched_classifiers')}")
+
+
 def catalog_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole project in one run: genre files, tables, classifiers and predictions, with one report row per genre.
 
@@ -512,6 +562,11 @@ def distinct_movies_per_file_approx(spark: SparkSession, base_dir: str) -> DataF
     return landings.distinct_movies_per_file_approx(_t(spark, base_dir).landed_movies)
 
 
+def listing_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long each movie stayed in a genre's listing without a break, and how high it ranked."""
+    return landings.listing_runs(_t(spark, base_dir).landed_movies)
+
+
 def popularity_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per genre file: approximate median, 90th and 99th percentile popularity."""
     return landings.popularity_quantiles_approx(_t(spark, base_dir).landed_movies)

@@ -9,7 +9,7 @@ people appear across the whole data set, so per-person counts first reduce to di
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions import json as J
@@ -156,3 +156,38 @@ def person_components(credits: DataFrame, spark: SparkSession | None = None,
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("person_id", F.col("label").alias("component_id"), "size")
+
+
+def person_genre_affinity(credits: DataFrame, landed: DataFrame) -> DataFrame:
+    """Per person and genre of their current movies: movies in it, all their movies, and the share.
+
+    The total comes along as a genre of its own (null), so that people meet their movies' genres once.
+    """
+    credited = credited_people(credits).select(F.col("movie_id").alias("id"), "person_id").distinct()
+    genres = F.array_union(F.array_compact(F.coalesce("genre_ids", F.array().cast("array<bigint>"))), F.array(F.lit(None).cast("bigint")))
+    movies = current_movies(landed, ["genre_ids"]).select("id", F.explode(genres).alias("genre_id"))
+    counts = credited.join(movies, "id").groupBy("person_id", "genre_id").agg(F.count("*").alias("movies"))
+    everything = F.max(F.when(F.col("genre_id").isNull(), F.col("movies"))).over(Window.partitionBy("person_id"))
+    return (counts.withColumn("person_movies", everything).where("genre_id is not null")
+            .withColumn("share", F.col("movies") / F.col("person_movies")))
+
+
+def person_separation(credits: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Smallest number of shared-movie links between everyone credited and the most credited person.
+
+    A breadth-first search: each round takes the people reached last to their movies, and those movies to people not
+    reached yet. Rounds are checkpointed in the cluster's shared folder, so a lost executor doesn't repeat earlier ones.
+    """
+    spark = spark or credits.sparkSession
+    checkpoint_dir(spark)
+    edges = credited_people(credits).select("movie_id", "person_id").distinct().checkpoint()
+    people = edges.groupBy("person_id").agg(F.count("*").alias("movies"))
+    front = people.orderBy(F.desc("movies"), "person_id").limit(1).select("person_id", F.lit(0).alias("degrees")).checkpoint()
+    reached, degrees = front, 0
+    while not front.isEmpty():
+        degrees += 1
+        movies = edges.join(front, "person_id").select("movie_id").distinct()
+        front = (edges.join(movies, "movie_id").select("person_id").distinct().join(reached, "person_id", "left_anti")
+                 .withColumn("degrees", F.lit(degrees)).checkpoint())
+        reached = reached.unionByName(front)
+    return people.join(reached, "person_id", "left").select("person_id", "movies", "degrees")

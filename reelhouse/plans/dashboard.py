@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.dates import release_parts
 from reelhouse.functions.ratings import number_or_null
+from reelhouse.operators.latest import sort_key
 from reelhouse.operators.topk import desc_nulls_nan_last, top_k
 from reelhouse.plans.catalog import SELECTED_GENRES, current_catalog
-from reelhouse.plans.movies import current_movies
+from reelhouse.plans.movies import CURRENT_ORDER, current_movies
+from reelhouse.plans.reviews import review_versions
 
 GENRE_TOP_K = 120
 YEAR_TOP_K = 10
@@ -109,3 +111,47 @@ def genre_cooccurrence(landed: DataFrame) -> DataFrame:
     return (both.join(na, "genre_a").join(nb, "genre_b")
             .select("genre_a", "genre_b", "both",
                     (F.col("both") / (F.col("n_a") + F.col("n_b") - F.col("both"))).alias("jaccard")))
+
+
+def review_sentiment_by_genre(reviews: DataFrame, landed: DataFrame, genre_lists: DataFrame) -> DataFrame:
+    """Per catalog genre: current reviews of its current movies, rated ones, and the mean rating.
+
+    Reviews are summed up by movie first, so a movie with very many of them sends one row on. Ratings are added as
+    decimals, which gives the same mean in any order.
+    """
+    rating = number_or_null("rating").cast("decimal(20,6)")
+    per_movie = (review_versions(reviews, ["movie_id", "rating"]).groupBy(F.col("movie_id").alias("id"))
+                 .agg(F.count("*").alias("n"), F.count(rating).alias("rated"), F.sum(rating).alias("total")))
+    return (movies_in_catalog(landed, genre_lists, []).join(per_movie, "id").groupBy("genre_id", "genre_name")
+            .agg(F.sum("n").alias("n_reviews"), F.sum("rated").alias("n_rated"),
+                 (F.sum("total").cast("double") / F.when(F.sum("rated") > 0, F.sum("rated"))).alias("avg_rating")))
+
+
+def genre_rating_trend(landed: DataFrame, genre_lists: DataFrame) -> DataFrame:
+    """Average rating of each catalog genre's movies at the end of every month, by what had landed until then.
+
+    A movie's newest row so far changes only in months in which it landed. Each such state joins its genres in its
+    first month and leaves them when the next one begins, and running sums over these few changes give every month, so
+    movies aren't repeated for each month. Ratings are summed as decimals, so leaving takes away exactly what joining added.
+    """
+    month = F.trunc(F.col("landed_at").cast("date"), "month")
+    key, _ = sort_key(landed, CURRENT_ORDER)
+    best = landed.withColumn("month", month).groupBy("id", "month").agg(F.min(F.struct(key.alias("key"), "genre_ids", "vote_average")).alias("row"))
+    in_time = Window.partitionBy("id").orderBy("month")
+    states = best.select("id", "month", F.min("row").over(in_time).alias("row"), F.lead("month").over(in_time).alias("until"))
+    rating = number_or_null("row.vote_average").cast("decimal(20,6)")
+    change = lambda at, sign: F.struct(F.col(at).alias("month"), F.lit(sign).alias("movies"), (F.lit(sign) * rating.isNotNull().cast("int")).alias("rated"),
+                                       (F.lit(sign) * F.coalesce(rating, F.lit(0))).cast("decimal(20,6)").alias("total"))
+    changes = (states.select(F.array_distinct("row.genre_ids").alias("genres"), F.array(change("month", 1), change("until", -1)).alias("both"))
+               .select(F.explode("genres").alias("genre_id"), "both").select("genre_id", F.inline("both")).where("month is not null")
+               .groupBy("genre_id", "month").agg(*[F.sum(c).alias(c) for c in ("movies", "rated", "total")]))
+    span = landed.agg(F.min(month).alias("first"), F.max(month).alias("last"))
+    months = span.select(F.explode(F.expr("sequence(first, last, interval 1 month)")).alias("month"))
+    # A few genres and months: the grid is small whatever the number of movies.
+    grid = current_catalog(genre_lists).select("genre_id", "genre_name").join(F.broadcast(months))
+    so_far = Window.partitionBy("genre_id").orderBy("month")
+    sums = grid.join(changes, ["genre_id", "month"], "left").select(
+        "month", "genre_id", "genre_name", *[F.sum(c).over(so_far).alias(c) for c in ("movies", "rated", "total")])
+    return sums.where("movies > 0").select(
+        F.col("month").alias("month_start"), "genre_id", "genre_name", F.col("movies").cast("long").alias("n_movies"),
+        F.col("rated").cast("long").alias("n_rated"), (F.col("total").cast("double") / F.when(F.col("rated") > 0, F.col("rated"))).alias("avg_rating"))

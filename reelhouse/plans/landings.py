@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.ratings import number_or_null
+from reelhouse.operators.latest import utc
 from reelhouse.operators.topk import top_k
 from reelhouse.plans.movies import distinct_copies
 
@@ -79,3 +80,24 @@ def popularity_quantiles_approx(landed: DataFrame, accuracy: int = 10_000) -> Da
     return (rows.groupBy("source_file").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
             .select("source_file", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
                     F.col("q")[2].alias("p99")))
+
+
+def listing_runs(landed: DataFrame) -> DataFrame:
+    """Unbroken series of a file's landings that list a movie, numbered per file and movie.
+
+    Landings are numbered in time order. Within a run that number grows as fast as the count of the movie's landings,
+    so their difference names the run. A window holds one row for each landing of one file that lists the movie.
+    """
+    per_landing = landed.groupBy("source_file", "batch_id").agg(F.max("crawled_at").alias("at"))
+    by_file = Window.partitionBy("source_file")
+    numbered = per_landing.select("source_file", "batch_id", "at", F.row_number().over(by_file.orderBy("at", "batch_id")).alias("n"),
+                                  F.count("*").over(by_file).alias("newest"))
+    listed = landed.groupBy("source_file", "batch_id", "id").agg(F.min("row_pos").alias("pos")).join(numbered, ["source_file", "batch_id"])
+    in_order = Window.partitionBy("source_file", "id").orderBy("n")
+    runs = (listed.withColumn("series", F.col("n") - F.row_number().over(in_order))
+            .groupBy("source_file", "id", "series")
+            .agg(F.min_by("at", "n").alias("first_listed"), F.max_by("at", "n").alias("last_listed"), F.count("*").alias("landings"),
+                 F.min("pos").alias("best"), (F.max("n") == F.first("newest")).alias("ongoing")))
+    number = F.row_number().over(Window.partitionBy("source_file", "id").orderBy("series"))
+    return runs.select("source_file", "id", number.cast("int").alias("run"), utc(F.col("first_listed")).alias("first_listed"),
+                       utc(F.col("last_listed")).alias("last_listed"), "landings", (F.col("best") + 1).cast("int").alias("best_rank"), "ongoing")

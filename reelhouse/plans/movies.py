@@ -41,24 +41,25 @@ STATE_COLUMNS = [*MOVIE_COLUMNS, *(c for c, _ in CURRENT_ORDER)]
 def movie_states(landed: DataFrame) -> DataFrame:
     """One row per movie as the movie table keeps it.
 
-    Beside the current observation it holds what that was chosen by, and the movie's number of
-    landed rows by batch, so landings can be merged in any order and more than once.
+    Beside the current observation it holds what that was chosen by, and the movie's number of rows in each landed
+    file, so files can be merged one by one, in any order and more than once.
     """
-    per_batch = pick_one(landed.select("id", *STATE_COLUMNS), ["id", "batch_id"], CURRENT_ORDER,
-                         [c for c in STATE_COLUMNS if c != "batch_id"], [F.count(F.lit(1)).alias("n")])
-    by_batch = F.map_from_entries(F.collect_list(F.struct("batch_id", "n")))
-    return pick_one(per_batch, ["id"], CURRENT_ORDER, STATE_COLUMNS, [by_batch.alias("rows_by_batch")])
+    landing = ["id", "batch_id", "source_file"]
+    per_file = pick_one(landed.select("id", *STATE_COLUMNS), landing, CURRENT_ORDER,
+                        [c for c in STATE_COLUMNS if c not in landing], [F.count(F.lit(1)).alias("n")])
+    by_file = F.map_from_entries(F.collect_list(F.struct(F.concat_ws("/", "batch_id", "source_file"), "n")))
+    return pick_one(per_file, ["id"], CURRENT_ORDER, STATE_COLUMNS, [by_file.alias("rows_by_file")])
 
 
 def merge_movie_states(states: DataFrame) -> DataFrame:
-    """One state per movie out of several: the newest observation, and the most rows seen of each batch."""
-    seen = F.collect_list("rows_by_batch")
+    """One state per movie out of several: the newest observation, and the most rows seen of each file."""
+    seen = F.collect_list("rows_by_file")
     most = F.reduce(seen, seen[0], lambda a, b: F.map_zip_with(a, b, lambda _, x, y: F.greatest(x, y)))
-    return pick_one(states, ["id"], CURRENT_ORDER, STATE_COLUMNS, [most.alias("rows_by_batch")])
+    return pick_one(states, ["id"], CURRENT_ORDER, STATE_COLUMNS, [most.alias("rows_by_file")])
 
 
 def movies_of_states(states: DataFrame) -> DataFrame:
-    n = F.reduce(F.map_values("rows_by_batch"), F.lit(0).cast("long"), lambda a, b: a + b)
+    n = F.reduce(F.map_values("rows_by_file"), F.lit(0).cast("long"), lambda a, b: a + b)
     return states.select("id", *MOVIE_COLUMNS, utc(F.col("crawled_at")).alias("last_seen"), n.alias("n_observations"))
 
 

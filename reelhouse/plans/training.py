@@ -68,22 +68,22 @@ def genre_rows(landed: DataFrame, genres: list[str] = TRAINING_GENRES) -> DataFr
     return with_features(content.withColumn("genre", genre))
 
 
-def feature_stats(prepared: DataFrame) -> DataFrame:
+def feature_stats(prepared: DataFrame, features: list[str] = FEATURES) -> DataFrame:
     """Per genre: n, and mean and sample standard deviation of each feature (wide form)."""
     aggs = [F.count(F.lit(1)).alias("n")]
-    for f in FEATURES:
+    for f in features:
         x = F.col(f).cast("double")
         aggs += [F.avg(x).alias(f"mean_{f}"), F.stddev_samp(x).alias(f"sd_{f}")]
     return prepared.groupBy("genre").agg(*aggs)
 
 
-def standardize(rows: DataFrame, stats: DataFrame) -> DataFrame:
+def standardize(rows: DataFrame, stats: DataFrame, features: list[str] = FEATURES) -> DataFrame:
     """Adds z_<feature> = (x - mean) / sd, or 0 where sd is 0 or undefined.
 
     ``stats`` holds one row per training genre, so it can always be broadcast.
     """
     out = rows.join(F.broadcast(stats), "genre")
-    for f in FEATURES:
+    for f in features:
         sd = F.col(f"sd_{f}")
         z = F.when(sd.isNull() | (sd == 0) | F.isnan(sd), F.lit(0.0)).otherwise(
             (F.col(f).cast("double") - F.col(f"mean_{f}")) / sd)
@@ -134,9 +134,9 @@ def fold_of(id_col: str = "id", folds: int = NUM_FOLDS):
     return (h % folds).cast("int")
 
 
-def with_vectors(standardized: DataFrame) -> DataFrame:
+def with_vectors(standardized: DataFrame, features: list[str] = FEATURES) -> DataFrame:
     """Standardized rows with a feature vector and fold, ready for MLlib."""
-    assembled = VectorAssembler(inputCols=[f"z_{f}" for f in FEATURES], outputCol="features").transform(standardized)
+    assembled = VectorAssembler(inputCols=[f"z_{f}" for f in features], outputCol="features").transform(standardized)
     return assembled.withColumn("fold", fold_of()).withColumn("label", F.col("label").cast("double"))
 
 
@@ -217,12 +217,12 @@ def data_key(prepared: DataFrame) -> str:
     return f"{row[0]}_{row[1] or 0}".replace("-", "m")
 
 
-def save_results(spark, results: dict[str, GenreResult], path: str) -> None:
+def save_results(spark, results: dict[str, GenreResult], path: str, features: list[str] = FEATURES) -> None:
     """Save each tuned genre's model and scaling, then the report, which marks them as complete."""
     for genre, r in results.items():
         if r.model is not None:
             r.model.write().overwrite().save(f"{path}/{genre}")
-    overwrite(scaling_frame(spark, results), f"{path}/scaling")
+    overwrite(scaling_frame(spark, results, features), f"{path}/scaling")
     overwrite(results_report(spark, results), f"{path}/report")
 
 
@@ -231,17 +231,20 @@ def load_results(spark, path: str) -> dict[str, GenreResult] | None:
     report = read_if_exists(spark, f"{path}/report")
     if report is None:
         return None
-    scaling = {r["genre"]: {c: r[c] for c in SCALING} for r in spark.read.parquet(f"{path}/scaling").collect()}
+    scaling = {(saved := r.asDict()).pop("genre"): saved for r in spark.read.parquet(f"{path}/scaling").collect()}
     model = lambda r: LogisticRegressionModel.load(f"{path}/{r['genre']}") if r["status"] == "ok" else None
     return {r["genre"]: GenreResult(**r.asDict(), model=model(r), scaling=scaling.get(r["genre"])) for r in report.collect()}
 
 
-def tune_rows(prepared: DataFrame, genres: list[str], **grid) -> dict[str, GenreResult]:
-    """Tune every genre on its prepared rows; a genre that cannot be tuned is reported and the rest go on."""
+def tune_rows(prepared: DataFrame, genres: list[str], features: list[str] = FEATURES, **grid) -> dict[str, GenreResult]:
+    """Tune every genre on its prepared rows; a genre that cannot be tuned is reported and the rest go on.
+
+    A null feature counts as the genre's mean.
+    """
     spark = prepared.sparkSession
-    scaling = {r["genre"]: {c: r[c] for c in SCALING} for r in feature_stats(prepared).collect()}
-    stats = spark.createDataFrame([(g, *s.values()) for g, s in scaling.items()], SCALING_SCHEMA)
-    frame = with_vectors(standardize(prepared, stats)).select("genre", "id", "label", "features", "fold").persist()
+    scaling = {r["genre"]: {c: r[c] for c in scaling_columns(features)} for r in feature_stats(prepared, features).collect()}
+    standardized = standardize(prepared, scaling_rows(spark, scaling, features), features).fillna(0.0, [f"z_{f}" for f in features])
+    frame = with_vectors(standardized, features).select("genre", "id", "label", "features", "fold").persist()
     counts: dict[str, dict[int, tuple[int, int]]] = {g: {} for g in genres}
     for r in frame.groupBy("genre", "fold").agg(F.sum("label").alias("p"), F.count(F.lit(1)).alias("n")).collect():
         counts[r["genre"]][r["fold"]] = (int(r["p"]), int(r["n"] - r["p"]))
@@ -290,14 +293,18 @@ def results_report(spark, results: dict[str, GenreResult]) -> DataFrame:
                                        "train_auc double, train_accuracy double")
 
 
-SCALING = [f"{kind}_{f}" for f in FEATURES for kind in ("mean", "sd")]
-SCALING_SCHEMA = "genre string, " + ", ".join(f"{c} double" for c in SCALING)
+def scaling_columns(features: list[str] = FEATURES) -> list[str]:
+    return [f"{kind}_{f}" for f in features for kind in ("mean", "sd")]
+
 
+def scaling_rows(spark, scaling: dict[str, dict[str, float]], features: list[str] = FEATURES) -> DataFrame:
+    columns = scaling_columns(features)
+    return spark.createDataFrame([(g, *[s[c] for c in columns]) for g, s in scaling.items()], "genre string, " + ", ".join(f"{c} double" for c in columns))
 
-def scaling_frame(spark, results: dict[str, GenreResult]) -> DataFrame:
+
+def scaling_frame(spark, results: dict[str, GenreResult], features: list[str] = FEATURES) -> DataFrame:
     """One row per tuned genre: the means and deviations its features were standardized with."""
-    rows = [(g, *[r.scaling[c] for c in SCALING]) for g, r in results.items() if r.model is not None]
-    return spark.createDataFrame(rows, SCALING_SCHEMA)
+    return scaling_rows(spark, {g: r.scaling for g, r in results.items() if r.model is not None}, features)
 
 
 def coefficients(spark, results: dict[str, GenreResult]) -> DataFrame:
@@ -341,16 +348,38 @@ def confusion(preds: DataFrame) -> DataFrame:
     return preds.groupBy("genre", "label", "prediction").agg(F.count(F.lit(1)).alias("count"))
 
 
+def current_rows(landed: DataFrame, genre_lists: DataFrame, genres: list[str] = TRAINING_GENRES) -> DataFrame:
+    """Current movies of the catalog genres whose lower-case name is one of ``genres``, prepared as in training."""
+    cat = current_catalog(genre_lists).select("genre_id", F.lower("genre_name").alias("genre")).where(F.col("genre").isin(genres))
+    cur = current_movies(landed, ["popularity", "vote_count", "vote_average", "release_date", "genre_ids"])
+    members = (cur.select("*", F.explode(F.array_distinct("genre_ids")).alias("genre_id"))
+               .join(F.broadcast(cat), "genre_id"))
+    return complete(with_features(members))
+
+
 def batch_scoring(landed: DataFrame, genre_lists: DataFrame, results: dict[str, GenreResult]) -> DataFrame:
     """Scores every current movie of each tuned genre with that genre's model.
 
-    Current movies join the catalog genre whose lower-case name is the training genre; features
-    are prepared as in training and standardized with the means and deviations saved with the model.
+    Features are prepared as in training and standardized with the means and deviations saved with the model.
     """
     tuned = [g for g, r in results.items() if r.model is not None]
-    cat = current_catalog(genre_lists).select("genre_id", F.lower("genre_name").alias("genre")).where(
-        F.col("genre").isin(tuned))
-    cur = current_movies(landed, ["popularity", "vote_count", "vote_average", "release_date", "genre_ids"])
-    members = (cur.select("*", F.explode(F.array_distinct("genre_ids")).alias("genre_id"))
-               .join(F.broadcast(cat), "genre_id"))
-    return score_prepared(complete(with_features(members)), results).select("genre", "id", "p_high", "prediction")
+    return score_prepared(current_rows(landed, genre_lists, tuned), results).select("genre", "id", "p_high", "prediction")
+
+
+def scoring_drift(landed: DataFrame, genre_lists: DataFrame, genres: list[str] = TRAINING_GENRES) -> DataFrame:
+    """Per genre and feature: means over training rows and over current movies, and their distance.
+
+    ``shift`` is the distance in standard deviations of the training rows, 0 where these don't vary. A genre or
+    feature without rows on one side has null there.
+    """
+    def long_form(rows: DataFrame, side: str) -> DataFrame:
+        parts = [F.struct(F.lit(f).alias("feature"), F.col(f"mean_{f}").alias(f"{side}_mean"), F.col(f"sd_{f}").alias(f"{side}_sd")) for f in FEATURES]
+        return feature_stats(rows).select("genre", F.col("n").alias(f"{side}_n"), F.inline(F.array(*parts)))
+
+    every = landed.sparkSession.createDataFrame([(g, f) for g in genres for f in FEATURES], "genre string, feature string")
+    both = (every.join(long_form(prepared_rows(landed, genres), "train"), ["genre", "feature"], "left")
+            .join(long_form(current_rows(landed, genre_lists, genres), "current"), ["genre", "feature"], "left"))
+    difference, sd = F.col("current_mean") - F.col("train_mean"), F.coalesce("train_sd", F.lit(0.0))
+    return both.select("genre", "feature", F.coalesce("train_n", F.lit(0)).alias("train_n"), F.coalesce("current_n", F.lit(0)).alias("current_n"),
+                       "train_mean", "current_mean", difference.alias("difference"),
+                       F.when(difference.isNotNull(), F.when(sd > 0, difference / sd).otherwise(0.0)).alias("shift"))

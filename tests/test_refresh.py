@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from reelhouse.plans import archive, backtest, recommend, refresh, requests, training
+from reelhouse.plans import archive, backtest, enriched, recommend, refresh, requests, training, warehouse
 from reelhouse.sinks.files import overwrite_table
 
 START = dt.datetime(2024, 1, 1)
@@ -134,3 +134,35 @@ def test_new_answers_leave_fewer_requests(spark):
     open_ = lambda rows: sorted(r.endpoint for r in plan(rows).collect())
     assert open_(details) == ["movie/2", "movie/2/credits", "movie/2/reviews"]
     assert open_([*details, (2, 200, '{"id":2}')]) == ["movie/2/credits", "movie/2/reviews"]
+
+
+def test_a_failed_table_keeps_its_rows_and_the_others_are_built(spark):
+    spark.sql("CREATE DATABASE IF NOT EXISTS build_test")
+    root = tempfile.mkdtemp(prefix="rh-warehouse-")
+    frame = lambda rows, schema: lambda: spark.createDataFrame(rows, schema)
+    tables = {
+        "movies": frame([(1,), (2,)], "id long"), "genres": frame([(7,)], "genre_id long"), "movie_genres": frame([(1, 7), (1, 8), (2, 8)], "movie_id long, genre_id long"),
+        "details": frame([(1,)], "movie_id long"), "cast_members": frame([(1, 5), (3, 5), (3, 6)], "movie_id long, person_id long"),
+        "crew_members": frame([], "movie_id long, person_id long"), "reviews": frame([("a", 2), ("b", 9)], "review_id string, movie_id long")}
+    build = lambda made: {r.table_name: (r.n_rows, r.orphans, r.status) for r in warehouse.build(made, "build_test", root).collect()}
+    want = {"movies": (2, None, "ok"), "genres": (1, None, "ok"), "movie_genres": (3, 2, "ok"), "details": (1, 0, "ok"), "cast_members": (3, 2, "ok"), "crew_members": (0, 0, "ok"), "reviews": (2, 1, "ok")}
+    assert build(tables) == want
+    broken = lambda: spark.range(3).select(F.when(F.col("id") == 2, F.raise_error(F.lit("lost"))).otherwise(F.col("id")).alias("movie_id"))
+    assert build(tables | {"reviews": broken}) == want | {"reviews": (None, None, "failed")}
+    assert sorted(r.review_id for r in spark.table("build_test.reviews").collect()) == ["a", "b"]
+
+
+def test_further_features_that_tell_the_label_help(spark):
+    """Ratings follow the budget alone, which half of the movies lack."""
+    rng = random.Random(11)
+    rows = [("crime", i, rng.random(), i % 50, 2000 + i % 20, i % 12 + 1, label, float(100 * label + i % 7) if i % 2 else None, i % 2 == 1)
+            for i, label in ((i, rng.randrange(2)) for i in range(300))]
+    frame = spark.createDataFrame(rows, "genre string, id long, popularity double, vote_count long, release_year int, release_month int, label int, budget double, detailed boolean")
+    for f in ("runtime", "revenue", "cast_size", "n_reviews", "avg_review_rating"):
+        frame = frame.withColumn(f, F.lit(None).cast("double"))
+    path = tempfile.mkdtemp(prefix="rh-enriched-") + "/run"
+    report = {r.genre: r for r in enriched.compare_classifiers(frame, path, ["crime", "drama"]).collect()}
+    crime, drama = report["crime"], report["drama"]
+    assert (crime.n_rows, crime.n_detailed) == (300, 150) and crime.gain > 0.15 and abs(crime.enriched_auc - crime.base_auc - crime.gain) < 1e-12
+    assert (drama.n_rows, drama.base_auc, drama.enriched_auc, drama.gain) == (0, None, None, None)
+    assert len(training.load_results(spark, f"{path}/models")["crime"].scaling) == 20

@@ -104,6 +104,13 @@ def test_older_landing_never_replaces_a_newer_movie(spark):
     assert got == {10: ("new", 3), 11: ("old", 1)}
 
 
+def test_files_of_one_batch_merged_one_by_one_all_count(spark):
+    path = tempfile.mkdtemp(prefix="rh-merge-") + "/t"
+    for name in ("a", "b", "b"):
+        table = merge_by_key(movies.movie_states(landed(spark, [(name, 1, 0, 10)])), path, ["id"], resolve=movies.merge_movie_states)
+    assert [r.n_observations for r in movies.movies_of_states(table).collect()] == [2]
+
+
 def test_older_fetch_never_replaces_a_newer_review(spark):
     """Reviews made up for the test: one review, edited once."""
     path = tempfile.mkdtemp(prefix="rh-merge-") + "/t"
