@@ -17,6 +17,7 @@ from reelhouse.session import new_run_dir
 WORD, WORD_START = r"[^\x20\x09-\x0D]+", r"[^\x20\x09-\x0D]"
 OTHER_THAN_SYMBOLS = r"[^#*$%&|<>]+"
 WINDOW = 5
+HOSTS_SENT = 500_000
 
 # What makes a document fail, from its measures. The basic rules hold for every host.
 BASIC_RULES = {
@@ -125,12 +126,17 @@ def apply_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     (docs.select(F.col(id_col).alias("id"), host_of(F.col(host_col)).alias("host"), measures(F.col(text_col)).alias("m"))
          .select("id", "host", "m.*")
          .withColumn("failed_rules", F.array_compact(F.array(*[F.when(F.expr(rule), F.lit(name)) for name, rule in RULES.items()])))
-         .write.parquet(path))
-    measured = spark.read.parquet(path)
+         .write.parquet(f"{path}/documents"))
+    measured = spark.read.parquet(f"{path}/documents")
     sums = [F.count_if(F.array_contains("failed_rules", name)).alias(name) for name in RULES]
     by_host = measured.where("host is not null").groupBy("host").agg(F.count("*").alias("n"), *sums)
     failures = by_host.select("host", "n", F.inline(F.array(*[F.struct(F.lit(name).alias("rule"), F.col(name).alias("failed")) for name in RULES])))
-    verdicts = host_rates(failures).groupBy("host").agg(F.max("rate").alias("host_rate"))
+    host_rates(failures).groupBy("host").agg(F.max("rate").alias("host_rate")).write.parquet(f"{path}/hosts")
+    verdicts = spark.read.parquet(f"{path}/hosts")
+    # A host may hold a third of all documents. Up to this many verdicts go to the documents; more hosts than that are joined
+    # by shuffle, where Spark splits a host that is too large for one task.
+    if verdicts.count() <= HOSTS_SENT:
+        verdicts = F.broadcast(verdicts)
     good_host = F.coalesce(F.col("host_rate") <= host_limit, F.lit(True))
     return measured.join(verdicts, "host", "left").select(
         F.col("id").alias(id_col), *MEASURES, "failed_rules",
