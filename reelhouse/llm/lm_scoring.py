@@ -1,4 +1,4 @@
-"""Score documents by a stupid-backoff bigram model of the whole corpus.
+"""Score documents by a stupid-backoff n-gram model of the whole corpus.
 
 Texts are turned into blocks of word numbers. Each block asks for the counts of its distinct
 n-grams. The requests meet in count tables partitioned by the n-gram's hash, and the totals go
@@ -16,11 +16,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.batches import WHITE_SPACE, joined, mix64, pack, pieces, unpack, utf8, words_of
+from reelhouse.llm.batches import WHITE_SPACE, mix64, pack, pieces, unpack, utf8, words_of
 from reelhouse.session import new_run_dir
 
-BLOCK_BYTES = 1 << 23
-KEY_BYTES = 5
+ORDER = 3
+BLOCK_BYTES = 1 << 22
+SHARD_WORDS = 4_000_000  # words of the corpus for each count table
+KEY_BITS = 56  # of an n-gram's hash
 BACKOFF = 0.4
 BLOCK = "block string, n_words long, ids array<string>, counts binary, words binary, sequence binary"
 
@@ -33,6 +35,11 @@ def _blocks(docs: DataFrame) -> DataFrame:
             for a, b in pieces(texts, BLOCK_BYTES):
                 hashes, counts = map(np.concatenate, zip(*(words_of(texts[a + c : a + d], WHITE_SPACE) for c, d in pieces(texts[a:b])), strict=True))
                 sequence, words = pd.factorize(hashes)
+                # Frequent words get small numbers, which compress better.
+                ranked = np.argsort(-np.bincount(sequence, minlength=len(words)), kind="stable")
+                rank = np.empty_like(ranked)
+                rank[ranked] = np.arange(len(ranked))
+                sequence, words = rank[sequence], words[ranked]
                 yield pd.DataFrame({"block": [uuid.uuid4().hex], "n_words": [len(hashes)], "ids": [batch["id"].iloc[a:b].tolist()], "counts": [pack(counts, 4)],
                                     "words": [pack(words, 8)], "sequence": [planes(sequence, width(len(words)))]})
 
@@ -54,33 +61,52 @@ def width(n_words: int) -> int:
 
 
 class Ngrams:
-    """The distinct words and word pairs of a block, in the order in which it asks for them."""
+    """The distinct n-grams of a block up to an order, sorted by hash, as the block asks for them.
 
-    def __init__(self, words: bytes, sequence: bytes, counts: bytes, shards: int) -> None:
-        self.words = unpack(words, 8)
-        n = len(self.words)
-        self.sequence = from_planes([sequence], width(n)).astype(np.int64)
+    ``at[k]`` has, for each place where an n-gram of k + 1 words ends, the place of that n-gram's count among ``keys``;
+    ``ends[k]`` are these places.
+    """
+
+    def __init__(self, words: bytes, sequence: bytes, counts: bytes, order: int) -> None:
+        hashes = unpack(words, 8)
+        n = max(len(hashes), 1)
+        sequence = from_planes([sequence], width(len(hashes))).astype(np.int64)
         self.sizes = unpack(counts, 4).astype(np.int64)
-        last = np.cumsum(self.sizes) - 1
-        inside = np.ones(len(self.sequence), bool)
-        inside[last[self.sizes > 0]] = False
-        self.first = np.flatnonzero(inside)  # places of words that have another after them
-        self.pair, pairs = pd.factorize(self.sequence[self.first] * n + self.sequence[self.first + 1])
-        keys = np.concatenate([self.words, mix64(self.words[pairs // max(n, 1)] + np.uint64(1)) ^ self.words[pairs % max(n, 1)]])
-        counts = np.concatenate([np.bincount(self.sequence, minlength=n), np.bincount(self.pair, minlength=len(pairs))])
-        shard = ((keys >> np.uint64(8 * KEY_BYTES)) % np.uint64(shards)).astype(np.int64)
-        self.order = np.argsort(shard.astype(np.uint16) if shards < 1 << 16 else shard, kind="stable")  # 16 bits sort faster
-        self.keys, self.counts, self.shard = keys[self.order], counts[self.order], shard[self.order]
-
-
-def _requests(blocks: DataFrame, shards: int) -> DataFrame:
+        place = np.arange(len(sequence)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)  # within the text
+        number, key = sequence, hashes
+        keys, counts, at = [key], [np.bincount(sequence, minlength=len(hashes))], [sequence]
+        self.ends = [np.arange(len(sequence))]
+        for k in range(1, order):
+            ends = np.flatnonzero(place >= k)
+            before = number[ends - 1] if k == 1 else number[np.searchsorted(self.ends[-1], ends - 1)]
+            number, found = pd.factorize(before * n + sequence[ends])
+            key = mix64(key[found // n] + np.uint64(k)) ^ hashes[found % n]
+            at.append(number + sum(map(len, keys)))
+            keys.append(key)
+            counts.append(np.bincount(number, minlength=len(found)))
+            self.ends.append(ends)
+        keys = np.concatenate(keys) >> np.uint64(64 - KEY_BITS)
+        by_key = np.argsort(keys)
+        position = np.empty_like(by_key)
+        position[by_key] = np.arange(len(by_key))
+        self.keys, self.counts, self.at = keys[by_key], np.concatenate(counts)[by_key], [position[a] for a in at]
+
+
+def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    """The count table of each hash. It grows with the hash, so sorted hashes lie together by table."""
+    return ((keys >> np.uint64(KEY_BITS - 32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+
+
+def _requests(blocks: DataFrame, shards: int, order: int) -> DataFrame:
+    """Each block's n-grams by count table: the distances between their sorted hashes, which are smaller, and counts."""
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                asked = Ngrams(row.words, row.sequence, row.counts, shards)
-                bounds = np.flatnonzero(np.diff(asked.shard, prepend=-1, append=-1)) if len(asked.shard) else []
+                asked = Ngrams(row.words, row.sequence, row.counts, order)
+                shard = shard_of(asked.keys, shards)
+                bounds = np.flatnonzero(np.diff(shard, prepend=-1, append=-1)) if len(shard) else []
                 yield pd.DataFrame(
-                    [(int(asked.shard[a]), row.block, pack(asked.keys[a:b], KEY_BYTES), planes(asked.counts[a:b], 4))
+                    [(int(shard[a]), row.block, planes(np.diff(asked.keys[a:b], prepend=np.uint64(0)), KEY_BITS // 8), planes(asked.counts[a:b], 4))
                      for a, b in zip(bounds, bounds[1:], strict=False)], columns=["shard", "block", "keys", "counts"])
 
     return blocks.select("block", "words", "sequence", "counts").mapInPandas(ask, "shard int, block string, keys binary, counts binary")
@@ -89,45 +115,55 @@ def _requests(blocks: DataFrame, shards: int) -> DataFrame:
 def _totals(requests: DataFrame) -> DataFrame:
     """Sum each n-gram's counts over all blocks and answer every block in the order of its request."""
     def total(shard: pd.DataFrame) -> pd.DataFrame:
-        at, _ = pd.factorize(joined(shard["keys"], KEY_BYTES))
+        keys = [np.cumsum(from_planes([x], KEY_BITS // 8), dtype=np.uint64) for x in shard["keys"]]
+        at, _ = pd.factorize(np.concatenate(keys))
         totals = np.bincount(at, from_planes(shard["counts"], 4))[at].astype(np.uint64)
-        ends = np.cumsum([len(x) // KEY_BYTES for x in shard["keys"]])
+        ends = np.cumsum([len(x) for x in keys])
         return pd.DataFrame({"block": shard["block"], "shard": shard["shard"], "totals": [planes(x, 5) for x in np.split(totals, ends[:-1])]})
 
     return requests.groupBy("shard").applyInPandas(total, "block string, shard int, totals binary")
 
 
-def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shards: int | None = None) -> DataFrame:
+def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", order: int = ORDER, shards: int | None = None) -> DataFrame:
     """Mean log score per word of each whole text under counts of the whole corpus.
 
-    A word w after v scores count(v w) / count(v), or ``BACKOFF`` times w's share of all words if
-    the pair occurs nowhere else. Each occurrence is left out of its own counts; a word seen only
-    once counts as half an occurrence. Returns ``id_col``, ``n_words`` and ``log_score``, which is null for texts
+    A word scores the share of its n-gram among those that begin alike, with up to ``order`` - 1 words before it. If the n-gram
+    occurs nowhere else, it scores ``BACKOFF`` times the score with one word less before it, down to its share of all words. Each
+    occurrence is left out of its own counts; a word seen only once counts as half an occurrence. A text's first word isn't scored.
+    Returns ``id_col``, ``n_words`` and ``log_score``, which is null for texts
     with fewer than two words, null and empty ones included. Every row gives a row, repeated ids too.
-    Words are divided by ASCII white space and compared after lower-casing A-Z, by 64-bit hashes.
-    ``shards`` is the number of count tables, by default that of shuffle partitions.
+    Words are divided by ASCII white space and compared after lower-casing A-Z. N-grams are compared by ``KEY_BITS`` bits of a hash.
+    ``shards`` is the number of count tables, which by default grows with the corpus.
     """
+    if order < 2:
+        raise ValueError("order must be at least 2")
     spark = docs.sparkSession
-    shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
     path = new_run_dir(spark, "word_blocks")
-    _blocks(docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).cast("string").alias("text"))).write.parquet(path)
+    (_blocks(docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).cast("string").alias("text")))
+     .write.option("compression", "zstd").parquet(path))
     blocks = spark.read.parquet(path)
     corpus = blocks.select(F.sum("n_words")).first()[0] or 0
+    shards = shards or max(int(spark.conf.get("spark.sql.shuffle.partitions")), corpus // SHARD_WORDS)
 
     def score(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         row = block.iloc[0]
-        asked = Ngrams(row["words"], row["sequence"], row["counts"], shards)
-        totals = np.zeros(len(asked.order))
-        totals[asked.order] = from_planes(answers.sort_values("shard")["totals"], 5) if len(answers) else []
-        n = len(asked.words)
-        pair, first, second = totals[n:][asked.pair], totals[asked.sequence[asked.first]], totals[asked.sequence[asked.first + 1]]
-        with np.errstate(divide="ignore", invalid="ignore"):
-            logs = np.log(np.where(pair > 1, (pair - 1) / (first - 1), BACKOFF * np.maximum(second - 1, 0.5) / corpus))
-        sums = np.bincount(np.repeat(np.arange(len(asked.sizes)), asked.sizes)[asked.first], logs, len(asked.sizes))
-        scores = pd.Series(sums / np.maximum(asked.sizes - 1, 1)).where(asked.sizes > 1)
-        return pd.DataFrame({"id": row["ids"], "n_words": asked.sizes, "log_score": scores})
-
-    answers = _totals(_requests(blocks, shards))
+        asked = Ngrams(row["words"], row["sequence"], row["counts"], order)
+        totals = from_planes(answers.sort_values("shard")["totals"], 5).astype(float) if len(answers) else np.empty(0)
+        seen = totals[asked.at[0]]  # how often what ends at each place occurs, from words upwards
+        scores = np.maximum(seen - 1, 0.5) / max(corpus, 1)
+        for ends, at in zip(asked.ends[1:], asked.at[1:], strict=True):
+            longer, shorter = totals[at], seen[ends - 1]
+            with np.errstate(divide="ignore", invalid="ignore"):
+                scores[ends] = np.where(longer > 1, (longer - 1) / (shorter - 1), BACKOFF * scores[ends])
+            seen = np.zeros(len(seen))
+            seen[ends] = longer
+        scored = asked.ends[1]
+        text = np.repeat(np.arange(len(asked.sizes)), asked.sizes)[scored]
+        sums = np.bincount(text, np.log(scores[scored]), len(asked.sizes))
+        means = pd.Series(sums / np.maximum(asked.sizes - 1, 1)).where(asked.sizes > 1)
+        return pd.DataFrame({"id": row["ids"], "n_words": asked.sizes, "log_score": means})
+
+    answers = _totals(_requests(blocks, shards, order))
     scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(score, "id string, n_words long, log_score double")
     return scored.select(F.col("id").cast(docs.schema[id_col].dataType).alias(id_col), "n_words",
                          F.when(~F.isnan("log_score"), F.col("log_score")).alias("log_score"))

@@ -248,17 +248,23 @@ def test_quality_probabilities_sum_to_one(docs):
     assert np.allclose(np.exp(logs.reshape(-1, quality.ALPHABET)).sum(axis=1), 1, atol=1e-3)
 
 
-def test_language_model_scores(docs):
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_language_model_scores(docs, order):
     import math
     rows = [(r["doc_id"], [w for w in re.split(r"[\x20\x09-\x0D]+", (r["text"] or "").translate(LOWER)) if w]) for r in docs.collect()]
-    one = Counter(w for _, words in rows for w in words)
-    two = Counter(p for _, words in rows for p in zip(words, words[1:], strict=False))
-    total = sum(one.values())
-    def log(v, w):
-        return math.log((two[v, w] - 1) / (one[v] - 1) if two[v, w] > 1 else lm_scoring.BACKOFF * max(one[w] - 1, 0.5) / total)
-    wanted = Counter((i, len(w), round(sum(map(log, w, w[1:])) / (len(w) - 1), 6) if len(w) > 1 else None) for i, w in rows)
-    found = lm_scoring.score_documents(docs).collect()
-    assert Counter((r[0], r[1], None if r[2] is None else round(r[2], 6)) for r in found) == wanted
+    seen = Counter(tuple(words[i : i + n]) for _, words in rows for n in range(1, order + 1) for i in range(len(words) - n + 1))
+    total = sum(n for gram, n in seen.items() if len(gram) == 1)
+
+    def score(gram):
+        if len(gram) == 1:
+            return max(seen[gram] - 1, 0.5) / total
+        return (seen[gram] - 1) / (seen[gram[:-1]] - 1) if seen[gram] > 1 else lm_scoring.BACKOFF * score(gram[1:])
+
+    def mean(w):
+        return round(sum(math.log(score(tuple(w[max(0, i - order + 1) : i + 1]))) for i in range(1, len(w))) / (len(w) - 1), 6) if len(w) > 1 else None
+
+    found = lm_scoring.score_documents(docs, order=order, shards=5 if order == 4 else None).collect()
+    assert Counter((r[0], r[1], None if r[2] is None else round(r[2], 6)) for r in found) == Counter((i, len(w), mean(w)) for i, w in rows)
 
 
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -313,6 +319,15 @@ def test_short_terms_far_from_an_identifier_are_found(spark):
     assert found == {"kim"}
 
 
+def test_many_identifiers_of_the_same_texts_count_as_one(spark):
+    # Made-up logs: the same 400 addresses and the same 300 words in each of three texts, a name in two of them.
+    lines = [f"10.0.{i // 200}.{i % 200} {''.join(chr(97 + int(d)) for d in str(i + 1000))}" for i in range(400)]
+    texts = [" ".join(lines) + f" {name}" for name in ("anna one", "anna two", "bert three")]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = private_data.revealing_terms(docs).collect()
+    assert {r["entity"] for r in found} == {"10.0.0.0"} and len(found) == 400 and {(r["together"], r["n"]) for r in found} == {(3, 3)}
+
+
 def test_empty_tables(spark, no_docs, tmp_path):
     warc.write_archive(no_docs, str(tmp_path), "doc_id", "lang", "text")
     outputs = [warc.read_index(spark, str(tmp_path)), exact_dedup.exact_duplicates(no_docs), mixing.mix_sources(no_docs, {"a": 1.0}),
