@@ -109,19 +109,24 @@ def revealing_terms(docs: DataFrame, text_col: str = "text", least_share: float
     A term discloses an identifier when at least ``least_passages`` different texts have both
     and these are at least ``least_share`` of the different texts with the term. Copies of a text count
     once on both sides. ``bits`` is their pointwise mutual information: how much
-    seeing the term tells about the identifier.
+    seeing the term tells about the identifier. Of identifiers that occur in exactly the same texts, which the same
+    terms disclose, only the first is listed. A long list of addresses thus meets its text's terms once.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(text_col).cast("string").alias("text")).where("text != ''").distinct()
     path = new_run_dir(spark, "terms_and_identifiers")  # used several times, so texts aren't searched again
-    _searched(texts).write.parquet(path)
+    _searched(texts).withColumn("place", F.monotonically_increasing_id()).write.parquet(path)
     searched = spark.read.parquet(path)
     counts = searched.where("term is not null").groupBy("term").agg(F.sum("n").alias("n"))
     total = counts.where("term = ''").agg(F.coalesce(F.max("n"), F.lit(0))).first()[0]
-    named = searched.where("entities is not null").select(F.explode("entities").alias("entity"), "terms")
-    spread = named.groupBy("entity").agg(F.count("*").alias("seen")).where(F.col("seen") >= least_passages)
-    together = (named.join(spread, "entity").select("entity", "seen", F.explode("terms").alias("term"))
-                     .groupBy("entity", "seen", "term").agg(F.count("*").alias("together")).where(F.col("together") >= least_passages))
+    named = searched.where("entities is not null")
+    pairs = named.select("place", F.explode("entities").alias("entity"))
+    # The number of an identifier's texts and the sum of their hashes tell which texts they are.
+    spread = (pairs.groupBy("entity").agg(F.count("*").alias("seen"), F.sum(F.xxhash64("place").cast("decimal(38,0)")).alias("texts"))
+                   .where(F.col("seen") >= least_passages).groupBy("seen", "texts").agg(F.min("entity").alias("entity")))
+    held = pairs.join(spread.select("entity", "seen"), "entity")
+    together = (held.join(named.select("place", "terms"), "place").select("entity", "seen", F.explode("terms").alias("term"))
+                    .groupBy("entity", "seen", "term").agg(F.count("*").alias("together")).where(F.col("together") >= least_passages))
     return (together.join(counts, "term").where(F.col("together") >= least_share * F.col("n"))
                     .select("term", "entity", "together", "n", F.log2(F.col("together") * total / (F.col("n") * F.col("seen"))).alias("bits")))
 
