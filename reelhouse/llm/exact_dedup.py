@@ -64,21 +64,18 @@ def one_per_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Exactly one row stays, also where ids are null or rows are repeated whole. Survivors are chosen from digests and
     ids alone. Whole rows are then fetched by both, so that a text shared by many rows doesn't gather them in one task.
     """
-    text = normalised(F.col(text_col))
-    keys = {"_digest": F.sha2(text, 256), "_check": F.xxhash64(text), "_id": F.col(id_col)}
+    text = normalised(docs[text_col])
+    digest, check = F.sha2(text, 256), F.xxhash64(text)
     path = new_run_dir(docs.sparkSession, "text_survivors")
-    (docs.select(*[c.alias(k) for k, c in keys.items()]).groupBy("_digest", "_check", "_id").agg(F.count("*").alias("n"))
-         .groupBy("_digest", "_check").agg(F.max(F.struct("_id", "n")).alias("best"))
-         .select(F.col("_digest").alias("digest"), F.col("_check").alias("check"), F.col("best._id").alias("best_id"), "best.n")
-         .write.parquet(path))
+    (docs.select(digest.alias("digest"), check.alias("check"), docs[id_col].alias("id")).groupBy("digest", "check", "id").agg(F.count("*").alias("n"))
+         .groupBy("digest", "check").agg(F.max(F.struct("id", "n")).alias("best")).select("digest", "check", "best.*").write.parquet(path))
     best = docs.sparkSession.read.parquet(path)
 
     def fetched(chosen: DataFrame) -> DataFrame:
-        same = (F.col("_digest") == F.col("digest")) & (F.col("_check") == F.col("check")) & F.col("_id").eqNullSafe(F.col("best_id"))
+        same = (digest == chosen["digest"]) & (check == chosen["check"]) & docs[id_col].eqNullSafe(chosen["id"])
         # Hashing the chosen keys saves sorting the whole texts.
-        return docs.withColumns(keys).join(chosen.hint("shuffle_hash"), same, "left_semi")
+        return docs.join(chosen.hint("shuffle_hash"), same, "left_semi")
 
-    single = fetched(best.where("n = 1")).select(docs.columns)
     # Rows that share text and id are rare: one of each group stays.
-    tied = fetched(best.where("n > 1")).groupBy("_digest", "_check").agg(F.max(F.struct(*docs.columns)).alias("row")).select("row.*")
-    return single.unionByName(tied)
+    tied = fetched(best.where("n > 1")).groupBy(digest, check).agg(F.max(F.struct(*docs.columns)).alias("row")).select("row.*")
+    return fetched(best.where("n = 1")).unionByName(tied)

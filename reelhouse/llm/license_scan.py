@@ -18,22 +18,75 @@ from reelhouse.llm.batches import LOWER, utf8
 
 NOTICES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# Further notice phrases and what they point to.
+# Further notice phrases and what they point to. Words stand as they are scanned: addresses and hyphenated names fall apart.
 MORE_NOTICES = {
+    "academic free license": "afl",
+    "affero general public license": "agpl",
     "apache license": "apache",
-    "mit license": "mit",
+    "apache license version 2 0": "apache-2.0",
+    "artistic license": "artistic",
+    "boost software license": "bsl-1.0",
     "bsd license": "bsd",
-    "mozilla public license": "mpl",
+    "business source license": "busl",
+    "cc by nc": "cc-by-nc",
+    "cc by nc nd": "cc-by-nc-nd",
+    "cc by nc sa": "cc-by-nc-sa",
+    "cc by nd": "cc-by-nd",
+    "cc by sa": "cc-by-sa",
+    "cc0": "cc0",
+    "common development and distribution license": "cddl",
     "creative commons": "creative-commons",
-    "public domain": "public-domain",
+    "creative commons attribution": "cc-by",
+    "creative commons attribution noncommercial": "cc-by-nc",
+    "creative commons attribution noderivatives": "cc-by-nd",
+    "creative commons attribution sharealike": "cc-by-sa",
+    "creativecommons org licenses by": "cc-by",
+    "creativecommons org licenses by nc": "cc-by-nc",
+    "creativecommons org licenses by nd": "cc-by-nd",
+    "creativecommons org licenses by sa": "cc-by-sa",
+    "creativecommons org publicdomain zero": "cc0",
+    "eclipse public license": "epl",
+    "elastic license": "elastic",
+    "european union public licence": "eupl",
+    "for non commercial use only": "noncommercial",
+    "for personal use only": "noncommercial",
+    "free documentation license": "gfdl",
+    "isc license": "isc",
+    "lesser general public license": "lgpl",
+    "mit license": "mit",
+    "mozilla public license": "mpl",
+    "neither the name of the copyright holder": "bsd-3-clause",
+    "no part of this publication may be reproduced": "proprietary",
+    "open data commons attribution license": "odc-by",
+    "open database license": "odbl",
+    "open font license": "ofl",
+    "open government licence": "ogl",
+    "open software license": "osl",
     "permission is hereby granted free of charge": "mit",
+    "permission to use copy modify and or distribute this software": "isc",
+    "proprietary and confidential": "proprietary",
+    "public domain": "public-domain",
+    "python software foundation license": "psf",
+    "redistribution and use in source and binary forms": "bsd",
+    "released into the public domain": "public-domain",
+    "server side public license": "sspl",
+    "the unlicense": "unlicense",
+    "universal permissive license": "upl",
+    "zlib license": "zlib",
 }
-TAG = "spdx license identifier"
+# Tags that a licence expression follows, as words and as they are written.
+TAGS = {"spdx license identifier": r"spdx-license-identifier", "license expression": r"license-expression"}
 
 # How freely text under a licence may be used, from 0 to 1, by the start of the identifier.
-FREEDOM = {"cc0": 1.0, "public-domain": 1.0, "unlicense": 1.0, "mit": 0.9, "bsd": 0.9, "isc": 0.9, "apache": 0.9,
-           "cc-by-nc": 0.2, "cc-by-nd": 0.2, "cc-by-sa": 0.5, "cc-by": 0.8, "creative-commons": 0.6, "mpl": 0.6,
-           "lgpl": 0.5, "agpl": 0.3, "gpl": 0.4, "reserved": 0.0}
+FREEDOM = {
+    "0bsd": 1.0, "cc0": 1.0, "public-domain": 1.0, "unlicense": 1.0, "wtfpl": 1.0,
+    "afl": 0.9, "apache": 0.9, "artistic": 0.8, "bsd": 0.9, "bsl": 0.9, "isc": 0.9, "mit": 0.9, "ncsa": 0.9, "psf": 0.9, "python": 0.9, "upl": 0.9, "zlib": 0.9,
+    "cc-by": 0.8, "odc-by": 0.8, "ogl": 0.8, "ofl": 0.7,
+    "cddl": 0.6, "creative-commons": 0.6, "epl": 0.6, "eupl": 0.5, "mpl": 0.6,
+    "cc-by-sa": 0.5, "gfdl": 0.5, "lgpl": 0.5, "odbl": 0.5, "gpl": 0.4, "osl": 0.4, "agpl": 0.3,
+    "busl": 0.2, "cc-by-nc": 0.2, "cc-by-nd": 0.2, "elastic": 0.2, "sspl": 0.2, "noncommercial": 0.1,
+    "licenseref": 0.1, "proprietary": 0.0, "reserved": 0.0,
+}
 UNKNOWN = 0.3
 
 PRECEDENCE = {"or": 1, "and": 2, "with": 3}
@@ -135,9 +188,9 @@ def scan_licences(docs: DataFrame, text_col: str = "text", notices: Mapping[str,
 
     @F.pandas_udf("n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double")
     def licence(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        tagged = {p: (False, x) for p, x in extra.items()} | {p: (True, x) for p, x in base.items()} | {TAG: (False, None)}
+        tagged = {p: (False, x) for p, x in extra.items()} | {p: (True, x) for p, x in base.items()} | {t: (False, None) for t in TAGS}
         found = automaton(tagged)
-        tag = re.compile(r"spdx-license-identifier\s*:")
+        tag = re.compile(rf"(?:{'|'.join(TAGS.values())})\s*:")
         for texts in batches:
             rows = []
             for text in utf8(texts):

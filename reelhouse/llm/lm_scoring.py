@@ -3,7 +3,8 @@
 Texts are turned into blocks of word numbers. Each block asks for the counts of its distinct
 n-grams. The requests meet in count tables partitioned by the n-gram's hash, and the totals go
 back to the block, where they are summed per document. As a block asks once for each n-gram, a
-very common one costs no more than a row per block.
+very common one costs no more than a row per block. N-grams of three words or more are asked for only where both
+shorter ones inside them occur elsewhere too, as the others can't.
 """
 
 from __future__ import annotations
@@ -61,35 +62,55 @@ def width(n_words: int) -> int:
 
 
 class Ngrams:
-    """The distinct n-grams of a block up to an order, sorted by hash, as the block asks for them.
+    """The distinct n-grams of a block, asked for in turns: words and pairs first, then one more word each turn.
 
-    ``at[k]`` has, for each place where an n-gram of k + 1 words ends, the place of that n-gram's count among ``keys``;
-    ``ends[k]`` are these places.
+    Each turn has its ``keys`` sorted by hash and their ``counts`` in the block. ``levels[k]`` has the places where n-grams of k + 1
+    words end, and for each the place of its count among the keys of its turn. A turn needs the ``totals`` of those before it.
     """
 
-    def __init__(self, words: bytes, sequence: bytes, counts: bytes, order: int) -> None:
-        hashes = unpack(words, 8)
-        n = max(len(hashes), 1)
-        sequence = from_planes([sequence], width(len(hashes))).astype(np.int64)
-        self.sizes = unpack(counts, 4).astype(np.int64)
+    def __init__(self, block, totals: list[np.ndarray]) -> None:
+        words = unpack(block.words, 8)
+        n = max(len(words), 1)
+        sequence = from_planes([block.sequence], width(len(words))).astype(np.int64)
+        self.sizes = unpack(block.counts, 4).astype(np.int64)
         place = np.arange(len(sequence)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)  # within the text
-        number, key = sequence, hashes
-        keys, counts, at = [key], [np.bincount(sequence, minlength=len(hashes))], [sequence]
-        self.ends = [np.arange(len(sequence))]
-        for k in range(1, order):
-            ends = np.flatnonzero(place >= k)
-            before = number[ends - 1] if k == 1 else number[np.searchsorted(self.ends[-1], ends - 1)]
-            number, found = pd.factorize(before * n + sequence[ends])
-            key = mix64(key[found // n] + np.uint64(k)) ^ hashes[found % n]
-            at.append(number + sum(map(len, keys)))
-            keys.append(key)
-            counts.append(np.bincount(number, minlength=len(found)))
-            self.ends.append(ends)
-        keys = np.concatenate(keys) >> np.uint64(64 - KEY_BITS)
+        self.levels = [(np.arange(len(sequence)), sequence)]
+        ends = np.flatnonzero(place > 0)
+        number, key = self._longer(sequence[ends - 1], sequence[ends], words, words, n, 1)
+        self._ask([(sequence, words), (number, key)])
+        self.levels = [(self.levels[0][0], self.at[0]), (ends, self.at[1])]
+        for k, known in enumerate(totals, start=2):
+            # N-grams that occur nowhere else can't be part of longer ones that do.
+            often = known[self.levels[-1][1]] > 1
+            ends, number = ends[often], number[often]
+            last = np.full(len(sequence), -1, np.int64)
+            last[ends] = number
+            ends = ends[(place[ends] >= k) & (last[ends - 1] >= 0)]
+            number, key = self._longer(last[ends - 1], sequence[ends], key, words, n, k)
+            self._ask([(number, key)])
+            self.levels.append((ends, self.at[0]))
+
+    @staticmethod
+    def _longer(before: np.ndarray, word: np.ndarray, keys: np.ndarray, words: np.ndarray, n: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of the n-grams that add a word to shorter ones, and the hash of each number."""
+        number, found = pd.factorize(before * n + word)
+        return number, mix64(keys[found // n] + np.uint64(k)) ^ words[found % n]
+
+    def _ask(self, grams: list[tuple[np.ndarray, np.ndarray]]) -> None:
+        keys = np.concatenate([key for _, key in grams]) >> np.uint64(64 - KEY_BITS)
         by_key = np.argsort(keys)
         position = np.empty_like(by_key)
         position[by_key] = np.arange(len(by_key))
-        self.keys, self.counts, self.at = keys[by_key], np.concatenate(counts)[by_key], [position[a] for a in at]
+        counts = np.concatenate([np.bincount(number, minlength=len(key)) for number, key in grams])
+        starts = np.cumsum([0, *[len(key) for _, key in grams]])
+        self.keys, self.counts = keys[by_key], counts[by_key]
+        self.at = [position[number + start] for (number, _), start in zip(grams, starts, strict=False)]
+
+
+def _known(answers: pd.DataFrame, turns: int) -> list[np.ndarray]:
+    """Totals of each turn in the order of its keys."""
+    by_turn = {turn: own.sort_values("shard") for turn, own in answers.groupby("turn")}
+    return [from_planes(by_turn[t]["totals"], 5).astype(float) if t in by_turn else np.empty(0) for t in range(turns)]
 
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -97,19 +118,16 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return ((keys >> np.uint64(KEY_BITS - 32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
 
 
-def _requests(blocks: DataFrame, shards: int, order: int) -> DataFrame:
-    """Each block's n-grams by count table: the distances between their sorted hashes, which are smaller, and counts."""
-    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples():
-                asked = Ngrams(row.words, row.sequence, row.counts, order)
-                shard = shard_of(asked.keys, shards)
-                bounds = np.flatnonzero(np.diff(shard, prepend=-1, append=-1)) if len(shard) else []
-                yield pd.DataFrame(
-                    [(int(shard[a]), row.block, planes(np.diff(asked.keys[a:b], prepend=np.uint64(0)), KEY_BITS // 8), planes(asked.counts[a:b], 4))
-                     for a, b in zip(bounds, bounds[1:], strict=False)], columns=["shard", "block", "keys", "counts"])
+ASKED = "turn int, shard int, block string, keys binary, counts binary"
+
 
-    return blocks.select("block", "words", "sequence", "counts").mapInPandas(ask, "shard int, block string, keys binary, counts binary")
+def _request(block: str, asked: Ngrams, turn: int, shards: int) -> pd.DataFrame:
+    """A block's n-grams by count table: the distances between their sorted hashes, which are smaller, and counts."""
+    shard = shard_of(asked.keys, shards)
+    bounds = np.flatnonzero(np.diff(shard, prepend=-1, append=-1)) if len(shard) else []
+    return pd.DataFrame(
+        [(turn, int(shard[a]), block, planes(np.diff(asked.keys[a:b], prepend=np.uint64(0)), KEY_BITS // 8), planes(asked.counts[a:b], 4))
+         for a, b in zip(bounds, bounds[1:], strict=False)], columns=["turn", "shard", "block", "keys", "counts"])
 
 
 def _totals(requests: DataFrame) -> DataFrame:
@@ -119,9 +137,29 @@ def _totals(requests: DataFrame) -> DataFrame:
         at, _ = pd.factorize(np.concatenate(keys))
         totals = np.bincount(at, from_planes(shard["counts"], 4))[at].astype(np.uint64)
         ends = np.cumsum([len(x) for x in keys])
-        return pd.DataFrame({"block": shard["block"], "shard": shard["shard"], "totals": [planes(x, 5) for x in np.split(totals, ends[:-1])]})
+        return shard[["turn", "block", "shard"]].assign(totals=[planes(x, 5) for x in np.split(totals, ends[:-1])])
+
+    return requests.groupBy("shard").applyInPandas(total, "turn int, block string, shard int, totals binary")
+
+
+def _answers(blocks: DataFrame, shards: int, order: int) -> DataFrame:
+    """The totals of all n-grams up to an order that occur more than once, turn by turn."""
+    def first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                yield _request(row.block, Ngrams(row, []), 0, shards)
+
+    def further(turn: int):
+        def ask(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+            row = next(block.itertuples())
+            return _request(row.block, Ngrams(row, _known(answers, turn)), turn, shards)
+        return ask
 
-    return requests.groupBy("shard").applyInPandas(total, "block string, shard int, totals binary")
+    answers = _totals(blocks.select("block", "words", "sequence", "counts").mapInPandas(first, ASKED))
+    for turn in range(1, order - 1):
+        more = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(further(turn), ASKED)
+        answers = answers.unionByName(_totals(more))
+    return answers
 
 
 def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", order: int = ORDER, shards: int | None = None) -> DataFrame:
@@ -146,24 +184,26 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shards = shards or max(int(spark.conf.get("spark.sql.shuffle.partitions")), corpus // SHARD_WORDS)
 
     def score(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        row = block.iloc[0]
-        asked = Ngrams(row["words"], row["sequence"], row["counts"], order)
-        totals = from_planes(answers.sort_values("shard")["totals"], 5).astype(float) if len(answers) else np.empty(0)
-        seen = totals[asked.at[0]]  # how often what ends at each place occurs, from words upwards
+        row = next(block.itertuples())
+        totals = _known(answers, order - 1)
+        asked = Ngrams(row, totals[:-1])
+        (every, at), *longer = asked.levels
+        seen = totals[0][at]  # how often what ends at each place occurs, from words upwards
         scores = np.maximum(seen - 1, 0.5) / max(corpus, 1)
-        for ends, at in zip(asked.ends[1:], asked.at[1:], strict=True):
-            longer, shorter = totals[at], seen[ends - 1]
-            with np.errstate(divide="ignore", invalid="ignore"):
-                scores[ends] = np.where(longer > 1, (longer - 1) / (shorter - 1), BACKOFF * scores[ends])
-            seen = np.zeros(len(seen))
-            seen[ends] = longer
-        scored = asked.ends[1]
+        place = np.arange(len(every)) - np.repeat(np.cumsum(asked.sizes) - asked.sizes, asked.sizes)
+        for k, (ends, at) in enumerate(longer, start=1):
+            count = np.ones(len(seen))
+            count[ends] = totals[max(k - 1, 0)][at]
+            often = np.flatnonzero(count > 1)
+            scores = np.where(place >= k, BACKOFF * scores, scores)
+            scores[often] = (count[often] - 1) / (seen[often - 1] - 1)
+            seen = count
+        scored = np.flatnonzero(place > 0)
         text = np.repeat(np.arange(len(asked.sizes)), asked.sizes)[scored]
         sums = np.bincount(text, np.log(scores[scored]), len(asked.sizes))
         means = pd.Series(sums / np.maximum(asked.sizes - 1, 1)).where(asked.sizes > 1)
-        return pd.DataFrame({"id": row["ids"], "n_words": asked.sizes, "log_score": means})
+        return pd.DataFrame({"id": row.ids, "n_words": asked.sizes, "log_score": means})
 
-    answers = _totals(_requests(blocks, shards, order))
-    scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(score, "id string, n_words long, log_score double")
+    scored = blocks.groupBy("block").cogroup(_answers(blocks, shards, order).groupBy("block")).applyInPandas(score, "id string, n_words long, log_score double")
     return scored.select(F.col("id").cast(docs.schema[id_col].dataType).alias(id_col), "n_words",
                          F.when(~F.isnan("log_score"), F.col("log_score")).alias("log_score"))

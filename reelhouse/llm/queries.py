@@ -54,15 +54,15 @@ def token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     return bpe.round_trip(read(spark, base_dir, "documents"), tokenizer_file())
 
 
-def classified(docs: DataFrame, spark: SparkSession, base_dir: str) -> DataFrame:
-    """Documents with the quality classifier's decision, trained on those labelled good and not toxic."""
+def trusted_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents labelled good and not toxic, on which the quality classifier is trained."""
     good = read(spark, base_dir, "labels").where("quality = 1 and toxic = 0")
-    return quality.classify(docs, quality.sample(read(spark, base_dir, "documents"), good))
+    return quality.sample(read(spark, base_dir, "documents"), good)
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Perplexity of every document and whether it is good enough for its language."""
-    return classified(read(spark, base_dir, "documents").select("doc_id", "text", "lang"), spark, base_dir).drop("text")
+    return quality.classify(read(spark, base_dir, "documents"), trusted_documents(spark, base_dir)).drop("text_hash")
 
 
 def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -130,9 +130,16 @@ def test_licence_expressions(expression, value, names):
 
 
 def test_licence_expression_after_a_tag(spark):
-    docs = spark.createDataFrame([(1, "x\n# SPDX-License-Identifier: (MIT OR Apache-2.0)\ncode")], "doc_id long, text string")
-    row = license_scan.scan_licences(docs).first()
-    assert (row["labels"], row["score"]) == ("apache-2.0,mit", 0.9)
+    texts = ["x\n# SPDX-License-Identifier: (MIT OR Apache-2.0)\ncode", "Name: x\nLicense-Expression: GPL-3.0-only WITH GCC-exception-3.1\n", "SPDX-License-Identifier:"]
+    rows = license_scan.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [(r["labels"], r["score"]) for r in rows] == [("apache-2.0,mit", 0.9), ("gpl-3.0-only", 0.4), ("", 0.0)]
+
+
+def test_notices_in_addresses_and_headers(spark):
+    texts = {"see https://creativecommons.org/licenses/by-nc/4.0/": "cc-by,cc-by-nc", "Licensed under the Apache License, Version 2.0 (the": "apache,apache-2.0",
+             "Redistribution and use in source and binary forms, with": "bsd", "GNU Lesser General Public License": "gpl,lgpl", "an apache licensed helicopter": ""}
+    rows = license_scan.scan_licences(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert {r["text"]: r["labels"] for r in rows} == texts
 
 
 def linked_groups(docs):
@@ -242,10 +249,74 @@ def test_quality_separates_held_out_labels(spark, sf001):
     assert out.loc[(out["quality"] == 1) & (out["toxic"] == 0), "accepted"].mean() > 0.98
 
 
-def test_quality_probabilities_sum_to_one(docs):
-    _, logs = quality.train(docs.select(F.coalesce("text", F.lit("")).alias("text")))
-    import numpy as np
-    assert np.allclose(np.exp(logs.reshape(-1, quality.ALPHABET)).sum(axis=1), 1, atol=1e-3)
+def plain_kneser_ney(texts):
+    """Probability function of an interpolated modified Kneser-Ney trigram model, written out with dictionaries."""
+    edge, repeat = quality.EDGE, quality.REPEAT
+    grams = Counter()
+
+    def symbols(text):
+        out, last = [edge, edge], None
+        for word in re.finditer("[\x21-\U0010ffff]+|[\x00-\x20]+", text):
+            codes = [ord(c) for c in word[0]]
+            if codes[0] > 32:
+                codes[0] = repeat if word[0] == last else codes[0]
+                last = word[0]
+            out += codes
+        return out
+
+    for text in texts:
+        s = symbols(text)
+        grams.update(zip(s, s[1:], s[2:], strict=False))
+    levels = [grams]
+    for _ in range(2):
+        levels.append(Counter(g[1:] for g in levels[-1]))
+
+    def level(counts):
+        n = [sum(c == k for c in counts.values()) for k in range(5)]
+        y = n[1] / (n[1] + 2 * n[2]) if n[1] else 0
+        d = [min(max(k - (k + 1) * y * n[k + 1] / n[k], 0), k) if n[k] else 0.5 for k in (1, 2, 3)]
+        total, left = Counter(), Counter()
+        for g, c in counts.items():
+            total[g[:-1]] += c
+            left[g[:-1]] += d[min(c, 3) - 1]
+        return lambda g: ((counts[g] - d[min(counts[g], 3) - 1]) / total[g[:-1]] if g in counts else 0, left[g[:-1]] / total[g[:-1]] if g[:-1] in total else 1)
+
+    shares = [level(c) for c in levels]
+
+    def probability(g):
+        below = probability(g[1:]) if len(g) > 1 else 1 / (len(levels[2]) + 1)
+        share, left = shares[3 - len(g)](g)
+        return share + left * below
+
+    return symbols, probability
+
+
+def test_perplexity_equals_a_plain_model(spark, docs):
+    # Made-up texts in several scripts, with repeated words.
+    trained = ["the cat saw the the dog", "мама мыла раму", "天地玄黃宇宙洪荒", "a b a b a b", "dog dog dog"]
+    asked = [*trained, "the dog saw saw the cat", "мама рама", "天天 玄玄", "zq\x00zq 🙂", "", "x"]
+    symbols, probability = plain_kneser_ney(trained)
+    model = quality.train(spark.createDataFrame([(t,) for t in trained], "text string"))
+    rows = spark.createDataFrame(list(enumerate(asked)), "id long, text string")
+    for r in quality.perplexity(rows, model).collect():
+        s = symbols(asked[r["id"]])
+        logs = [np.log(probability(tuple(s[i - 2 : i + 1]))) for i in range(2, len(s))]
+        assert r["n_chars"] == len(logs) and (abs(r["perplexity"] / np.exp(-np.mean(logs)) - 1) < 1e-9 if logs else r["perplexity"] is None)
+
+
+def test_quality_tells_junk_from_prose_in_a_rare_script(spark):
+    # Made-up texts: many in Latin letters, few in another script; junk has the same letters in random order.
+    rng = random.Random(4)
+    words = {lang: ["".join(rng.choices(letters, k=rng.randint(2, 7))) for _ in range(60)] for lang, letters in (("la", "abcdefghilmnoprstu"), ("ka", "აბგდევზთიკლმნოპრსტუ"))}
+    prose = lambda lang: " ".join(rng.choices(words[lang], k=60))
+    def junk(lang):
+        letters = list(prose(lang))
+        rng.shuffle(letters)
+        return "".join(letters)
+    trusted = spark.createDataFrame([(prose("la"),) for _ in range(300)] + [(prose("ka"),) for _ in range(12)], "text string")
+    rows = [(i, (junk if i % 5 == 0 else prose)(lang), lang) for i, lang in enumerate(["la"] * 100 + ["ka"] * 50)]
+    found = quality.classify(spark.createDataFrame(rows, "doc_id long, text string, lang string"), trusted).collect()
+    assert all(r["accepted"] == (r["doc_id"] % 5 != 0) for r in found)
 
 
 @pytest.mark.parametrize("order", [2, 3, 4])
