@@ -9,14 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import bpe, exact_dedup, mixing, ngram_join
-from reelhouse.llm.queries import classified, read, tokenizer_file
+from reelhouse.llm import bpe, exact_dedup, mixing, ngram_join, quality
+from reelhouse.llm.queries import read, tokenizer_file, trusted_documents
 from reelhouse.session import new_run_dir
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
-    return classified(docs, spark, base_dir).where("accepted").select(docs.columns)
+    """Drop the documents that the quality classifier rejects; null and empty texts are among them."""
+    return quality.accepted_documents(docs, trusted_documents(spark, base_dir))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -25,9 +25,19 @@ def without_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of similar texts."""
-    dropped = ngram_join.similar_groups(docs).where("component_id != doc_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of similar texts.
+
+    Documents are told apart by id and text, so ids may be null (these come last) or repeated. Null and blank texts are similar to
+    nothing and stay. Rows repeated whole stay together; the stage before leaves one of each.
+    """
+    own_id = F.struct(F.col("doc_id").isNull().alias("missing"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("text"))
+    name = "own_id"
+    while name in docs.columns:
+        name += "_"
+    own = docs.withColumn(name, own_id)
+    groups = ngram_join.similar_groups(own, id_col=name)
+    dropped = groups.where(F.col("component_id") != F.col(name)).select(name)
+    return own.join(dropped, name, "left_anti").select(docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -41,7 +51,7 @@ def mixed(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Token ids of every document, in the stored order."""
+    """Token ids of every document, in the stored order. A null text has none."""
     return bpe.encode_texts(docs, tokenizer_file()).select(
         "doc_id", "source", "lang", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids")
 
