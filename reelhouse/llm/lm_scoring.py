@@ -9,28 +9,33 @@ shorter ones inside them occur elsewhere too, as the others can't.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm.batches import WHITE_SPACE, mix64, pack, pieces, unpack, utf8, words_of
-from reelhouse.session import new_run_dir
 
 ORDER = 3
 BLOCK_BYTES = 1 << 22
 SHARD_WORDS = 4_000_000  # words of the corpus for each count table
 KEY_BITS = 56  # of an n-gram's hash
 BACKOFF = 0.4
-BLOCK = "block string, n_words long, ids array<string>, counts binary, words binary, sequence binary"
+WORD = r"[^\x20\x09-\x0D]+"
+BLOCK = "block string, ids array<string>, counts binary, words binary, sequence binary"
 
 
 def _blocks(docs: DataFrame) -> DataFrame:
-    """Documents in blocks: the hashes of a block's distinct words, and its texts as their numbers."""
+    """Documents in blocks: the hashes of a block's distinct words, and its texts as their numbers.
+
+    A block is named by its place in the input, so one that has to be made again gets the same name.
+    """
     def block(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        task, number = TaskContext.get().partitionId(), count()
         for batch in batches:
             texts = utf8(batch["text"])
             for a, b in pieces(texts, BLOCK_BYTES):
@@ -41,7 +46,7 @@ def _blocks(docs: DataFrame) -> DataFrame:
                 rank = np.empty_like(ranked)
                 rank[ranked] = np.arange(len(ranked))
                 sequence, words = rank[sequence], words[ranked]
-                yield pd.DataFrame({"block": [uuid.uuid4().hex], "n_words": [len(hashes)], "ids": [batch["id"].iloc[a:b].tolist()], "counts": [pack(counts, 4)],
+                yield pd.DataFrame({"block": [f"{task}-{next(number)}"], "ids": [batch["id"].iloc[a:b].tolist()], "counts": [pack(counts, 4)],
                                     "words": [pack(words, 8)], "sequence": [planes(sequence, width(len(words)))]})
 
     return docs.mapInPandas(block, BLOCK)
@@ -65,10 +70,11 @@ class Ngrams:
     """The distinct n-grams of a block, asked for in turns: words and pairs first, then one more word each turn.
 
     Each turn has its ``keys`` sorted by hash and their ``counts`` in the block. ``levels[k]`` has the places where n-grams of k + 1
-    words end, and for each the place of its count among the keys of its turn. A turn needs the ``totals`` of those before it.
+    words end, and for each the place of its count among the keys of its turn. A turn needs to know how often the n-grams of those
+    before it occur ``elsewhere``. ``totals`` has, by turn, how often they occur at all.
     """
 
-    def __init__(self, block, totals: list[np.ndarray]) -> None:
+    def __init__(self, block, elsewhere: list[np.ndarray], turn: int) -> None:
         words = unpack(block.words, 8)
         n = max(len(words), 1)
         sequence = from_planes([block.sequence], width(len(words))).astype(np.int64)
@@ -79,9 +85,10 @@ class Ngrams:
         number, key = self._longer(sequence[ends - 1], sequence[ends], words, words, n, 1)
         self._ask([(sequence, words), (number, key)])
         self.levels = [(self.levels[0][0], self.at[0]), (ends, self.at[1])]
-        for k, known in enumerate(totals, start=2):
+        self.totals = [self.counts + elsewhere[0]] if elsewhere else []
+        for k in range(2, turn + 2):
             # N-grams that occur nowhere else can't be part of longer ones that do.
-            often = known[self.levels[-1][1]] > 1
+            often = self.totals[-1][self.levels[-1][1]] > 1
             ends, number = ends[often], number[often]
             last = np.full(len(sequence), -1, np.int64)
             last[ends] = number
@@ -89,6 +96,8 @@ class Ngrams:
             number, key = self._longer(last[ends - 1], sequence[ends], key, words, n, k)
             self._ask([(number, key)])
             self.levels.append((ends, self.at[0]))
+            if len(elsewhere) >= k:
+                self.totals.append(self.counts + elsewhere[k - 1])
 
     @staticmethod
     def _longer(before: np.ndarray, word: np.ndarray, keys: np.ndarray, words: np.ndarray, n: int, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -108,9 +117,9 @@ class Ngrams:
 
 
 def _known(answers: pd.DataFrame, turns: int) -> list[np.ndarray]:
-    """Totals of each turn in the order of its keys."""
+    """What was answered in each turn, in the order of its keys."""
     by_turn = {turn: own.sort_values("shard") for turn, own in answers.groupby("turn")}
-    return [from_planes(by_turn[t]["totals"], 5).astype(float) if t in by_turn else np.empty(0) for t in range(turns)]
+    return [from_planes(by_turn[t]["elsewhere"], 5).astype(float) if t in by_turn else np.empty(0) for t in range(turns)]
 
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -131,31 +140,32 @@ def _request(block: str, asked: Ngrams, turn: int, shards: int) -> pd.DataFrame:
 
 
 def _totals(requests: DataFrame) -> DataFrame:
-    """Sum each n-gram's counts over all blocks and answer every block in the order of its request."""
+    """Tell every block, in the order of its request, how often each n-gram occurs in the others."""
     def total(shard: pd.DataFrame) -> pd.DataFrame:
         keys = [np.cumsum(from_planes([x], KEY_BITS // 8), dtype=np.uint64) for x in shard["keys"]]
         at, _ = pd.factorize(np.concatenate(keys))
-        totals = np.bincount(at, from_planes(shard["counts"], 4))[at].astype(np.uint64)
+        counts = from_planes(shard["counts"], 4)
+        elsewhere = np.bincount(at, counts)[at].astype(np.uint64) - counts  # mostly 0, which compresses well
         ends = np.cumsum([len(x) for x in keys])
-        return shard[["turn", "block", "shard"]].assign(totals=[planes(x, 5) for x in np.split(totals, ends[:-1])])
+        return shard[["turn", "block", "shard"]].assign(elsewhere=[planes(x, 5) for x in np.split(elsewhere, ends[:-1])])
 
-    return requests.groupBy("shard").applyInPandas(total, "turn int, block string, shard int, totals binary")
+    return requests.groupBy("shard").applyInPandas(total, "turn int, block string, shard int, elsewhere binary")
 
 
 def _answers(blocks: DataFrame, shards: int, order: int) -> DataFrame:
     """The totals of all n-grams up to an order that occur more than once, turn by turn."""
-    def first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples():
-                yield _request(row.block, Ngrams(row, []), 0, shards)
+    def first(block: pd.DataFrame) -> pd.DataFrame:
+        row = next(block.itertuples())
+        return _request(row.block, Ngrams(row, [], 0), 0, shards)
 
     def further(turn: int):
         def ask(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
             row = next(block.itertuples())
-            return _request(row.block, Ngrams(row, _known(answers, turn)), turn, shards)
+            return _request(row.block, Ngrams(row, _known(answers, turn), turn), turn, shards)
         return ask
 
-    answers = _totals(blocks.select("block", "words", "sequence", "counts").mapInPandas(first, ASKED))
+    # Every turn groups the same blocks, so Spark shuffles them once.
+    answers = _totals(blocks.groupBy("block").applyInPandas(first, ASKED))
     for turn in range(1, order - 1):
         more = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(further(turn), ASKED)
         answers = answers.unionByName(_totals(more))
@@ -171,22 +181,21 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Returns ``id_col``, ``n_words`` and ``log_score``, which is null for texts
     with fewer than two words, null and empty ones included. Every row gives a row, repeated ids too.
     Words are divided by ASCII white space and compared after lower-casing A-Z. N-grams are compared by ``KEY_BITS`` bits of a hash.
-    ``shards`` is the number of count tables, which by default grows with the corpus.
+    ``shards`` is the number of count tables, which by default grows with the corpus. ``docs`` should be read from stored files,
+    as rows that come in another order when a lost part is made again would not fit their counts.
     """
     if order < 2:
         raise ValueError("order must be at least 2")
     spark = docs.sparkSession
-    path = new_run_dir(spark, "word_blocks")
-    (_blocks(docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).cast("string").alias("text")))
-     .write.option("compression", "zstd").parquet(path))
-    blocks = spark.read.parquet(path)
-    corpus = blocks.select(F.sum("n_words")).first()[0] or 0
+    texts = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).cast("string").alias("text"))
+    corpus = texts.select(F.sum(F.regexp_count("text", F.lit(WORD)))).first()[0] or 0
+    blocks = _blocks(texts)
     shards = shards or max(int(spark.conf.get("spark.sql.shuffle.partitions")), corpus // SHARD_WORDS)
 
     def score(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         row = next(block.itertuples())
-        totals = _known(answers, order - 1)
-        asked = Ngrams(row, totals[:-1])
+        asked = Ngrams(row, _known(answers, order - 1), order - 2)
+        totals = asked.totals
         (every, at), *longer = asked.levels
         seen = totals[0][at]  # how often what ends at each place occurs, from words upwards
         scores = np.maximum(seen - 1, 0.5) / max(corpus, 1)
