@@ -376,6 +376,11 @@ def also_reviewed_movies(spark: SparkSession, base_dir: str) -> DataFrame:
     return recommend.also_reviewed_movies(_t(spark, base_dir).movie_reviews)
 
 
+def reviewer_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each reviewer, the ten movies with the highest predicted rating that they haven't reviewed."""
+    return recommend.reviewer_recommendations(_t(spark, base_dir).movie_reviews, new_run_dir(spark, "recommendations"))
+
+
 # Enrichment ------------------------------------------------------------------------------------
 
 def movie_credits_latest(spark: SparkSession, base_dir: str) -> DataFrame:

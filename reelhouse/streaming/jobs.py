@@ -136,7 +136,6 @@ def start_listing_ingest(spark: SparkSession, source_dir: str, schema: StructTyp
         upsert_log.write_epoch(out, rows_root, epoch)
         if compact_every and epoch > 0 and epoch % compact_every == 0:
             upsert_log.compact(spark, rows_root, _KEY, epoch)
-        touched.unpersist()
 
     return _start(_reader(spark, source_dir, schema, max_files), checkpoint, "append", sink, available_now)
 

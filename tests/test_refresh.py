@@ -107,6 +107,22 @@ def test_pairs_of_a_very_busy_reviewer(spark):
         assert {(r.a, r.b): r.shared_reviewers for r in recommend.shared_reviewers(rows, block).collect()} == want
 
 
+def test_recommended_movies_follow_the_reviewers_taste(spark):
+    """Two groups of reviewers who love what the other group dislikes; everyone has seen some of both halves."""
+    rng = random.Random(3)
+    rows = [(f"{a}-{m}", m, f"r{a}", 9.0 if a % 2 == m % 2 else 2.0) for a in range(40) for m in range(60) if rng.random() < (0.9 if a == 0 else 0.4)]
+    rows += [("none", 5, None, 9.0), ("unrated", 1000, "r1", None)]
+    reviews = spark.createDataFrame([(*r, START, START) for r in rows], "review_id string, movie_id long, author string, rating double, updated_at timestamp_ntz, fetched_at timestamp_ntz")
+    found = recommend.reviewer_recommendations(reviews, tempfile.mkdtemp(prefix="rh-als-") + "/run").collect()
+    seen = {(a, m) for _, m, a, _ in rows}
+    assert not any((r.author, r.movie_id) in seen for r in found)
+    for a in range(40):
+        own = [r for r in found if r.author == f"r{a}"]
+        assert sorted(r.rank for r in own) == list(range(1, min(10, 60 - sum(x == f"r{a}" and m < 60 for x, m in seen)) + 1))
+        assert all(r.movie_id % 2 == a % 2 for r in own if r.predicted > 7)
+    assert sum(r.movie_id % 2 == int(r.author[1:]) % 2 for r in found) > 0.9 * len([r for r in found if r.author != "r0"])
+
+
 def test_a_later_crawl_brings_a_new_field(spark):
     root, table = tempfile.mkdtemp(prefix="rh-archive-"), "archive_test"
     first, genres = listing_of(spark, {1: [movie(1, 7.0, budget=5, Title="capital")], 2: [movie(2, 7.0)]})
