@@ -7,9 +7,9 @@ the genre over all surviving rows (before folds are cut, as the scores are defin
 
 Tuning is MLlib's ``CrossValidator`` over a logistic-regression grid with 3 folds; folds come
 from a hash of the movie id, so they do not depend on partitioning and copies of a movie share
-a fold. All genres are prepared in one pass and cached; each genre's search then runs on its
-slice, and genres are tuned concurrently from a small thread pool, each search's fits being
-ordinary distributed Spark jobs.
+a fold. All genres are prepared in one pass and checkpointed, so that the many queries of a search
+don't each plan the preparation again. Each genre's search then runs on its cached slice, and genres
+are tuned concurrently from a small thread pool, each search's fits being ordinary distributed Spark jobs.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ from reelhouse.functions.ratings import is_number, rating_label
 from reelhouse.operators.auc import exact_auc
 from reelhouse.plans.catalog import current_catalog
 from reelhouse.plans.movies import current_movies, file_contents
+from reelhouse.session import checkpoint_dir
 from reelhouse.sinks.files import overwrite, read_if_exists
 
 TRAINING_GENRES = ["crime", "comedy", "drama", "family", "action"]
@@ -242,9 +243,10 @@ def tune_rows(prepared: DataFrame, genres: list[str], features: list[str] = FEAT
     A null feature counts as the genre's mean.
     """
     spark = prepared.sparkSession
+    checkpoint_dir(spark)
     scaling = {r["genre"]: {c: r[c] for c in scaling_columns(features)} for r in feature_stats(prepared, features).collect()}
     standardized = standardize(prepared, scaling_rows(spark, scaling, features), features).fillna(0.0, [f"z_{f}" for f in features])
-    frame = with_vectors(standardized, features).select("genre", "id", "label", "features", "fold").persist()
+    frame = with_vectors(standardized, features).select("genre", "id", "label", "features", "fold").checkpoint()
     counts: dict[str, dict[int, tuple[int, int]]] = {g: {} for g in genres}
     for r in frame.groupBy("genre", "fold").agg(F.sum("label").alias("p"), F.count(F.lit(1)).alias("n")).collect():
         counts[r["genre"]][r["fold"]] = (int(r["p"]), int(r["n"] - r["p"]))
@@ -257,9 +259,7 @@ def tune_rows(prepared: DataFrame, genres: list[str], features: list[str] = FEAT
             return GenreResult(g, "failed", f"training failed: {err}", n, positives)
 
     with ThreadPoolExecutor(max_workers=len(genres) or 1) as pool:
-        results = dict(zip(genres, pool.map(run, genres)))
-    frame.unpersist()
-    return results
+        return dict(zip(genres, pool.map(run, genres)))
 
 
 def tune_all(landed: DataFrame, genres: list[str] = TRAINING_GENRES, **grid) -> dict[str, GenreResult]:
